@@ -59,7 +59,11 @@ def valid_areas(areas: DataFrame) -> DataFrame:
 
 
 def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
-    """(area_name, cell_x, cell_y, edges) for every grid cell the ring can reach."""
+    """(area_name, cell_x, cell_y, rings) for every grid cell an area's rings can reach.
+
+    ``rings`` holds, per distinct ring of the area, the edges relevant to the
+    cell.  An area name with several valid rings covers their union.
+    """
     k = float(cells_per_degree)
     with_edges = valid.select(
         "area_name",
@@ -83,14 +87,23 @@ def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGRE
     return (
         cells.select("area_name", "cell_x", "cell_y", near.alias("edges"))
         .where(F.size("edges") > 0)
+        .groupBy("area_name", "cell_x", "cell_y")
+        .agg(F.collect_list("edges").alias("rings"))
     )
 
 
 def _cells_fit_broadcast(cells: DataFrame, max_edges: int) -> bool:
-    total = cells.agg(F.sum(F.size("edges")).alias("n")).collect()[0]["n"]
+    n_edges = F.aggregate("rings", F.lit(0), lambda acc, es: acc + F.size(es))
+    total = cells.agg(F.sum(n_edges).alias("n")).collect()[0]["n"]
     return (total or 0) <= max_edges
 
 
+def inside_any(rings: str, lat: str, lon: str) -> F.Column:
+    """Strictly inside at least one of the per-ring edge lists."""
+    x, y = F.col(lat), F.col(lon)
+    return F.exists(rings, lambda edges: G.strictly_inside(edges, x, y))
+
+
 def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str = "lon",
                  cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
                  max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
@@ -98,6 +111,9 @@ def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str
 
     ``areas`` is the raw areas table (AreaName, Coordinates).  A point inside
     two overlapping areas yields two rows; a point in none yields no row.
+    The cell table is broadcast after measuring its edge count; beyond the
+    limit the join shuffles on the cell key and adaptive execution splits
+    hot cells.
     """
     cells = area_cells(valid_areas(areas), cells_per_degree)
     k = float(cells_per_degree)
@@ -105,7 +121,4 @@ def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str
     if _cells_fit_broadcast(cells, max_broadcast_edges):
         cells = F.broadcast(cells)
     joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
-    return (
-        joined.where(G.strictly_inside("edges", F.col(lat), F.col(lon)))
-        .drop("cell_x", "cell_y", "edges")
-    )
+    return joined.where(inside_any("rings", lat, lon)).drop("cell_x", "cell_y", "rings")

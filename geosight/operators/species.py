@@ -16,14 +16,12 @@ from geosight.sources.schemas import LEAGUES
 
 GROUP_KEYS = ("pokemon_id", "form")
 
-# (count column, rate column, predicate) for the six conditional counters.
+# (count column, rate column, source column, value counted) for the six conditional counters.
 COUNTERS = (
-    ("iv_100", "iv100_percentage", F.col("iv") == 100),
-    ("iv_0", "iv0_percentage", F.col("iv") == 0),
-    ("shinies", "shiny_odds", F.col("shiny") == 1),
-) + tuple(
-    (f"{lg}_top_1", f"{lg}_top1_percentage", F.col(f"{lg}_rank_1") == 1) for lg in LEAGUES
-)
+    ("iv_100", "iv100_percentage", "iv", 100),
+    ("iv_0", "iv0_percentage", "iv", 0),
+    ("shinies", "shiny_odds", "shiny", 1),
+) + tuple((f"{lg}_top_1", f"{lg}_top1_percentage", f"{lg}_rank_1", 1) for lg in LEAGUES)
 
 AREA_REPORT_COLUMNS = (
     "pokemon_id", "form", "count_poke", "percentage", "avg_level", "avg_iv", "avg_lat", "avg_lon",
@@ -54,13 +52,13 @@ def species_aggregates(df: DataFrame, scope: Sequence[str], with_position: bool
     ]
     if with_position:
         aggs += [F.avg("lat").alias("avg_lat"), F.avg("lon").alias("avg_lon")]
-    aggs += [F.count_if(pred).alias(name) for name, _, pred in COUNTERS]
+    aggs += [F.count_if(F.col(src) == value).alias(name) for name, _, src, value in COUNTERS]
     return df.groupBy(*scope, *GROUP_KEYS).agg(*aggs)
 
 
 def add_rates(groups: DataFrame) -> DataFrame:
     """Each counter as a percentage of ``count_poke`` (NULL when the count is 0)."""
-    return groups.withColumns({rate: _rate(F.col(name), F.col("count_poke")) for name, rate, _ in COUNTERS})
+    return groups.withColumns({rate: _rate(F.col(name), F.col("count_poke")) for name, rate, _, _ in COUNTERS})
 
 
 def add_share(groups: DataFrame, scope: Sequence[str], share: str = SHARE_OF_TOTAL) -> DataFrame:

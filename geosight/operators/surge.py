@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from geosight.functions.time import utc_hour
 
-# Metric name -> predicate on an enriched sighting.  The names are also the
-# column headers of the single-metric series.
-METRICS: dict[str, Column] = {
-    "iv100": F.col("iv") == 100,
-    "iv0": F.col("iv") == 0,
-    "little_top_1": F.col("little_rank_1") == 1,
-    "great_top_1": F.col("great_rank_1") == 1,
-    "ultra_top_1": F.col("ultra_rank_1") == 1,
+# Metric name -> (column, value counted) on an enriched sighting.  The names
+# are also the column headers of the single-metric series.
+METRICS: dict[str, tuple[str, int]] = {
+    "iv100": ("iv", 100),
+    "iv0": ("iv", 0),
+    "little_top_1": ("little_rank_1", 1),
+    "great_top_1": ("great_rank_1", 1),
+    "ultra_top_1": ("ultra_rank_1", 1),
 }
 
 
+def metric_predicate(metric: str) -> Column:
+    check_metric(metric)
+    column, value = METRICS[metric]
+    return F.col(column) == value
+
+
 def check_metric(metric: str) -> None:
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {sorted(METRICS)}")
@@ -27,7 +33,7 @@ def hourly_series(df: DataFrame, metric: str, expire: str = "expire_timestamp")
     """(hourly_date, <metric>) for rows meeting the metric; empty hours are absent."""
     check_metric(metric)
     return (
-        df.where(METRICS[metric])
+        df.where(metric_predicate(metric))
         .groupBy(utc_hour(expire).alias("hourly_date"))
         .agg(F.count(F.lit(1)).alias(metric))
     )
@@ -40,7 +46,7 @@ def all_metrics_by_hour(df: DataFrame, expire: str = "expire_timestamp") -> Data
     per (period, hour); the result is unpivoted to long form.
     """
     wide = df.groupBy("period", utc_hour(expire).alias("hourly_date")).agg(
-        *[F.count_if(pred).alias(name) for name, pred in METRICS.items()]
+        *[F.count_if(metric_predicate(name)).alias(name) for name in METRICS]
     )
     long = wide.unpivot(["period", "hourly_date"], list(METRICS), "metric", "n")
     return long.where(F.col("n") > 0).select("metric", "period", "hourly_date", "n")

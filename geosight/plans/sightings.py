@@ -24,6 +24,14 @@ from geosight.sources.tables import read_sightings
 
 WAREHOUSE_COLUMNS = SIGHTING_COLUMNS + ("iv",) + FLAG_COLUMNS
 
+# Order deciding which copy of an id is kept: the smallest ``updated``; rows
+# that tie on it (an inconsistent source) are ordered by these columns so the
+# choice is the same on every run.
+COPY_ORDER = (
+    "updated", "pokemon_id", "form", "cp", "atk_iv", "def_iv", "sta_iv", "level", "expire_timestamp",
+    "spawn_id", "lat", "lon", "shiny", "weight", "height", "size",
+)
+
 # Columns the species and surge reports need.
 REPORT_COLUMNS = (
     "pokemon_id", "form", "level", "iv", "shiny", *FLAG_COLUMNS, "lat", "lon", "expire_timestamp",
@@ -45,8 +53,9 @@ def loaded_sightings(raw: DataFrame, columns: Sequence[str] | None = None,
     wanted = list(columns or WAREHOUSE_COLUMNS)
     derived = derived_columns(window)
     exprs = [derived[c].alias(c) if c in derived else F.col(c) for c in wanted if c != "id"]
-    enriched = raw.where(F.col("atk_iv").isNotNull()).select("id", "updated", *exprs)
-    winners = first_by_key(enriched, "id", ["updated"])
+    ties = [F.col(c).alias(f"_o_{c}") for c in COPY_ORDER]
+    enriched = raw.where(F.col("atk_iv").isNotNull()).select("id", *ties, *exprs)
+    winners = first_by_key(enriched, "id", [f"_o_{c}" for c in COPY_ORDER])
     return winners.select(*wanted)
 
 
