@@ -47,25 +47,31 @@ def wide_lines(areas: DataFrame) -> DataFrame:
     return valid.select("area_name", header.alias("header"), line.alias("line"))
 
 
+def ring_id(line: F.Column) -> F.Column:
+    """Short stable id of one ring's line, to keep two rings of one area name in separate files."""
+    return F.substring(F.sha2(line, 256), 1, 12)
+
+
 def write_wide_files(lines: DataFrame, out_dir: str) -> None:
-    """Write one CSV file per area (``area_name=<name>/part-*.txt``): header then data line.
+    """Write one CSV file per area ring (``area_name=<name>/ring=<id>/part-*.txt``): header, then data line.
 
-    All rows of an area go to one task and are sorted header-first, so each
-    area folder holds exactly one two-line file.
+    All rows of a ring go to one task and are sorted header-first, so each
+    folder holds exactly one two-line file.
     """
     rows = lines.select(
         "area_name",
+        ring_id(F.col("line")).alias("ring"),
         F.explode(F.array(
             F.struct(F.lit(0).alias("k"), F.col("header").alias("value")),
             F.struct(F.lit(1).alias("k"), F.col("line").alias("value")),
         )).alias("r"),
-    ).select("area_name", "r.k", "r.value")
+    ).select("area_name", "ring", "r.k", "r.value")
     (
-        rows.repartition("area_name")
-        .sortWithinPartitions("area_name", "k")
+        rows.repartition("area_name", "ring")
+        .sortWithinPartitions("area_name", "ring", "k")
         .drop("k")
         .write.mode("overwrite")
-        .partitionBy("area_name")
+        .partitionBy("area_name", "ring")
         .text(out_dir)
     )
 
