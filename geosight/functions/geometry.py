@@ -39,40 +39,55 @@ def vertex_tokens(coordinates: Column | str) -> Column:
 
 
 def _is_pair(tokens: Column) -> Column:
-    return (F.size(tokens) == 2) & tokens[0].rlike(NUMBER_PATTERN) & tokens[1].rlike(NUMBER_PATTERN)
+    first, second = F.try_element_at(tokens, F.lit(1)), F.try_element_at(tokens, F.lit(2))
+    return F.coalesce(
+        (F.size(tokens) == 2) & first.rlike(NUMBER_PATTERN) & second.rlike(NUMBER_PATTERN), F.lit(False)
+    )
 
 
-def ring_check(coordinates: Column | str) -> Column:
-    """Struct ``(reason, ring)`` for an areas-file ``Coordinates`` value.
+def ring_from_tokens(tokens: Column | str) -> Column:
+    """Vertices ``(lat, lon, lat_text, lon_text)`` from :func:`vertex_tokens` output."""
+    def vertex(t: Column) -> Column:
+        lat, lon = F.try_element_at(t, F.lit(1)), F.try_element_at(t, F.lit(2))
+        return F.struct(
+            lat.try_cast("double").alias("lat"),
+            lon.try_cast("double").alias("lon"),
+            lat.alias("lat_text"),
+            lon.alias("lon_text"),
+        )
 
-    ``reason`` is the first failed rule, NULL when valid: ``null_ring`` (NULL or
-    blank), ``non_numeric`` (a vertex is not two numbers), ``too_few_vertices``
-    (fewer than 4 including the closing one), ``not_closed`` (first and last
-    vertex differ).  ``ring`` is NULL for the first two reasons.
-    """
-    coords = _col(coordinates)
-    tokens = vertex_tokens(coords)
-    all_pairs = F.forall(tokens, _is_pair)
-    ring = F.transform(
-        tokens,
-        lambda t: F.struct(
-            t[0].cast("double").alias("lat"),
-            t[1].cast("double").alias("lon"),
-            t[0].alias("lat_text"),
-            t[1].alias("lon_text"),
-        ),
-    )
+    return F.transform(_col(tokens), vertex)
+
+
+def ring_reason(coordinates: Column | str, tokens: Column | str, ring: Column | str) -> Column:
+    """First failed rule, NULL when valid: ``null_ring`` (NULL or blank), ``non_numeric``
+    (a vertex is not two numbers), ``too_few_vertices`` (fewer than 4 including the
+    closing one), ``not_closed`` (first and last vertex differ numerically)."""
+    coords, toks, r = _col(coordinates), _col(tokens), _col(ring)
     blank = coords.isNull() | (strip(coords) == F.lit(""))
-    first, last = F.element_at(ring, 1), F.element_at(ring, -1)
+    first, last = F.element_at(r, 1), F.element_at(r, -1)
     closed = (first["lat"] == last["lat"]) & (first["lon"] == last["lon"])
-    reason = (
+    return (
         F.when(blank, F.lit("null_ring"))
-        .when(~all_pairs, F.lit("non_numeric"))
-        .when(F.size(ring) < 4, F.lit("too_few_vertices"))
+        .when(~F.forall(toks, _is_pair), F.lit("non_numeric"))
+        .when(F.size(r) < 4, F.lit("too_few_vertices"))
         .when(~closed, F.lit("not_closed"))
     )
-    usable_ring = F.when(~blank & all_pairs, ring)
-    return F.struct(reason.alias("reason"), usable_ring.alias("ring"))
+
+
+def ring_check(coordinates: Column | str) -> Column:
+    """Struct ``(reason, ring)`` for an areas-file ``Coordinates`` value.
+
+    ``ring`` is NULL when the text is blank or not numeric.  For whole tables
+    prefer adding tokens and ring as columns first (see
+    ``geosight.operators.geofence.validate_areas``) so they are parsed once.
+    """
+    coords = _col(coordinates)
+    tokens = vertex_tokens(coords)
+    ring = ring_from_tokens(tokens)
+    reason = ring_reason(coords, tokens, ring)
+    usable = F.when(reason.isNull() | reason.isin("too_few_vertices", "not_closed"), ring)
+    return F.struct(reason.alias("reason"), usable.alias("ring"))
 
 
 def ring_edges(ring: Column | str) -> Column:

@@ -22,31 +22,45 @@ DEFAULT_CELLS_PER_DEGREE = 64
 MAX_BROADCAST_EDGES = 2_000_000
 
 
+def parse_areas(areas: DataFrame) -> DataFrame:
+    """Distinct (area_name, coordinates) rows with ``reason`` and the parsed ``ring``.
+
+    Tokens and ring are added as separate columns so each ring is parsed once
+    per row rather than once per use.
+    """
+    return (
+        areas.select(F.col("AreaName").alias("area_name"), F.col("Coordinates").alias("coordinates"))
+        .distinct()
+        .withColumn("_tokens", G.vertex_tokens("coordinates"))
+        .withColumn("_ring", G.ring_from_tokens("_tokens"))
+        .withColumn("reason", G.ring_reason("coordinates", "_tokens", "_ring"))
+        .withColumn("ring", F.when(F.col("reason").isNull() | F.col("reason").isin("too_few_vertices", "not_closed"),
+                                   F.col("_ring")))
+        .drop("_tokens", "_ring")
+    )
+
+
 def validate_areas(areas: DataFrame) -> DataFrame:
     """One row per distinct (AreaName, Coordinates) with validity, reason, size and box.
 
     Columns: area_name, coordinates, valid, reason, n_vertices, min_lat,
     max_lat, min_lon, max_lon, ring.
     """
-    checked = (
-        areas.select(F.col("AreaName").alias("area_name"), F.col("Coordinates").alias("coordinates"))
-        .distinct()
-        .withColumn("_chk", G.ring_check("coordinates"))
-        .select("area_name", "coordinates", F.col("_chk.reason").alias("reason"), F.col("_chk.ring").alias("ring"))
-    )
+    checked = parse_areas(areas)
     valid = F.col("reason").isNull()
-    lats = F.transform("ring", lambda v: v["lat"])
-    lons = F.transform("ring", lambda v: v["lon"])
-    return checked.select(
+    box = checked.withColumn("_lats", F.transform("ring", lambda v: v["lat"])).withColumn(
+        "_lons", F.transform("ring", lambda v: v["lon"])
+    )
+    return box.select(
         "area_name",
         "coordinates",
         valid.alias("valid"),
         "reason",
         F.when(F.col("ring").isNotNull(), F.size("ring")).cast("int").alias("n_vertices"),
-        F.when(valid, F.array_min(lats)).alias("min_lat"),
-        F.when(valid, F.array_max(lats)).alias("max_lat"),
-        F.when(valid, F.array_min(lons)).alias("min_lon"),
-        F.when(valid, F.array_max(lons)).alias("max_lon"),
+        F.when(valid, F.array_min("_lats")).alias("min_lat"),
+        F.when(valid, F.array_max("_lats")).alias("max_lat"),
+        F.when(valid, F.array_min("_lons")).alias("min_lon"),
+        F.when(valid, F.array_max("_lons")).alias("max_lon"),
         F.when(valid, F.col("ring")).alias("ring"),
     )
 
@@ -92,10 +106,23 @@ def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGRE
     )
 
 
-def _cells_fit_broadcast(cells: DataFrame, max_edges: int) -> bool:
-    n_edges = F.aggregate("rings", F.lit(0), lambda acc, es: acc + F.size(es))
-    total = cells.agg(F.sum(n_edges).alias("n")).collect()[0]["n"]
-    return (total or 0) <= max_edges
+def cell_edge_bound(areas: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
+    """One row holding an upper bound on the edges the cell table of ``areas`` can hold.
+
+    Each valid ring contributes at most (cells in its bounding box) x (its
+    edges); no cells are built to compute it.
+    """
+    k = float(cells_per_degree)
+    box_cells = (
+        (F.floor(F.col("max_lat") * k) - F.floor(F.col("min_lat") * k) + 1)
+        * (F.floor(F.col("max_lon") * k) - F.floor(F.col("min_lon") * k) + 1)
+    )
+    per_ring = box_cells * (F.size("ring") - 1)
+    return valid_areas(areas).agg(F.coalesce(F.sum(per_ring), F.lit(0)).alias("bound"))
+
+
+def _cells_fit_broadcast(areas: DataFrame, cells_per_degree: int, max_edges: int) -> bool:
+    return cell_edge_bound(areas, cells_per_degree).first()["bound"] <= max_edges
 
 
 def inside_any(rings: str, lat: str, lon: str) -> F.Column:
@@ -111,14 +138,14 @@ def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str
 
     ``areas`` is the raw areas table (AreaName, Coordinates).  A point inside
     two overlapping areas yields two rows; a point in none yields no row.
-    The cell table is broadcast after measuring its edge count; beyond the
-    limit the join shuffles on the cell key and adaptive execution splits
-    hot cells.
+    The cell table is broadcast when an upper bound on its edge count,
+    measured on the areas table, is under the limit; beyond it the join
+    shuffles on the cell key and adaptive execution splits hot cells.
     """
     cells = area_cells(valid_areas(areas), cells_per_degree)
     k = float(cells_per_degree)
     keyed = points.withColumn("cell_x", F.floor(F.col(lat) * k)).withColumn("cell_y", F.floor(F.col(lon) * k))
-    if _cells_fit_broadcast(cells, max_broadcast_edges):
+    if _cells_fit_broadcast(areas, cells_per_degree, max_broadcast_edges):
         cells = F.broadcast(cells)
     joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
     return joined.where(inside_any("rings", lat, lon)).drop("cell_x", "cell_y", "rings")
