@@ -72,19 +72,21 @@ def page_count(df: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 def table_view(report: DataFrame, names: DataFrame, search: str = "", sort_by: str = "count_poke",
                ascending: bool = False, page: int = 1, icon_base: str = DEFAULT_ICON_BASE,
-               literal: bool = False) -> DataFrame:
+               literal: bool = False, labels: bool = True) -> DataFrame:
     """One page of a species report as the table shows it.
 
     Names are attached, rates rounded for display, the name search (a
     case-insensitive regular expression unless ``literal``) applied, the whole
     table sorted and then paged, and columns relabelled.  Sorting happens
-    before paging, on the rounded values.
+    before paging, on the rounded values.  ``labels=False`` keeps column
+    names (for sinks that reject spaces and symbols in names).
     """
     named = round_for_display(attach_names(report, names)).withColumn(
         "image_path", icon_url(icon_base)
     )
     found = named.where(regex_search("name", search, literal)) if search else named
-    return select_display(rename_display(paginate(found, sort_order(sort_by, ascending), page)))
+    paged = paginate(found, sort_order(sort_by, ascending), page)
+    return select_display(rename_display(paged) if labels else paged)
 
 
 def map_layers(report_rows: DataFrame, areas: DataFrame, selection: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +132,7 @@ def global_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page of the event-period global report as the table shows it."""
     loaded = load_from(spark, data_dir, REPORT_COLUMNS)
     names = name_lookup(read_table(spark, data_dir, "species_names"))
-    return table_view(global_stats(loaded, EVENT), names)
+    return table_view(global_stats(loaded, EVENT), names, labels=False)
 
 
 def map_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,41 +123,39 @@ def _done_ranges(spark: SparkSession, progress: str) -> set[str]:
 
 
 def backfill_sightings_into(spark: SparkSession, raw: DataFrame, table: str, progress: str,
-                            staging: str, stop_after: int | None = None) -> DataFrame:
+                            staging: str, stop_after: int | None = None, ranges_per_job: int = 8) -> DataFrame:
     """Resumable load of sightings in ranges of UTC expiry day, plus one range for NULL expiry.
 
     The winning copy of each id is decided once over the whole input and
     staged, so an id whose copies fall in different days is stored once.
-    Each range is written by overwriting its own partition and is recorded
-    as done only afterwards; a rerun skips done ranges and rewrites an
-    interrupted one.  ``stop_after`` stops after that many ranges (to test
-    resuming).  Returns the table.
+    Ranges are written ``ranges_per_job`` at a time, each write overwriting
+    only the partitions of its ranges, and are recorded as done only after
+    that write commits; a rerun skips done ranges and rewrites interrupted
+    ones.  ``stop_after`` stops after that many ranges (to test resuming).
+    Returns the table.
     """
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         winners = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
         winners.write.mode("overwrite").partitionBy(EXPIRE_PARTITION).parquet(staging)
     staged = spark.read.parquet(staging)
     days = staged.select(F.col(EXPIRE_PARTITION).cast("string").alias("d")).distinct().collect()
-    ranges = sorted((r["d"] or "null") for r in days)
     done = _done_ranges(spark, progress)
-    processed = 0
-    for rng in ranges:
-        if rng in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        part = staged.where(F.col(EXPIRE_PARTITION).isNull() if rng == "null"
-                            else F.col(EXPIRE_PARTITION) == F.lit(rng).cast("date"))
+    todo = [r for r in sorted((r["d"] or "null") for r in days) if r not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    for start in range(0, len(todo), max(1, ranges_per_job)):
+        chunk = todo[start:start + ranges_per_job]
+        dates = [d for d in chunk if d != "null"]
+        pick = F.col(EXPIRE_PARTITION).isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False)
+        if "null" in chunk:
+            pick = pick | F.col(EXPIRE_PARTITION).isNull()
         (
-            part.write.mode("overwrite")
+            staged.where(pick).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(EXPIRE_PARTITION)
             .parquet(table)
         )
-        spark.createDataFrame([(rng,)], "range string").coalesce(1).write.mode("overwrite").json(
-            f"{progress}/range={rng}"
-        )
-        processed += 1
+        spark.createDataFrame([(d,) for d in chunk], "range string").coalesce(1).write.mode("append").json(progress)
     if not has_table(spark, table):
         return loaded_sightings(raw).limit(0)
     return read_stored(spark, table, WAREHOUSE_COLUMNS)
