@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geosight.functions import geometry as G
 from geosight.functions.time import period_of
 from geosight.operators.geofence import assign_areas, validate_areas, valid_areas
 from geosight.plans.sightings import load_from
@@ -101,6 +102,7 @@ def wide_to_rings(wide: DataFrame) -> DataFrame:
 
     Pairs are taken in order up to the first pair whose columns are missing;
     pairs with a NULL or blank value are skipped; empty rings are dropped.
+    Each input row gives its own ring, even when two rows share a name.
     """
     present = set(wide.columns)
     pairs = []
@@ -112,13 +114,19 @@ def wide_to_rings(wide: DataFrame) -> DataFrame:
         return wide.select(F.col("AreaName").alias("area_name"),
                            F.array().cast("array<struct<lat: double, lon: double>>").alias("ring")).limit(0)
 
-    def text(c: str) -> F.Column:
-        return F.regexp_replace(F.col(c).cast("string"), r"^\s+|\s+$", "")
-
-    raw = F.array(*[F.struct(text(a).alias("lat"), text(b).alias("lon")) for a, b in pairs])
-    kept = F.filter(raw, lambda v: v["lat"].isNotNull() & v["lon"].isNotNull() & (v["lat"] != "") & (v["lon"] != ""))
-    ring = F.transform(kept, lambda v: F.struct(v["lat"].cast("double").alias("lat"), v["lon"].cast("double").alias("lon")))
-    return wide.select(F.col("AreaName").alias("area_name"), ring.alias("ring")).where(F.size("ring") > 0)
+    # Long form (row, pos, lat, lon) keeps the plan small however wide the table is.
+    pairs_sql = ", ".join(f"{i}, CAST(`{a}` AS STRING), CAST(`{b}` AS STRING)" for i, (a, b) in enumerate(pairs, 1))
+    long = wide.withColumn("_row", F.monotonically_increasing_id())
+    long = long.selectExpr("_row", "AreaName", f"stack({len(pairs)}, {pairs_sql}) AS (pos, lat, lon)")
+    lat, lon = G.strip(F.col("lat")), G.strip(F.col("lon"))
+    kept = long.where(lat.isNotNull() & lon.isNotNull() & (lat != "") & (lon != "")).select(
+        "_row", "AreaName", "pos", lat.try_cast("double").alias("lat"), lon.try_cast("double").alias("lon")
+    )
+    rings = kept.groupBy("_row", "AreaName").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "lat", "lon"))).alias("vs")
+    )
+    ring = F.transform("vs", lambda v: F.struct(v["lat"].alias("lat"), v["lon"].alias("lon")))
+    return rings.select(F.col("AreaName").alias("area_name"), ring.alias("ring"))
 
 
 def outlines_geojson(areas: DataFrame) -> DataFrame:
