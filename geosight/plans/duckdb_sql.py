@@ -20,8 +20,7 @@ _FLAG = (
 # Encountered sightings, one per id (smallest updated), with score, flags and period.
 LOADED_SIGHTINGS_CTE = f"""
 enc AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated, pokemon_id, form, cp, atk_iv, def_iv,
-    sta_iv, level, expire_timestamp, spawn_id, lat, lon, shiny, weight, height, size) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated) AS rn
   FROM sightings WHERE atk_iv IS NOT NULL
 ),
 loaded AS (

@@ -24,13 +24,25 @@ from geosight.sources.tables import read_sightings
 
 WAREHOUSE_COLUMNS = SIGHTING_COLUMNS + ("iv",) + FLAG_COLUMNS
 
-# Order deciding which copy of an id is kept: the smallest ``updated``; rows
-# that tie on it (an inconsistent source) are ordered by these columns so the
-# choice is the same on every run.
-COPY_ORDER = (
-    "updated", "pokemon_id", "form", "cp", "atk_iv", "def_iv", "sta_iv", "level", "expire_timestamp",
+# Which copy of an id is kept: the smallest ``updated``.  Copies that tie on it
+# (an inconsistent source) are ordered by a 64-bit hash of these columns, so the
+# choice is the same on every run and in every job, while the shuffle carries
+# one extra long instead of the columns themselves.
+TIE_COLUMNS = (
+    "pokemon_id", "form", "cp", "atk_iv", "def_iv", "sta_iv", "level", "expire_timestamp",
     "spawn_id", "lat", "lon", "shiny", "weight", "height", "size",
 )
+COPY_ORDER = ("updated", "_tie")
+
+
+def tie_hash() -> Column:
+    return F.xxhash64(*[F.col(c) for c in TIE_COLUMNS])
+
+
+def winning_copies(raw: DataFrame) -> DataFrame:
+    """The raw row kept for each id among encountered rows (all raw columns)."""
+    enc = raw.where(F.col("atk_iv").isNotNull()).withColumn("_tie", tie_hash())
+    return first_by_key(enc, "id", list(COPY_ORDER)).drop("_tie")
 
 # Columns the species and surge reports need.
 REPORT_COLUMNS = (
@@ -53,9 +65,10 @@ def loaded_sightings(raw: DataFrame, columns: Sequence[str] | None = None,
     wanted = list(columns or WAREHOUSE_COLUMNS)
     derived = derived_columns(window)
     exprs = [derived[c].alias(c) if c in derived else F.col(c) for c in wanted if c != "id"]
-    ties = [F.col(c).alias(f"_o_{c}") for c in COPY_ORDER]
-    enriched = raw.where(F.col("atk_iv").isNotNull()).select("id", *ties, *exprs)
-    winners = first_by_key(enriched, "id", [f"_o_{c}" for c in COPY_ORDER])
+    enriched = raw.where(F.col("atk_iv").isNotNull()).select(
+        "id", F.col("updated").alias("_updated"), tie_hash().alias("_tie"), *exprs
+    )
+    winners = first_by_key(enriched, "id", ["_updated", "_tie"])
     return winners.select(*wanted)
 
 

@@ -11,13 +11,14 @@ batch replaces exactly its own partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosight.config import new_run_dir
+from geosight.config import DEFAULT_WINDOW, EVENT, EventWindow, new_run_dir
 from geosight.functions.quality import rank_one_flags
-from geosight.functions.time import utc_date
+from geosight.functions.time import period_filter, utc_date
 from geosight.operators.dedup import first_by_key, new_keys_only
 from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings
 from geosight.sources.schemas import FLAG_COLUMNS
@@ -59,6 +60,23 @@ def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str) -> Data
     return read_stored(spark, table, WAREHOUSE_COLUMNS)
 
 
+def read_warehouse_period(spark: SparkSession, table: str, period: str,
+                          window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Stored sightings of one period, pruned to the expiry-date partitions that can hold them.
+
+    The event period also bounds ``expire_date`` so only the event's daily
+    partitions are listed and read; the expiry predicate itself is pushed to
+    the Parquet reader as min/max statistics filters.
+    """
+    stored = spark.read.parquet(table)
+    rows = stored.where(period_filter(period, "expire_timestamp", window))
+    if period == EVENT:
+        first = datetime.fromtimestamp(window.start, timezone.utc).date().isoformat()
+        last = datetime.fromtimestamp(window.end, timezone.utc).date().isoformat()
+        rows = rows.where(F.col(EXPIRE_PARTITION).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return rows.select(*WAREHOUSE_COLUMNS)
+
+
 def load_sightings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load encountered sightings, one per id, with quality score and league flags."""
     table = table or new_run_dir(spark, "sightings") + "/sightings"

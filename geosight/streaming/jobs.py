@@ -20,7 +20,7 @@ from geosight.functions.time import period_of
 from geosight.operators.geofence import assign_areas
 from geosight.operators.species import AREA_REPORT_COLUMNS, COUNTERS, SHARE_OF_TOTAL, _rate
 from geosight.operators.surge import all_metrics_by_hour
-from geosight.plans.sightings import COPY_ORDER, WAREHOUSE_COLUMNS
+from geosight.plans.sightings import COPY_ORDER, WAREHOUSE_COLUMNS, tie_hash
 from geosight.plans.species_reports import AREA_SHARE
 from geosight.plans.warehouse import GYM_LOG_COLUMNS, INCIDENT_COLUMNS, append_gym_raids_into
 from geosight.sources.schemas import RAW_SCHEMAS
@@ -59,7 +59,8 @@ def drain(stream: DataFrame, sink, checkpoint: str) -> None:
 def enrich_sightings(batch: DataFrame, window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
     """Encountered raw rows with quality score, league flags and period."""
     return batch.where(F.col("atk_iv").isNotNull()).withColumns(
-        {"iv": iv_score(), **rank_one_flags("pvp"), "period": period_of("expire_timestamp", window)}
+        {"iv": iv_score(), **rank_one_flags("pvp"), "period": period_of("expire_timestamp", window),
+         "_tie": tie_hash()}
     )
 
 

@@ -13,11 +13,12 @@ TABLES = ("sightings", "spawnpoints", "gym_snapshots", "incidents", "geofence_ar
           "species_names")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, overrides: dict[str, str] | None = None) -> pd.DataFrame:
+    """Run ``sql`` over views of the tables in ``data_dir``; ``overrides`` maps a view to other Parquet files."""
     con = duckdb.connect()
     for t in TABLES:
-        p = Path(data_dir) / f"{t}.parquet"
-        if p.exists():
+        p = (overrides or {}).get(t) or str(Path(data_dir) / f"{t}.parquet")
+        if Path(p).exists():
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     return con.sql(sql).df()
 
@@ -51,5 +52,6 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, keys: list[str], r
             assert not bad, f"column {c}: {bad[:5]}"
 
 
-def assert_matches_sql(df, data_dir: str, sql: str, keys: list[str], rtol: float = 1e-9) -> None:
-    assert_frames_match(df.toPandas(), duck(data_dir, sql), keys, rtol)
+def assert_matches_sql(df, data_dir: str, sql: str, keys: list[str], rtol: float = 1e-9,
+                       overrides: dict[str, str] | None = None) -> None:
+    assert_frames_match(df.toPandas(), duck(data_dir, sql, overrides), keys, rtol)
