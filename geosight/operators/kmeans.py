@@ -1,89 +1,141 @@
-"""Per-group k-means (Lloyd's algorithm) over all groups at once, as DataFrame iterations.
-
-Points stay distributed; each iteration joins them with the small table of
-current centres (groups x k rows, broadcast), assigns every point to its
-nearest centre (ties to the lower cluster), and recomputes centres with a
-partial aggregation, so a group holding a third of all points is still split
-across tasks.  Initial centres are the means of k slices of each group cut at
-approximate quantiles of ``x + y``.  A cluster left empty is re-seeded at the
-point farthest from its centre.  Iteration stops when no point changes
-cluster, so the result is a fixed point: every centre is the mean of its
-points and every point is nearest to its own centre.
+"""Per-group k-means (Lloyd's algorithm) over all groups at once.
+
+The points are written once and stay distributed.  As in Spark ML's k-means,
+only the model -- k centres per group, a table bounded by the number of
+groups, never by the number of points -- travels between the driver and the
+executors: each iteration broadcasts the current and previous centres, every
+point is assigned to its nearest centre (ties to the lower cluster) under
+both, and one partial aggregation per (group, cluster) returns the new
+means, the counts and how many points changed cluster.  A group holding a
+third of all points is therefore still split across tasks.
+
+Initial centres are the means of k slices of each group cut at approximate
+quantiles of ``x + y``.  A cluster left empty is re-seeded at the point
+farthest from every centre of its group.  Iteration stops when no point
+changes cluster: every centre is then the mean of its points and every point
+is nearest to its own centre.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_ITER = 100
+# Refuse models larger than this many centres: they would not be broadcast safely.
+MAX_CENTRES = 2_000_000
 
-
-def _centre_table(centres: DataFrame) -> DataFrame:
-    """(grp, cs) with cs the array of (cluster, cx, cy) sorted by cluster."""
-    return centres.groupBy("grp").agg(
-        F.array_sort(F.collect_list(F.struct("cluster", "cx", "cy"))).alias("cs")
-    )
+CENTRES_SCHEMA = "grp long, cluster int, cx double, cy double"
 
 
-def _nearest(cs: Column, x: Column, y: Column) -> Column:
-    first = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("c"))
+def _nearest(prefix: str, k: int, x: Column, y: Column) -> Column:
+    """Index of the nearest of the k centres in columns ``{prefix}x{i}``, ``{prefix}y{i}``; ties to the lower.
 
-    def step(best, c):
-        d = (x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])
-        return F.when(d < best["d"], F.struct(d.alias("d"), c["cluster"].alias("c"))).otherwise(best)
+    Unrolled into plain arithmetic so it runs inside generated code; a
+    missing centre (NULL) never wins, and no centre at all gives -1.
+    """
+    inf = F.lit(float("inf"))
+    best_d, best_c = inf, F.lit(-1)
+    for i in range(k):
+        cx, cy = F.col(f"{prefix}x{i}"), F.col(f"{prefix}y{i}")
+        d = F.coalesce((x - cx) * (x - cx) + (y - cy) * (y - cy), inf)
+        closer = d < best_d
+        best_c = F.when(closer, F.lit(i)).otherwise(best_c)
+        best_d = F.least(best_d, d)
+    return best_c
 
-    return F.aggregate(cs, first, step)["c"]
 
+def _spread(centres: list[tuple] | None, k: int) -> dict:
+    by_group: dict = {}
+    for g, c, cx, cy in centres or []:
+        by_group.setdefault(g, [None] * (2 * k))
+        by_group[g][2 * c], by_group[g][2 * c + 1] = cx, cy
+    return by_group
 
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    table = F.broadcast(_centre_table(centres))
-    return points.join(table, "grp").withColumn("new", _nearest(F.col("cs"), F.col("x"), F.col("y"))).drop("cs")
 
+def _table(spark: SparkSession, centres: list[tuple], previous: list[tuple] | None, k: int) -> DataFrame:
+    """One row per group with the current (``c``) and previous (``p``) centres spread over columns.
 
-def _means(points: DataFrame) -> DataFrame:
-    return points.groupBy("grp", "cluster").agg(
-        F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.count(F.lit(1)).alias("n")
-    )
+    A missing cluster or a first iteration leaves NULLs.  Built in one piece
+    so no join is needed to line the two models up.
+    """
+    now, before = _spread(centres, k), _spread(previous, k)
+    cols = ", ".join(f"{p}x{i} double, {p}y{i} double" for p in "cp" for i in range(k))
+    rows = [(g, *v, *before.get(g, [None] * (2 * k))) for g, v in now.items()]
+    return spark.createDataFrame(rows, f"grp long, {cols}")
 
 
-def _initial(points: DataFrame, k: int) -> DataFrame:
+def _initial(points: DataFrame, k: int) -> list[tuple]:
     cuts = [i / k for i in range(1, k)]
     s = F.col("x") + F.col("y")
     bounds = points.groupBy("grp").agg(F.percentile_approx(s, cuts, 10000).alias("cuts"))
     band = F.size(F.filter("cuts", lambda c: c < s)).cast("int")
-    return points.join(F.broadcast(bounds), "grp").withColumn("cluster", band).drop("cuts")
+    banded = points.join(F.broadcast(bounds), "grp").withColumn("cluster", band)
+    rows = banded.groupBy("grp", "cluster").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy")).collect()
+    return [(r.grp, r.cluster, r.cx, r.cy) for r in rows]
 
 
-def _reseed(points: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """Add a centre for each missing cluster id at the points farthest from their centres."""
-    have = centres.groupBy("grp").agg(F.collect_set("cluster").alias("have"))
-    missing = have.select(
-        "grp", F.array_except(F.sequence(F.lit(0), F.lit(k - 1)), F.col("have")).alias("missing")
-    ).where(F.size("missing") > 0)
+def _step(points: DataFrame, centres: list[tuple], previous: list[tuple] | None, k: int) -> list:
+    table = _table(points.sparkSession, centres, previous, k)
+    x, y = F.col("x"), F.col("y")
+    assigned = points.join(F.broadcast(table), "grp").select(
+        "grp", "x", "y", _nearest("c", k, x, y).alias("cluster"), _nearest("p", k, x, y).alias("before"),
+    )
+    return assigned.groupBy("grp", "cluster").agg(
+        F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
+    ).collect()
+
+
+def _reseed(points: DataFrame, centres: list[tuple], k: int) -> list[tuple]:
+    """Add a centre for the first missing cluster id of each short group, at its farthest point."""
+    have: dict = {}
+    for g, c, _, _ in centres:
+        have.setdefault(g, set()).add(c)
+    missing = [(g, min(set(range(k)) - cs)) for g, cs in have.items() if len(cs) < k]
+    if not missing:
+        return centres
+    spark = points.sparkSession
+    gone = dict(missing)
+    table = _table(spark, [c for c in centres if c[0] in gone], None, k).withColumn(
+        "missing", F.element_at(F.create_map(*[F.lit(v) for kv in gone.items() for v in kv]), F.col("grp"))
+    )
+    x, y = F.col("x"), F.col("y")
+    nearest_d = F.lit(float("inf"))
+    for i in range(k):
+        cx, cy = F.col(f"cx{i}"), F.col(f"cy{i}")
+        nearest_d = F.least(nearest_d, F.coalesce((x - cx) * (x - cx) + (y - cy) * (y - cy), F.lit(float("inf"))))
     far = (
-        points.join(centres.select("grp", "cluster", "cx", "cy"), ["grp", "cluster"])
-        .withColumn("d", (F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2)
-        .join(F.broadcast(missing), "grp")
+        points.join(F.broadcast(table), "grp")
+        .withColumn("d", nearest_d)
         .groupBy("grp", "missing")
         .agg(F.max_by(F.struct("x", "y"), "d").alias("p"))
-        .select("grp", F.col("missing")[0].alias("cluster"), F.col("p.x").alias("cx"), F.col("p.y").alias("cy"))
+        .collect()
     )
-    return centres.select("grp", "cluster", "cx", "cy").unionByName(far)
+    return centres + [(r.grp, r.missing, r.p.x, r.p.y) for r in far]
 
 
 def grouped_kmeans(points: DataFrame, k: int, max_iter: int = MAX_ITER) -> DataFrame:
     """(grp, cluster, cx, cy, n) for points ``(grp, x, y)``; clusters numbered 0..k-1 per group."""
-    pts = _initial(points.select("grp", "x", "y"), k).checkpoint()
+    pts = points.select(F.col("grp").cast("long").alias("grp"), "x", "y").checkpoint()
+    centres = _initial(pts, k)
+    if len(centres) > MAX_CENTRES:
+        raise ValueError(f"{len(centres)} centres exceed the broadcast limit of {MAX_CENTRES}")
+    previous = None
+    stats: list = []
     for _ in range(max_iter):
-        centres = _means(pts)
-        n_clusters = centres.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-        short = n_clusters.where(F.col("n") < k).limit(1).count() > 0
+        stats = _step(pts, centres, previous, k)
+        moved = sum(r.moved for r in stats)
+        per_group: dict = {}
+        for r in stats:
+            per_group[r.grp] = per_group.get(r.grp, 0) + 1
+        short = any(n < k for n in per_group.values())
+        if previous is not None and moved == 0 and not short:
+            break
+        previous = centres
+        centres = [(r.grp, r.cluster, r.cx, r.cy) for r in stats]
         if short:
             centres = _reseed(pts, centres, k)
-        moved = _assign(pts, centres).checkpoint()
-        changed = moved.where(F.col("new") != F.col("cluster")).limit(1).count()
-        pts = moved.drop("cluster").withColumnRenamed("new", "cluster")
-        if changed == 0 and not short:
-            break
-    return _means(pts).select("grp", "cluster", "cx", "cy", "n")
+            previous = None
+    rows = [(r.grp, r.cluster, r.cx, r.cy, r.n) for r in stats]
+    return points.sparkSession.createDataFrame(rows, "grp long, cluster int, cx double, cy double, n long")

@@ -342,3 +342,17 @@ SECTION_CATALOGUE = f"""WITH {AREA_CHECK_CTE},
 names AS (SELECT DISTINCT area_name FROM area_checked WHERE reason IS NULL)
 SELECT DISTINCT c.section, c.area_name, c.label, c.position, n.area_name IS NOT NULL AS has_polygon
 FROM area_catalogue c LEFT JOIN names n ON n.area_name = c.area_name"""
+
+SIGHTINGS_DEFECT_COUNTS = """WITH d AS (SELECT DISTINCT * FROM sightings)
+SELECT 'rows' AS "check", count(*) AS n FROM sightings
+UNION ALL SELECT 'distinct_ids', count(DISTINCT id) FROM sightings
+UNION ALL SELECT 'duplicate_rows', (SELECT count(*) FROM sightings) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'conflicting_ids', count(*) FROM (SELECT id FROM d GROUP BY id HAVING count(*) >= 2)
+UNION ALL SELECT 'missing_encounter', count(*) FROM sightings WHERE atk_iv IS NULL
+UNION ALL SELECT 'partial_iv', count(*) FROM sightings WHERE atk_iv IS NOT NULL AND (def_iv IS NULL OR sta_iv IS NULL)
+UNION ALL SELECT 'null_expire', count(*) FROM sightings WHERE expire_timestamp IS NULL
+UNION ALL SELECT 'bad_pvp', count(*) FROM sightings WHERE pvp IS NOT NULL
+  AND NOT (json_valid(pvp) AND json_type(CASE WHEN json_valid(pvp) THEN pvp END) = 'OBJECT')
+UNION ALL SELECT 'orphan_spawn', count(*) FROM sightings WHERE spawn_id IS NOT NULL
+  AND spawn_id NOT IN (SELECT id FROM spawnpoints)
+UNION ALL SELECT 'late', count(*) FROM sightings WHERE updated > expire_timestamp + 3600"""

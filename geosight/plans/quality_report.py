@@ -23,8 +23,13 @@ def quality_checks(raw: DataFrame, spawnpoints: DataFrame, late_after_s: int = 3
     """(check, n) for every defect check; each check appears, 0 when nothing meets it.
 
     Three passes, all aggregates: per-row checks in one scan; exact copies
-    and conflicting ids from the distinct full rows grouped by id; orphan
-    spawn ids from sighting counts per spawn_id anti-joined to spawn point ids.
+    and conflicting ids from distinct rows grouped by id; orphan spawn ids
+    from sighting counts per spawn_id anti-joined to spawn point ids.
+
+    Distinct rows are found by (id, two independent 64-bit row hashes)
+    rather than by the rows themselves, so the shuffle carries a few numbers
+    per row instead of the wide JSON column; two different rows of one id
+    would have to agree on 128 hash bits to be confused.
     """
     scan = raw.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -34,7 +39,9 @@ def quality_checks(raw: DataFrame, spawnpoints: DataFrame, late_after_s: int = 3
         F.count_if(F.col("pvp").isNotNull() & ~is_json_object("pvp")).alias("bad_pvp"),
         F.count_if(F.col("updated") > F.col("expire_timestamp") + F.lit(late_after_s)).alias("late"),
     )
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    cols = [F.col(c) for c in raw.columns]
+    row_key = [F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("geosight"), *cols).alias("h2")]
+    distinct_rows = raw.groupBy("id", *row_key).agg(F.count(F.lit(1)).alias("copies"))
     per_id = distinct_rows.groupBy("id").agg(F.count(F.lit(1)).alias("variants"), F.sum("copies").alias("copies"))
     ids = per_id.agg(
         F.count(F.lit(1)).alias("distinct_ids"),

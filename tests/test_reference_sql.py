@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from geosight.plans import (
-    area_views, duckdb_sql as Q, geofences, gyms, species_analysis, species_reports, surge_reports, warehouse,
+    area_views, duckdb_sql as Q, geofences, gyms, quality_report, species_analysis, species_reports, surge_reports,
+    warehouse,
 )
 from tests.oracle import assert_matches_sql
 
@@ -39,6 +40,7 @@ CASES = [
     (gyms.raid_history, Q.RAID_HISTORY_ROWS, ["gym_id", "raid_spawn_timestamp"]),
     (gyms.raid_boss_summary, Q.RAID_BOSS_COUNTS, ["raid_level", "raid_pokemon_id"]),
     (gyms.incident_summary, Q.INCIDENT_DAILY_SUMMARY, ["display_type", "day"]),
+    (quality_report.sightings_quality_report, Q.SIGHTINGS_DEFECT_COUNTS, ["check"]),
 ]
 
 
@@ -62,7 +64,7 @@ def odd_winners(spark, odd, tmp_path_factory):
 @pytest.mark.parametrize("query,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql(spark, request, folder, query, sql, keys):
     data_dir = request.getfixturevalue(folder)
-    reads_all_rows = query is species_analysis.spawnpoint_despawn_second
+    reads_all_rows = query in (species_analysis.spawnpoint_despawn_second, quality_report.sightings_quality_report)
     overrides = request.getfixturevalue("odd_winners") if folder == "odd" and not reads_all_rows else None
     assert_matches_sql(query(spark, data_dir), data_dir, sql, keys, overrides=overrides)
 
