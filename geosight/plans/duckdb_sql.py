@@ -356,3 +356,99 @@ UNION ALL SELECT 'bad_pvp', count(*) FROM sightings WHERE pvp IS NOT NULL
 UNION ALL SELECT 'orphan_spawn', count(*) FROM sightings WHERE spawn_id IS NOT NULL
   AND spawn_id NOT IN (SELECT id FROM spawnpoints)
 UNION ALL SELECT 'late', count(*) FROM sightings WHERE updated > expire_timestamp + 3600"""
+
+
+def _area_reports_both() -> str:
+    """Both area reports as one relation with a period column (for the map and icon views)."""
+    lf = _area_stats("LF", "total")
+    ne = _area_stats("NE", "group_count")
+    return f"(SELECT 'LF' AS period, * FROM ({lf})) UNION ALL (SELECT 'NE' AS period, * FROM ({ne}))"
+
+
+_ICON_KEY = ("CASE WHEN form IS NULL OR form = 0 THEN CAST(pokemon_id AS VARCHAR) || '.png' "
+             "ELSE CAST(pokemon_id AS VARCHAR) || '_f' || CAST(form AS VARCHAR) || '.png' END")
+
+MAP_MARKER_ROWS = f"""SELECT area_name, period, pokemon_id, form, {_ICON_KEY} AS icon_key, avg_lat AS lat,
+  avg_lon AS lon, count_poke, iv_100, iv_0, shinies, little_top_1, great_top_1, ultra_top_1
+FROM ({_area_reports_both()})"""
+
+MAP_CENTRES = f"""SELECT area_name, period, avg(avg_lat) AS center_lat, avg(avg_lon) AS center_lon
+FROM ({_area_reports_both()}) GROUP BY area_name, period"""
+
+MARKER_GRID_CLUSTERS = f"""WITH m AS ({MAP_MARKER_ROWS}),
+px AS (
+  SELECT *, (lon + 180) / 360 * 262144 AS px,
+    (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 262144 AS py FROM m
+)
+SELECT area_name, period, CAST(floor(px / 30) AS BIGINT) AS cell_x, CAST(floor(py / 30) AS BIGINT) AS cell_y,
+  count(*) AS n_markers, sum(count_poke) AS count_poke, avg(lat) AS lat, avg(lon) AS lon
+FROM px GROUP BY ALL"""
+
+ICON_NATURAL_ORDER = f"""WITH k AS (
+  SELECT DISTINCT area_name, period, {_ICON_KEY} AS icon_key FROM ({_area_reports_both()})
+)
+SELECT area_name, period, icon_key, CAST(row_number() OVER (PARTITION BY area_name, period
+  ORDER BY list_transform(regexp_extract_all(icon_key, '[0-9]+'), lambda x: CAST(x AS BIGINT)), icon_key)
+  AS INTEGER) AS position
+FROM k"""
+
+REPORT_PAGE_COUNTS = f"""WITH {AREA_CHECK_CTE},
+names AS (SELECT DISTINCT area_name FROM area_checked WHERE reason IS NULL UNION SELECT 'Global'),
+frame AS (SELECT area_name, p.period FROM names, (VALUES ('LF'), ('NE')) AS p(period)),
+area_counts AS (SELECT area_name, period, count(*) AS n FROM ({_area_reports_both()}) GROUP BY ALL),
+global_counts AS (
+  SELECT 'Global' AS area_name, 'LF' AS period, count(*) AS n FROM ({GLOBAL_SPECIES_STATS_EVENT})
+  UNION ALL SELECT 'Global', 'NE', count(*) FROM ({GLOBAL_SPECIES_STATS_NON_EVENT})
+),
+counts AS (SELECT * FROM area_counts UNION ALL SELECT * FROM global_counts)
+SELECT f.area_name, f.period, coalesce(c.n, 0) AS "rows", CAST(ceil(coalesce(c.n, 0) / 10) AS BIGINT) AS pages
+FROM frame f LEFT JOIN counts c USING (area_name, period)"""
+
+SECTION_SIGHTING_TOTALS = f"""WITH {LOADED_SIGHTINGS_CTE}, {AREA_CHECK_CTE}, {MEMBERSHIP_CTE},
+valid_names AS (SELECT DISTINCT area_name FROM area_checked WHERE reason IS NULL),
+members AS (SELECT DISTINCT section, area_name FROM area_catalogue),
+covered AS (SELECT m.* FROM members m JOIN valid_names USING (area_name)),
+frame AS (SELECT DISTINCT section, p.period FROM members, (VALUES ('LF'), ('NE')) AS p(period)),
+hits AS (
+  SELECT DISTINCT c.section, s.period, s.id, s.iv, s.shiny
+  FROM in_area s JOIN covered c USING (area_name) WHERE s.period IS NOT NULL
+),
+totals AS (
+  SELECT section, period, count(*) AS sightings, count(*) FILTER (WHERE iv = 100) AS iv100,
+    count(*) FILTER (WHERE shiny = 1) AS shinies FROM hits GROUP BY ALL
+),
+n_areas AS (SELECT section, count(DISTINCT area_name) AS n FROM covered GROUP BY section)
+SELECT f.section, f.period, coalesce(n.n, 0) AS n_areas, coalesce(t.sightings, 0) AS sightings,
+  coalesce(t.iv100, 0) AS iv100, coalesce(t.shinies, 0) AS shinies,
+  CASE WHEN coalesce(t.sightings, 0) > 0 THEN CAST(t.iv100 AS DOUBLE) / t.sightings * 100 END AS iv100_percentage
+FROM frame f LEFT JOIN totals t USING (section, period) LEFT JOIN n_areas n USING (section)"""
+
+SPECIES_LOCATION_BIAS = f"""WITH {LOADED_SIGHTINGS_CTE}, {AREA_CHECK_CTE}, {MEMBERSHIP_CTE},
+area_mean AS (SELECT area_name, avg(lat) AS a_lat, avg(lon) AS a_lon FROM in_area GROUP BY area_name),
+sp AS (
+  SELECT area_name, pokemon_id, count(*) AS n, avg(lat) AS species_lat, avg(lon) AS species_lon
+  FROM in_area GROUP BY ALL
+),
+spread AS (
+  SELECT s.area_name, s.pokemon_id,
+    sqrt(avg((i.lat - s.species_lat) * (i.lat - s.species_lat) + (i.lon - s.species_lon) * (i.lon - s.species_lon))) AS spread
+  FROM in_area i JOIN sp s USING (area_name, pokemon_id) GROUP BY ALL
+)
+SELECT s.area_name, s.pokemon_id, s.n, s.species_lat, s.species_lon, s.species_lat - a.a_lat AS offset_lat,
+  s.species_lon - a.a_lon AS offset_lon, d.spread
+FROM sp s JOIN area_mean a USING (area_name) JOIN spread d USING (area_name, pokemon_id)"""
+
+PVP_LEAGUE_ENTRIES = f"""WITH {LOADED_SIGHTINGS_CTE},
+docs AS (SELECT id, CASE WHEN json_valid(pvp) AND json_type(CASE WHEN json_valid(pvp) THEN pvp END) = 'OBJECT'
+  THEN pvp END AS doc FROM loaded),
+leagues AS (SELECT * FROM docs, (VALUES ('little'), ('great'), ('ultra')) AS l(league) WHERE doc IS NOT NULL),
+arrays AS (
+  SELECT id, league, json_extract(doc, '$.' || league) AS arr FROM leagues
+),
+items AS (
+  SELECT id, league, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS k, arr FROM arrays
+  WHERE json_type(arr) = 'ARRAY'
+)
+SELECT id, league, CAST(k + 1 AS INTEGER) AS position,
+  TRY_CAST(json_extract_string(arr, '$[' || k || '].competition_rank') AS DOUBLE) AS competition_rank
+FROM items"""

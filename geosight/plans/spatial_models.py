@@ -42,8 +42,11 @@ def species_hotspots(loaded: DataFrame, k: int = 5, min_sightings: int = 100,
                      window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
     """k spatial clusters of each species with at least ``min_sightings`` event sightings."""
     rows = loaded.where(in_event("expire_timestamp", window))
-    common = rows.groupBy("pokemon_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sightings)
-    points = rows.join(common.select("pokemon_id"), "pokemon_id", "left_semi").select(
+    counts = rows.groupBy("pokemon_id").agg(F.count(F.lit(1)).alias("n"))
+    # One small row per species; joined by broadcast so the busiest species
+    # (a large share of all rows) never lands in a single join task.
+    common = F.broadcast(counts.where(F.col("n") >= min_sightings).select("pokemon_id"))
+    points = rows.join(common, "pokemon_id", "left_semi").select(
         F.col("pokemon_id").alias("grp"), F.col("lat").alias("x"), F.col("lon").alias("y")
     )
     return grouped_kmeans(points, k).select(

@@ -41,6 +41,14 @@ CASES = [
     (gyms.raid_boss_summary, Q.RAID_BOSS_COUNTS, ["raid_level", "raid_pokemon_id"]),
     (gyms.incident_summary, Q.INCIDENT_DAILY_SUMMARY, ["display_type", "day"]),
     (quality_report.sightings_quality_report, Q.SIGHTINGS_DEFECT_COUNTS, ["check"]),
+    (area_views.map_markers, Q.MAP_MARKER_ROWS, ["area_name", "period"] + SPECIES_KEYS),
+    (area_views.map_center, Q.MAP_CENTRES, ["area_name", "period"]),
+    (area_views.marker_clusters, Q.MARKER_GRID_CLUSTERS, ["area_name", "period", "cell_x", "cell_y"]),
+    (area_views.icon_catalogue, Q.ICON_NATURAL_ORDER, ["area_name", "period", "icon_key"]),
+    (area_views.table_page_count, Q.REPORT_PAGE_COUNTS, ["area_name", "period"]),
+    (area_views.section_summary, Q.SECTION_SIGHTING_TOTALS, ["section", "period"]),
+    (area_views.species_location_bias, Q.SPECIES_LOCATION_BIAS, ["area_name", "pokemon_id"]),
+    (species_analysis.pvp_rank_entries, Q.PVP_LEAGUE_ENTRIES, ["id", "league", "position"]),
 ]
 
 
