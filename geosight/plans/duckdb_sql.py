@@ -452,3 +452,5 @@ items AS (
 SELECT id, league, CAST(k + 1 AS INTEGER) AS position,
   TRY_CAST(json_extract_string(arr, '$[' || k || '].competition_rank') AS DOUBLE) AS competition_rank
 FROM items"""
+
+AREA_REPORTS_BOTH_PERIODS = f"SELECT * FROM ({_area_reports_both()})"
