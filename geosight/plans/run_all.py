@@ -24,9 +24,7 @@ from geosight.operators.surge import METRICS
 from geosight.plans.sightings import REPORT_COLUMNS, load_from
 from geosight.plans.species_reports import area_stats_both, global_stats_both
 from geosight.plans.surge_reports import surge_all
-from geosight.sources.reports import (
-    AREA_REPORT_SCHEMA, GLOBAL_REPORT_SCHEMA, SURGE_SCHEMA, write_species_reports, write_surge_reports,
-)
+from geosight.sources.reports import write_species_reports, write_surge_reports
 from geosight.sources.tables import read_areas
 
 MANIFEST_COLUMNS = ("report", "area_name", "period", "metric", "row_count")
@@ -37,29 +35,41 @@ def _periods() -> F.Column:
 
 
 def run_reports(spark: SparkSession, loaded_path: str, areas: DataFrame, out_dir: str) -> DataFrame:
-    """Write the three report sets under ``out_dir`` from the loaded table at ``loaded_path``."""
+    """Write the three report sets under ``out_dir`` from the loaded table at ``loaded_path``.
+
+    The reports are aggregates (bounded by areas x species, not by
+    sightings), so each is kept in memory while it is written and counted
+    for the manifest, then released.
+    """
     loaded = spark.read.parquet(loaded_path)
-    write_species_reports(area_stats_both(loaded, areas), f"{out_dir}/area_stats", ["period", "area_name"])
-    write_species_reports(global_stats_both(loaded), f"{out_dir}/global_stats", ["period"])
-    write_surge_reports(surge_all(loaded), f"{out_dir}/surge")
-    return manifest(spark, out_dir, areas)
+    area = area_stats_both(loaded, areas).persist()
+    glob = global_stats_both(loaded).persist()
+    surge = surge_all(loaded).persist()
+    try:
+        write_species_reports(area, f"{out_dir}/area_stats", ["period", "area_name"])
+        write_species_reports(glob, f"{out_dir}/global_stats", ["period"])
+        write_surge_reports(surge, f"{out_dir}/surge")
+        listed = manifest(spark, area, glob, surge, areas)
+        listed.write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    finally:
+        for df in (area, glob, surge):
+            df.unpersist()
+    return spark.read.parquet(f"{out_dir}/manifest").select(*MANIFEST_COLUMNS)
 
 
-def manifest(spark: SparkSession, out_dir: str, areas: DataFrame) -> DataFrame:
-    """Row counts of the written reports, with zero rows for reports left empty."""
-    def counted(name: str, schema: str, keys: list[str]) -> DataFrame:
-        key_schema = ", ".join(f"{k} string" for k in keys)
-        stored = spark.read.schema(f"{schema}, {key_schema}").option("header", True).csv(f"{out_dir}/{name}")
-        return stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+def manifest(spark: SparkSession, area: DataFrame, glob: DataFrame, surge: DataFrame, areas: DataFrame) -> DataFrame:
+    """Row counts of every report, with zero rows for valid areas, periods or metrics left empty."""
+    def counted(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
 
     area_frame = valid_areas(areas).select("area_name").distinct().select("area_name", _periods().alias("period"))
-    area_rows = area_frame.join(counted("area_stats", AREA_REPORT_SCHEMA, ["period", "area_name"]), ["area_name", "period"], "left")
+    area_rows = area_frame.join(counted(area, ["period", "area_name"]), ["area_name", "period"], "left")
     global_frame = spark.range(1).select(_periods().alias("period"))
-    global_rows = global_frame.join(counted("global_stats", GLOBAL_REPORT_SCHEMA, ["period"]), "period", "left")
+    global_rows = global_frame.join(counted(glob, ["period"]), "period", "left")
     surge_frame = spark.range(1).select(
         F.explode(F.array(*[F.lit(m) for m in METRICS])).alias("metric")
     ).select("metric", _periods().alias("period"))
-    surge_rows = surge_frame.join(counted("surge", SURGE_SCHEMA, ["metric", "period"]), ["metric", "period"], "left")
+    surge_rows = surge_frame.join(counted(surge, ["metric", "period"]), ["metric", "period"], "left")
     n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     none = F.lit(None).cast("string")
     return (
@@ -79,6 +89,4 @@ def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     load_from(spark, data_dir, REPORT_COLUMNS + ("period",)).where(F.col("period").isNotNull()).write.parquet(
         loaded_path
     )
-    result = run_reports(spark, loaded_path, read_areas(spark, data_dir), out_dir)
-    result.write.mode("overwrite").parquet(f"{out_dir}/manifest")
-    return spark.read.parquet(f"{out_dir}/manifest").select(*MANIFEST_COLUMNS)
+    return run_reports(spark, loaded_path, read_areas(spark, data_dir), out_dir)
