@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosight.config import DEFAULT_WINDOW, EventWindow
-from geosight.functions.quality import iv_score, rank_one_flags
+from geosight.functions.quality import iv_score, parse_pvp, rank_one_flag, rank_one_flags
 from geosight.functions.time import period_of
 from geosight.operators.dedup import first_by_key
-from geosight.sources.schemas import FLAG_COLUMNS, SIGHTING_COLUMNS
+from geosight.sources.schemas import FLAG_COLUMNS, LEAGUES, SIGHTING_COLUMNS
 from geosight.sources.tables import read_sightings
 
 WAREHOUSE_COLUMNS = SIGHTING_COLUMNS + ("iv",) + FLAG_COLUMNS
@@ -64,10 +64,15 @@ def loaded_sightings(raw: DataFrame, columns: Sequence[str] | None = None,
     """
     wanted = list(columns or WAREHOUSE_COLUMNS)
     derived = derived_columns(window)
+    flags = [c for c in wanted if c in FLAG_COLUMNS]
+    enc = raw.where(F.col("atk_iv").isNotNull())
+    if flags:
+        # Parse the document once into its own column; the flags then read it
+        # instead of each re-parsing the JSON text.
+        enc = enc.withColumn("_pvp", parse_pvp("pvp"))
+        derived.update({f"{lg}_rank_1": rank_one_flag(F.col("_pvp"), lg) for lg in LEAGUES})
     exprs = [derived[c].alias(c) if c in derived else F.col(c) for c in wanted if c != "id"]
-    enriched = raw.where(F.col("atk_iv").isNotNull()).select(
-        "id", F.col("updated").alias("_updated"), tie_hash().alias("_tie"), *exprs
-    )
+    enriched = enc.select("id", F.col("updated").alias("_updated"), tie_hash().alias("_tie"), *exprs)
     winners = first_by_key(enriched, "id", ["_updated", "_tie"])
     return winners.select(*wanted)
 
