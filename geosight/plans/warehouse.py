@@ -35,14 +35,25 @@ GYM_LOG_COLUMNS = (
 )
 
 EXPIRE_PARTITION = "expire_date"
+# Files written per expiry day by one load: rows are clustered by (day, id bucket)
+# before the write, so each task writes one day and a busy day is still split.
+FILES_PER_DAY = 8
+
+
+def cluster_by_day(df: DataFrame, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+    """Hash-partition rows on (expiry day, id bucket) so a partitioned write makes few files per day."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_day))
+    return df.repartition(EXPIRE_PARTITION, bucket)
 
 
 def _insert_if_absent(spark: SparkSession, incoming: DataFrame, table: str, key: str,
-                      partition_by: Sequence[str] = ()) -> None:
+                      partition_by: Sequence[str] = (), layout=None) -> None:
     """Append rows whose key is not yet in the Parquet table at ``table``."""
     fresh = incoming
     if has_table(spark, table):
         fresh = new_keys_only(incoming, spark.read.parquet(table), key)
+    if layout is not None:
+        fresh = layout(fresh)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -56,7 +67,7 @@ def read_stored(spark: SparkSession, table: str, columns: Sequence[str]) -> Data
 def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Insert-if-absent load of raw sightings into the warehouse table at ``table``."""
     incoming = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
-    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION])
+    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION], cluster_by_day)
     return read_stored(spark, table, WAREHOUSE_COLUMNS)
 
 
@@ -154,7 +165,7 @@ def backfill_sightings_into(spark: SparkSession, raw: DataFrame, table: str, pro
     """
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         winners = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
-        winners.write.mode("overwrite").partitionBy(EXPIRE_PARTITION).parquet(staging)
+        cluster_by_day(winners).write.mode("overwrite").partitionBy(EXPIRE_PARTITION).parquet(staging)
     staged = spark.read.parquet(staging)
     days = staged.select(F.col(EXPIRE_PARTITION).cast("string").alias("d")).distinct().collect()
     done = _done_ranges(spark, progress)

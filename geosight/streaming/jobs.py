@@ -25,7 +25,7 @@ from geosight.plans.species_reports import AREA_SHARE
 from geosight.plans.warehouse import GYM_LOG_COLUMNS, INCIDENT_COLUMNS, append_gym_raids_into
 from geosight.sources.schemas import RAW_SCHEMAS
 from geosight.sources.tables import read_areas
-from geosight.streaming.sinks import BATCH_COLUMN, InsertIfAbsent, VersionedState
+from geosight.streaming.sinks import InsertIfAbsent, VersionedState
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None,
@@ -206,8 +206,3 @@ def stream_surge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-of-day surge counts of all metrics and periods over the sightings stream."""
     return run_surge_stream(spark, data_dir, new_run_dir(spark, "stream-surge"), file_pattern="sightings.parquet")
 
-
-__all__ = [
-    "BATCH_COLUMN", "stream_ingest_sightings", "stream_incident_ingest", "stream_gym_raid_log",
-    "stream_area_stats", "stream_surge_hourly",
-]
