@@ -454,3 +454,8 @@ SELECT id, league, CAST(k + 1 AS INTEGER) AS position,
 FROM items"""
 
 AREA_REPORTS_BOTH_PERIODS = f"SELECT * FROM ({_area_reports_both()})"
+
+HOURLY_PROFILE_BERLIN = f"""WITH {LOADED_SIGHTINGS_CTE}
+SELECT period, CAST(hour(timezone('Europe/Berlin', to_timestamp(expire_timestamp))) AS INTEGER) AS hour_of_day,
+  count(*) AS n_sightings, count(*) FILTER (WHERE iv = 100) AS n_iv100
+FROM loaded WHERE period IS NOT NULL GROUP BY ALL"""

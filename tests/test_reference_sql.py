@@ -24,6 +24,7 @@ CASES = [
     (surge_reports.surge_ultra_event, Q.hourly_metric_counts("ultra_top_1", "LF"), ["hourly_date"]),
     (surge_reports.surge_all_metrics, Q.HOURLY_ALL_METRIC_COUNTS, ["metric", "period", "hourly_date"]),
     (surge_reports.compare_periods, Q.PERIOD_COMPARISON, SPECIES_KEYS),
+    (surge_reports.hourly_profile_local, Q.HOURLY_PROFILE_BERLIN, ["period", "hour_of_day"]),
     (geofences.validate_geofences, Q.AREA_VALIDATION, ["area_name", "coordinates"]),
     (geofences.sighting_areas, Q.SIGHTING_AREA_PAIRS, ["id", "area_name"]),
     (geofences.section_areas, Q.SECTION_CATALOGUE, ["section", "area_name"]),
