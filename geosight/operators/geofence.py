@@ -22,15 +22,18 @@ DEFAULT_CELLS_PER_DEGREE = 64
 MAX_BROADCAST_EDGES = 2_000_000
 
 
-def parse_areas(areas: DataFrame) -> DataFrame:
-    """Distinct (area_name, coordinates) rows with ``reason`` and the parsed ``ring``.
+def parse_areas(areas: DataFrame, distinct: bool = True) -> DataFrame:
+    """(area_name, coordinates) rows with ``reason`` and the parsed ``ring``; exact repeats once
+    unless ``distinct`` is off.
 
     Tokens and ring are added as separate columns so each ring is parsed once
     per row rather than once per use.
     """
+    rows = areas.select(F.col("AreaName").alias("area_name"), F.col("Coordinates").alias("coordinates"))
+    if distinct:
+        rows = rows.distinct()
     return (
-        areas.select(F.col("AreaName").alias("area_name"), F.col("Coordinates").alias("coordinates"))
-        .distinct()
+        rows
         .withColumn("_tokens", G.vertex_tokens("coordinates"))
         .withColumn("_ring", G.ring_from_tokens("_tokens"))
         .withColumn("reason", G.ring_reason("coordinates", "_tokens", "_ring"))
@@ -40,13 +43,14 @@ def parse_areas(areas: DataFrame) -> DataFrame:
     )
 
 
-def validate_areas(areas: DataFrame) -> DataFrame:
+def validate_areas(areas: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct (AreaName, Coordinates) with validity, reason, size and box.
 
     Columns: area_name, coordinates, valid, reason, n_vertices, min_lat,
-    max_lat, min_lon, max_lon, ring.
+    max_lat, min_lon, max_lon, ring.  With ``distinct`` off, exact repeats
+    are kept (for consumers that deduplicate later anyway).
     """
-    checked = parse_areas(areas)
+    checked = parse_areas(areas, distinct)
     valid = F.col("reason").isNull()
     box = checked.withColumn("_lats", F.transform("ring", lambda v: v["lat"])).withColumn(
         "_lons", F.transform("ring", lambda v: v["lon"])
@@ -65,9 +69,9 @@ def validate_areas(areas: DataFrame) -> DataFrame:
     )
 
 
-def valid_areas(areas: DataFrame) -> DataFrame:
+def valid_areas(areas: DataFrame, distinct: bool = True) -> DataFrame:
     """Usable areas: ``area_name``, ``ring`` and bounding box of valid rings."""
-    return validate_areas(areas).where("valid").select(
+    return validate_areas(areas, distinct).where("valid").select(
         "area_name", "ring", "min_lat", "max_lat", "min_lon", "max_lon"
     )
 
@@ -75,8 +79,8 @@ def valid_areas(areas: DataFrame) -> DataFrame:
 def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
     """(area_name, cell_x, cell_y, rings) for every grid cell an area's rings can reach.
 
-    ``rings`` holds, per distinct ring of the area, the edges relevant to the
-    cell.  An area name with several valid rings covers their union.
+    ``rings`` holds the set of per-ring edge lists relevant to the cell (exact
+    repeats collapse).  An area name with several valid rings covers their union.
     """
     k = float(cells_per_degree)
     with_edges = valid.select(
@@ -102,7 +106,7 @@ def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGRE
         cells.select("area_name", "cell_x", "cell_y", near.alias("edges"))
         .where(F.size("edges") > 0)
         .groupBy("area_name", "cell_x", "cell_y")
-        .agg(F.collect_list("edges").alias("rings"))
+        .agg(F.collect_set("edges").alias("rings"))
     )
 
 
@@ -118,7 +122,7 @@ def cell_edge_bound(areas: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_
         * (F.floor(F.col("max_lon") * k) - F.floor(F.col("min_lon") * k) + 1)
     )
     per_ring = box_cells * (F.size("ring") - 1)
-    return valid_areas(areas).agg(F.coalesce(F.sum(per_ring), F.lit(0)).alias("bound"))
+    return valid_areas(areas, distinct=False).agg(F.coalesce(F.sum(per_ring), F.lit(0)).alias("bound"))
 
 
 def _cells_fit_broadcast(areas: DataFrame, cells_per_degree: int, max_edges: int) -> bool:
@@ -142,7 +146,9 @@ def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str
     measured on the areas table, is under the limit; beyond it the join
     shuffles on the cell key and adaptive execution splits hot cells.
     """
-    cells = area_cells(valid_areas(areas), cells_per_degree)
+    # Exact repeats of an area row give identical edge lists, which the
+    # per-cell set collapses, so no separate distinct pass is needed.
+    cells = area_cells(valid_areas(areas, distinct=False), cells_per_degree)
     k = float(cells_per_degree)
     keyed = points.withColumn("cell_x", F.floor(F.col(lat) * k)).withColumn("cell_y", F.floor(F.col(lon) * k))
     if _cells_fit_broadcast(areas, cells_per_degree, max_broadcast_edges):
