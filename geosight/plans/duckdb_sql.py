@@ -459,3 +459,20 @@ HOURLY_PROFILE_BERLIN = f"""WITH {LOADED_SIGHTINGS_CTE}
 SELECT period, CAST(hour(timezone('Europe/Berlin', to_timestamp(expire_timestamp))) AS INTEGER) AS hour_of_day,
   count(*) AS n_sightings, count(*) FILTER (WHERE iv = 100) AS n_iv100
 FROM loaded WHERE period IS NOT NULL GROUP BY ALL"""
+
+SPECIES_NAME_SEARCH = """WITH lookup AS (
+  SELECT CAST(trim(species_key) AS INTEGER) AS pokemon_id, name FROM species_names
+  WHERE regexp_full_match(trim(species_key), '[+-]?[0-9]+')
+)
+SELECT 'r.b' AS pattern, pokemon_id, name FROM lookup WHERE regexp_matches(name, '(?i)r.b')
+UNION ALL
+SELECT '^mr\\. ', pokemon_id, name FROM lookup WHERE regexp_matches(name, '(?i)^mr\\. ')"""
+
+WIDE_GEOFENCE_LINES = f"""WITH {AREA_CHECK_CTE}
+SELECT area_name,
+  'AreaName,' || array_to_string(list_transform(range(1, len(toks) + 1),
+      lambda i: 'Lat' || CAST(i AS VARCHAR) || ',Lon' || CAST(i AS VARCHAR)), ',') AS header,
+  CASE WHEN regexp_matches(area_name, '[,"\\r\\n]') THEN '"' || replace(area_name, '"', '""') || '"'
+       ELSE area_name END
+    || ',' || array_to_string(list_transform(toks, lambda t: t[1] || ',' || t[2]), ',') AS line
+FROM area_checked WHERE reason IS NULL"""

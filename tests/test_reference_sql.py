@@ -50,6 +50,8 @@ CASES = [
     (area_views.section_summary, Q.SECTION_SIGHTING_TOTALS, ["section", "period"]),
     (area_views.species_location_bias, Q.SPECIES_LOCATION_BIAS, ["area_name", "pokemon_id"]),
     (species_analysis.pvp_rank_entries, Q.PVP_LEAGUE_ENTRIES, ["id", "league", "position"]),
+    (species_analysis.species_search, Q.SPECIES_NAME_SEARCH, ["pattern", "pokemon_id"]),
+    (geofences.write_geofence_files, Q.WIDE_GEOFENCE_LINES, ["area_name", "line"]),
 ]
 
 
