@@ -476,3 +476,21 @@ SELECT area_name,
        ELSE area_name END
     || ',' || array_to_string(list_transform(toks, lambda t: t[1] || ',' || t[2]), ',') AS line
 FROM area_checked WHERE reason IS NULL"""
+
+REPORT_RUN_MANIFEST = f"""WITH {AREA_CHECK_CTE},
+names AS (SELECT DISTINCT area_name FROM area_checked WHERE reason IS NULL),
+periods AS (SELECT * FROM (VALUES ('LF'), ('NE')) AS p(period)),
+metrics AS (SELECT * FROM (VALUES ('iv100'), ('iv0'), ('little_top_1'), ('great_top_1'), ('ultra_top_1')) AS m(metric)),
+area_counts AS (SELECT area_name, period, count(*) AS n FROM ({_area_reports_both()}) GROUP BY ALL),
+global_counts AS (
+  SELECT 'LF' AS period, count(*) AS n FROM ({GLOBAL_SPECIES_STATS_EVENT})
+  UNION ALL SELECT 'NE', count(*) FROM ({GLOBAL_SPECIES_STATS_NON_EVENT})
+),
+surge_counts AS (SELECT metric, period, count(*) AS n FROM ({HOURLY_ALL_METRIC_COUNTS}) GROUP BY ALL)
+SELECT 'area_stats' AS report, a.area_name, p.period, CAST(NULL AS VARCHAR) AS metric, coalesce(c.n, 0) AS row_count
+FROM names a CROSS JOIN periods p LEFT JOIN area_counts c ON c.area_name = a.area_name AND c.period = p.period
+UNION ALL
+SELECT 'global_stats', 'Global', p.period, NULL, coalesce(g.n, 0) FROM periods p LEFT JOIN global_counts g USING (period)
+UNION ALL
+SELECT 'surge', 'Global', p.period, m.metric, coalesce(s.n, 0)
+FROM metrics m CROSS JOIN periods p LEFT JOIN surge_counts s ON s.metric = m.metric AND s.period = p.period"""

@@ -8,7 +8,8 @@ from geosight.operators.geofence import validate_areas
 from geosight.plans import run_all, species_reports, surge_reports
 from geosight.sources.reports import read_species_report, read_surge_report
 from geosight.sources.tables import read_areas
-from tests.oracle import assert_frames_match
+from geosight.plans.duckdb_sql import REPORT_RUN_MANIFEST
+from tests.oracle import assert_frames_match, duck
 
 
 def test_run_all_reports_round_trip(spark, sf001, tmp_path):
@@ -19,6 +20,9 @@ def test_run_all_reports_round_trip(spark, sf001, tmp_path):
     assert {k[1] for k in rows if k[0] == "area_stats"} == valid
     assert len(rows) == 2 * len(valid) + 2 + 10
 
+    expected = duck(sf001, REPORT_RUN_MANIFEST)
+    assert_frames_match(manifest.toPandas(), expected, ["report", "area_name", "period", "metric"])
+
     area = sorted(valid)[0]
     stored = read_species_report(spark, f"{out}/area_stats", "LF", area)
     fresh = species_reports.area_stats_event(spark, sf001).where(F.col("area_name") == area).drop("area_name")
