@@ -12,7 +12,7 @@ from geosight.config import EVENT
 from geosight.functions.display import (
     DISPLAY_LABELS, HIDDEN_COLUMNS, ROUNDED_COLUMNS, icon_url, regex_search, round_display,
 )
-from geosight.plans.area_views import centers, markers
+from geosight.plans.area_views import area_reports, centers, markers
 from geosight.plans.geofences import outlines_geojson
 from geosight.plans.sightings import REPORT_COLUMNS, load_from
 from geosight.plans.species_analysis import name_lookup
@@ -137,7 +137,5 @@ def global_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All map layers (markers, centres, outlines) for every area and period."""
-    from geosight.plans.area_views import area_reports
-
     return map_layers(area_reports(spark, data_dir), read_areas(spark, data_dir))
 
