@@ -94,3 +94,19 @@ def test_incident_and_raid_streams(spark, sf001, tmp_path):
     assert_frames_match(got.toPandas(), expected.toPandas(), ["id"])
     raids = jobs.stream_gym_raid_log(spark, sf001)
     assert raids.count() == raids.select("id", "batch_id").distinct().count()
+
+
+def test_versioned_state_replay_does_not_double_count(spark, tmp_path):
+    from geosight.streaming.sinks import VersionedState
+
+    state = VersionedState(str(tmp_path / "state"), ["k"], ["n"])
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "k string, n long")
+
+    state.update(batch([("a", 1), ("b", 2)]), 0)
+    state.update(batch([("a", 5)]), 1)
+    state.update(batch([("a", 5)]), 1)
+    state.update(batch([("c", 1)]), 2)
+    got = {r.k: r.n for r in state.latest(spark).collect()}
+    assert got == {"a": 6, "b": 2, "c": 1}
