@@ -67,6 +67,9 @@ def add_share(groups: DataFrame, scope: Sequence[str], share: str = SHARE_OF_TOT
     ``total`` divides by the summed ``count_poke`` of the scope;
     ``group_count`` divides by the number of groups in the scope, which is
     how the non-event and global reports have always been computed.
+
+    The window runs over already grouped rows (at most one per species and
+    form per scope), so even an unpartitioned global window stays small.
     """
     w = Window.partitionBy(*scope) if scope else Window.partitionBy()
     if share == SHARE_OF_TOTAL:
