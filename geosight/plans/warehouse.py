@@ -37,6 +37,7 @@ GYM_LOG_COLUMNS = (
 EXPIRE_PARTITION = "expire_date"
 # Files written per expiry day by one load: rows are clustered by (day, id bucket)
 # before the write, so each task writes one day and a busy day is still split.
+# Size it to the daily volume (about one file per 256 MB of a day's new rows).
 FILES_PER_DAY = 8
 
 
@@ -64,10 +65,12 @@ def read_stored(spark: SparkSession, table: str, columns: Sequence[str]) -> Data
     return spark.read.parquet(table).select(*columns)
 
 
-def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str,
+                        files_per_day: int = FILES_PER_DAY) -> DataFrame:
     """Insert-if-absent load of raw sightings into the warehouse table at ``table``."""
     incoming = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
-    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION], cluster_by_day)
+    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION],
+                      lambda df: cluster_by_day(df, files_per_day))
     return read_stored(spark, table, WAREHOUSE_COLUMNS)
 
 
