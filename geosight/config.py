@@ -49,19 +49,17 @@ DEFAULT_WINDOW = EventWindow()
 def shared_dir(spark: SparkSession) -> str:
     """Folder visible to every executor, taken from ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and outputs below it.  When the setting is
-    missing and Spark runs in local mode a private temporary folder is used;
-    on a cluster the setting is required.
+    Jobs write intermediate tables and outputs below it, and reliable
+    checkpoints go there too.  When no checkpoint folder is configured and
+    Spark runs in local mode, a private temporary folder is used; on a
+    cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="geosight-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
