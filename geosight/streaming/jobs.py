@@ -24,7 +24,8 @@ from geosight.plans.sightings import COPY_ORDER, WAREHOUSE_COLUMNS, tie_hash
 from geosight.plans.species_reports import AREA_SHARE
 from geosight.plans.warehouse import GYM_LOG_COLUMNS, INCIDENT_COLUMNS, append_gym_raids_into
 from geosight.sources.schemas import RAW_SCHEMAS
-from geosight.sources.tables import read_areas
+from geosight.sources.storage import is_directory
+from geosight.sources.tables import read_areas, table_path
 from geosight.streaming.sinks import InsertIfAbsent, VersionedState
 
 
@@ -43,6 +44,18 @@ def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigg
     return reader.parquet(folder)
 
 
+def extract_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """(folder, file pattern) to stream raw table ``table`` of ``data_dir``.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as one file is picked out of ``data_dir`` by its file name.
+    """
+    path = table_path(data_dir, table)
+    if is_directory(spark, path):
+        return path, None
+    return data_dir.rstrip("/"), f"{table}.parquet"
+
+
 def drain(stream: DataFrame, sink, checkpoint: str) -> None:
     """Process everything available through ``sink`` and stop; progress is kept in ``checkpoint``."""
     query = (
@@ -78,8 +91,8 @@ def run_sightings_ingest(spark: SparkSession, source: str, run_dir: str,
 
 def stream_ingest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sightings extract into the warehouse, insert-if-absent by id."""
-    return run_sightings_ingest(spark, data_dir, new_run_dir(spark, "stream-sightings"),
-                                file_pattern="sightings.parquet")
+    folder, pattern = extract_source(spark, data_dir, "sightings")
+    return run_sightings_ingest(spark, folder, new_run_dir(spark, "stream-sightings"), file_pattern=pattern)
 
 
 def run_incident_ingest(spark: SparkSession, source: str, run_dir: str,
@@ -93,8 +106,8 @@ def run_incident_ingest(spark: SparkSession, source: str, run_dir: str,
 
 def stream_incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stop incidents into the warehouse, insert-if-absent by incident id."""
-    return run_incident_ingest(spark, data_dir, new_run_dir(spark, "stream-incidents"),
-                               file_pattern="incidents.parquet")
+    folder, pattern = extract_source(spark, data_dir, "incidents")
+    return run_incident_ingest(spark, folder, new_run_dir(spark, "stream-incidents"), file_pattern=pattern)
 
 
 def run_gym_raid_log(spark: SparkSession, source: str, run_dir: str,
@@ -115,8 +128,8 @@ def run_gym_raid_log(spark: SparkSession, source: str, run_dir: str,
 
 def stream_gym_raid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream gym snapshot batches with raids into the raid log."""
-    return run_gym_raid_log(spark, data_dir, new_run_dir(spark, "stream-raids"),
-                            file_pattern="gym_snapshots.parquet")
+    folder, pattern = extract_source(spark, data_dir, "gym_snapshots")
+    return run_gym_raid_log(spark, folder, new_run_dir(spark, "stream-raids"), file_pattern=pattern)
 
 
 # Additive partial aggregates of the area species report.
@@ -180,8 +193,9 @@ def run_area_stats_stream(spark: SparkSession, source: str, areas: DataFrame, ru
 
 def stream_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area species statistics of both periods, kept current over the sightings stream."""
-    return run_area_stats_stream(spark, data_dir, read_areas(spark, data_dir), new_run_dir(spark, "stream-areas"),
-                                 file_pattern="sightings.parquet")
+    folder, pattern = extract_source(spark, data_dir, "sightings")
+    return run_area_stats_stream(spark, folder, read_areas(spark, data_dir), new_run_dir(spark, "stream-areas"),
+                                 file_pattern=pattern)
 
 
 SURGE_STATE_KEYS = ("metric", "period", "hourly_date")
@@ -202,5 +216,6 @@ def run_surge_stream(spark: SparkSession, source: str, run_dir: str,
 
 def stream_surge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-of-day surge counts of all metrics and periods over the sightings stream."""
-    return run_surge_stream(spark, data_dir, new_run_dir(spark, "stream-surge"), file_pattern="sightings.parquet")
+    folder, pattern = extract_source(spark, data_dir, "sightings")
+    return run_surge_stream(spark, folder, new_run_dir(spark, "stream-surge"), file_pattern=pattern)
 
