@@ -174,3 +174,26 @@ def test_map_centre_is_unweighted(spark):
                                     "area_name string, period string, lat double, lon double, count_poke long")
     row = area_views.centers(markers).first()
     assert (row.center_lat, row.center_lon) == (1.0, 1.0)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_first_by_key_matches_brute_force(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows = [(rng.choice("abcde"), rng.choice([None, 1, 2, 3]), rng.randint(0, 9)) for _ in range(60)]
+    df = spark.createDataFrame(rows, "k string, u int, v int")
+    got = {r.k: (r.u, r.v) for r in first_by_key(df, "k", ["u", "v"]).collect()}
+    expected = {}
+    for k, u, v in rows:
+        key = (u is None, u if u is not None else 0, v)
+        if k not in expected or key < expected[k][0]:
+            expected[k] = (key, (u, v))
+    assert got == {k: val for k, (_, val) in expected.items()}
+    top = {r.k: (r.u, r.v) for r in first_by_key(df, "k", ["u", "v"], descending=True).collect()}
+    best = {}
+    for k, u, v in rows:
+        key = (u is not None, u if u is not None else 0, v)
+        if k not in best or key > best[k][0]:
+            best[k] = (key, (u, v))
+    assert top == {k: val for k, (_, val) in best.items()}
