@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from geosight.functions import geometry as G
 
-# Grid resolution: cells of 1/64 degree (about 1.7 km of latitude).
+# Grid resolution: cells of 1/64 degree (about 1.7 km of latitude) unless an area
+# is so large that its box would span more than MAX_CELLS_PER_RING cells; then the
+# grid coarsens by powers of two (down to 1024-degree cells), which keeps cell
+# numbers exact in floating point.
 DEFAULT_CELLS_PER_DEGREE = 64
+MIN_CELLS_PER_DEGREE = 1.0 / 1024
+MAX_CELLS_PER_RING = 4096
 # Broadcast the cell table only while it holds at most this many edges.
 MAX_BROADCAST_EDGES = 2_000_000
 
@@ -76,7 +81,7 @@ def valid_areas(areas: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
+def area_cells(valid: DataFrame, cells_per_degree: float = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
     """(area_name, cell_x, cell_y, rings) for every grid cell an area's rings can reach.
 
     ``rings`` holds the set of per-ring edge lists relevant to the cell (exact
@@ -110,23 +115,34 @@ def area_cells(valid: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGRE
     )
 
 
-def cell_edge_bound(areas: DataFrame, cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
-    """One row holding an upper bound on the edges the cell table of ``areas`` can hold.
+def grid_plan(areas: DataFrame, cells_per_degree: float | None = None,
+              max_cells_per_ring: int = MAX_CELLS_PER_RING) -> tuple[float, float]:
+    """Choose the grid resolution and bound the size of the cell table, in one pass over the areas.
 
-    Each valid ring contributes at most (cells in its bounding box) x (its
-    edges); no cells are built to compute it.
+    Without an explicit ``cells_per_degree`` the finest power of two up to
+    the default is taken at which the widest ring's box spans at most
+    ``max_cells_per_ring`` cells, so a very large area never explodes into
+    millions of cells.  The returned bound on the edges held by the cell
+    table is sum over rings of (box cells) x (edges), expanded as a
+    polynomial in the resolution so one aggregate row serves any choice.
     """
-    k = float(cells_per_degree)
-    box_cells = (
-        (F.floor(F.col("max_lat") * k) - F.floor(F.col("min_lat") * k) + 1)
-        * (F.floor(F.col("max_lon") * k) - F.floor(F.col("min_lon") * k) + 1)
-    )
-    per_ring = box_cells * (F.size("ring") - 1)
-    return valid_areas(areas, distinct=False).agg(F.coalesce(F.sum(per_ring), F.lit(0)).alias("bound"))
-
-
-def _cells_fit_broadcast(areas: DataFrame, cells_per_degree: int, max_edges: int) -> bool:
-    return cell_edge_bound(areas, cells_per_degree).first()["bound"] <= max_edges
+    v = valid_areas(areas, distinct=False)
+    dlat = F.col("max_lat") - F.col("min_lat")
+    dlon = F.col("max_lon") - F.col("min_lon")
+    e = (F.size("ring") - 1).cast("double")
+    row = v.agg(
+        F.coalesce(F.max(dlat), F.lit(0.0)).alias("w"),
+        F.coalesce(F.max(dlon), F.lit(0.0)).alias("h"),
+        F.coalesce(F.sum(dlat * dlon * e), F.lit(0.0)).alias("a"),
+        F.coalesce(F.sum((dlat + dlon) * e), F.lit(0.0)).alias("b"),
+        F.coalesce(F.sum(e), F.lit(0.0)).alias("c"),
+    ).first()
+    k = float(cells_per_degree or DEFAULT_CELLS_PER_DEGREE)
+    if cells_per_degree is None:
+        while k > MIN_CELLS_PER_DEGREE and (row.w * k + 2) * (row.h * k + 2) > max_cells_per_ring:
+            k /= 2
+    bound = k * k * row.a + 2 * k * row.b + 4 * row.c
+    return k, bound
 
 
 def inside_any(rings: str, lat: str, lon: str) -> F.Column:
@@ -136,22 +152,23 @@ def inside_any(rings: str, lat: str, lon: str) -> F.Column:
 
 
 def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str = "lon",
-                 cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
+                 cells_per_degree: float | None = None,
                  max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
     """Pair each point with every valid area strictly containing it (adds ``area_name``).
 
     ``areas`` is the raw areas table (AreaName, Coordinates).  A point inside
     two overlapping areas yields two rows; a point in none yields no row.
-    The cell table is broadcast when an upper bound on its edge count,
-    measured on the areas table, is under the limit; beyond it the join
-    shuffles on the cell key and adaptive execution splits hot cells.
+    One small job over the areas picks the grid resolution and bounds the
+    cell table's size; the table is broadcast when the bound is under the
+    limit, otherwise the join shuffles on the cell key and adaptive
+    execution splits hot cells.
     """
+    k, bound = grid_plan(areas, cells_per_degree)
     # Exact repeats of an area row give identical edge lists, which the
     # per-cell set collapses, so no separate distinct pass is needed.
-    cells = area_cells(valid_areas(areas, distinct=False), cells_per_degree)
-    k = float(cells_per_degree)
+    cells = area_cells(valid_areas(areas, distinct=False), k)
     keyed = points.withColumn("cell_x", F.floor(F.col(lat) * k)).withColumn("cell_y", F.floor(F.col(lon) * k))
-    if _cells_fit_broadcast(areas, cells_per_degree, max_broadcast_edges):
+    if bound <= max_broadcast_edges:
         cells = F.broadcast(cells)
     joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
     return joined.where(inside_any("rings", lat, lon)).drop("cell_x", "cell_y", "rings")
