@@ -6,7 +6,7 @@ side is a power of two in degrees, so a point's cell is computed exactly.
 For every (area, cell) only the ring edges that can affect points of that
 cell are kept, and cells where no edge is left (wholly outside the ring) are
 dropped.  The cell table grows with the areas, not with the sightings; it is
-broadcast when its measured size is under a limit and shuffled otherwise.
+broadcast when a bound on its size is under a limit and shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from geosight.functions import geometry as G
 
 # Grid resolution: cells of 1/64 degree (about 1.7 km of latitude) unless an area
 # is so large that its box would span more than MAX_CELLS_PER_RING cells; then the
-# grid coarsens by powers of two (down to 1024-degree cells), which keeps cell
-# numbers exact in floating point.
+# grid coarsens by powers of two as far as needed.  Powers of two keep a point's
+# cell number exact in floating point.
 DEFAULT_CELLS_PER_DEGREE = 64
 MIN_CELLS_PER_DEGREE = 1.0 / 1024
 MAX_CELLS_PER_RING = 4096
