@@ -381,7 +381,7 @@ px AS (
     (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 262144 AS py FROM m
 )
 SELECT area_name, period, CAST(floor(px / 30) AS BIGINT) AS cell_x, CAST(floor(py / 30) AS BIGINT) AS cell_y,
-  count(*) AS n_markers, sum(count_poke) AS count_poke, avg(lat) AS lat, avg(lon) AS lon
+  count(*) AS n_markers, CAST(sum(count_poke) AS BIGINT) AS count_poke, avg(lat) AS lat, avg(lon) AS lon
 FROM px GROUP BY ALL"""
 
 ICON_NATURAL_ORDER = f"""WITH k AS (

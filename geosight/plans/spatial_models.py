@@ -50,7 +50,7 @@ def species_hotspots(loaded: DataFrame, k: int = 5, min_sightings: int = 100,
         F.col("pokemon_id").alias("grp"), F.col("lat").alias("x"), F.col("lon").alias("y")
     )
     return grouped_kmeans(points, k).select(
-        F.col("grp").alias("pokemon_id"), F.col("cluster").cast("int").alias("cluster"),
+        F.col("grp").cast("int").alias("pokemon_id"), F.col("cluster").cast("int").alias("cluster"),
         F.col("cx").alias("center_lat"), F.col("cy").alias("center_lon"), "n",
     )
 

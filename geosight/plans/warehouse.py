@@ -21,7 +21,7 @@ from geosight.functions.quality import rank_one_flags
 from geosight.functions.time import period_filter, utc_date
 from geosight.operators.dedup import first_by_key, new_keys_only
 from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings
-from geosight.sources.schemas import FLAG_COLUMNS
+from geosight.sources.schemas import FLAG_COLUMNS, RAW_SCHEMAS
 from geosight.sources.storage import has_table, path_exists
 from geosight.sources.tables import read_table
 
@@ -139,7 +139,12 @@ def append_gym_raids_into(spark: SparkSession, snapshots: DataFrame, table: str)
         .partitionBy("batch_id")
         .parquet(table)
     )
-    return read_stored(spark, table, GYM_LOG_COLUMNS)
+    return read_raid_log(spark, table)
+
+
+def read_raid_log(spark: SparkSession, table: str) -> DataFrame:
+    """The raid log with its declared types (the partition column would otherwise be inferred)."""
+    return spark.read.schema(RAW_SCHEMAS["gym_snapshots"]).parquet(table).select(*GYM_LOG_COLUMNS)
 
 
 def append_gym_raids(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from geosight.operators.species import AREA_REPORT_COLUMNS, COUNTERS, SHARE_OF_T
 from geosight.operators.surge import all_metrics_by_hour
 from geosight.plans.sightings import COPY_ORDER, WAREHOUSE_COLUMNS, tie_hash
 from geosight.plans.species_reports import AREA_SHARE
-from geosight.plans.warehouse import GYM_LOG_COLUMNS, INCIDENT_COLUMNS, append_gym_raids_into
+from geosight.plans.warehouse import INCIDENT_COLUMNS, append_gym_raids_into, read_raid_log
 from geosight.sources.schemas import RAW_SCHEMAS
 from geosight.sources.storage import is_directory
 from geosight.sources.tables import read_areas, table_path
@@ -123,7 +123,7 @@ def run_gym_raid_log(spark: SparkSession, source: str, run_dir: str,
         append_gym_raids_into(batch.sparkSession, batch, table)
 
     drain(raw_stream(spark, source, "gym_snapshots", max_files_per_trigger, file_pattern), sink, f"{run_dir}/_checkpoint")
-    return spark.read.parquet(table).select(*GYM_LOG_COLUMNS)
+    return read_raid_log(spark, table)
 
 
 def stream_gym_raid_log(spark: SparkSession, data_dir: str) -> DataFrame:
