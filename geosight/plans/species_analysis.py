@@ -238,12 +238,12 @@ def species_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_names(lookup: DataFrame, patterns: Sequence[str], literal: bool = False) -> DataFrame:
     """(pattern, pokemon_id, name) for every name matching each pattern, case-insensitively."""
-    out = None
+    out = lookup.select(F.lit(None).cast("string").alias("pattern"), "pokemon_id", "name").limit(0)
     for pattern in patterns:
         hits = lookup.where(regex_search("name", pattern, literal)).select(
             F.lit(pattern).alias("pattern"), "pokemon_id", "name"
         )
-        out = hits if out is None else out.unionByName(hits)
+        out = out.unionByName(hits)
     return out
 
 
