@@ -9,8 +9,8 @@ both, and one partial aggregation per (group, cluster) returns the new
 means, the counts and how many points changed cluster.  A group holding a
 third of all points is therefore still split across tasks.
 
-Initial centres are the means of k slices of each group cut at approximate
-quantiles of ``x + y``.  A cluster left empty is re-seeded at the point
+Initial centres come from k-means++ on a bounded, hash-selected sample of
+each group, refined locally (the k-means|| pattern of Spark ML).  A cluster left empty is re-seeded at the point
 farthest from every centre of its group.  Iteration stops when no point
 changes cluster: every centre is then the mean of its points and every point
 is nearest to its own centre.
@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_ITER = 100
+# Points per group drawn to seed the centres.
+SAMPLE_PER_GROUP = 2000
 # Refuse models larger than this many centres: they would not be broadcast safely.
 MAX_CENTRES = 2_000_000
 
@@ -65,14 +67,49 @@ def _table(spark: SparkSession, centres: list[tuple], previous: list[tuple] | No
     return spark.createDataFrame(rows, f"grp long, {cols}")
 
 
-def _initial(points: DataFrame, k: int) -> list[tuple]:
-    cuts = [i / k for i in range(1, k)]
-    s = F.col("x") + F.col("y")
-    bounds = points.groupBy("grp").agg(F.percentile_approx(s, cuts, 10000).alias("cuts"))
-    band = F.size(F.filter("cuts", lambda c: c < s)).cast("int")
-    banded = points.join(F.broadcast(bounds), "grp").withColumn("cluster", band)
-    rows = banded.groupBy("grp", "cluster").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy")).collect()
-    return [(r.grp, r.cluster, r.cx, r.cy) for r in rows]
+def _local_kmeans(pts, k: int, seed: int, iters: int = 30):
+    """k-means++ seeding and Lloyd steps on a small in-memory sample (numpy)."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    centres = [pts[rng.integers(len(pts))]]
+    for _ in range(1, k):
+        d = np.min(((pts[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
+        total = d.sum()
+        centres.append(pts[rng.choice(len(pts), p=d / total)] if total > 0 else pts[rng.integers(len(pts))])
+    c = np.array(centres, dtype=float)
+    for _ in range(iters):
+        nearest = ((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        for j in range(k):
+            members = pts[nearest == j]
+            if len(members):
+                c[j] = members.mean(axis=0)
+    return c
+
+
+def _initial(points: DataFrame, k: int, sample_per_group: int = SAMPLE_PER_GROUP) -> list[tuple]:
+    """Starting centres from a bounded sample of each group (at most ``sample_per_group`` points).
+
+    As in the k-means|| initialisation of Spark ML, only a small candidate set
+    reaches the driver: each group keeps a hash-selected share of its points
+    sized to the sample bound, and k-means++ plus a few local Lloyd steps on
+    that sample give the seeds that the distributed iterations then refine.
+    """
+    import numpy as np
+
+    counts = points.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    share = F.least(F.lit(1.0), F.lit(float(sample_per_group)) / F.col("n"))
+    pick = F.pmod(F.xxhash64("grp", "x", "y"), F.lit(1_000_000)) < share * F.lit(1_000_000)
+    sample = points.join(F.broadcast(counts), "grp").where(pick).select("grp", "x", "y").collect()
+    by_group: dict = {}
+    for r in sample:
+        by_group.setdefault(r.grp, []).append((r.x, r.y))
+    centres = []
+    for g, rows in by_group.items():
+        pts = np.array(rows, dtype=float)
+        c = _local_kmeans(pts, min(k, len(pts)), seed=int(g) & 0x7FFFFFFF)
+        centres += [(g, j, float(cx), float(cy)) for j, (cx, cy) in enumerate(c)]
+    return centres
 
 
 def _step(points: DataFrame, centres: list[tuple], previous: list[tuple] | None, k: int) -> list:
