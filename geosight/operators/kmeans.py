@@ -18,6 +18,7 @@ is nearest to its own centre.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +70,6 @@ def _table(spark: SparkSession, centres: list[tuple], previous: list[tuple] | No
 
 def _local_kmeans(pts, k: int, seed: int, iters: int = 30):
     """k-means++ seeding and Lloyd steps on a small in-memory sample (numpy)."""
-    import numpy as np
-
     rng = np.random.default_rng(seed)
     centres = [pts[rng.integers(len(pts))]]
     for _ in range(1, k):
@@ -95,8 +94,6 @@ def _initial(points: DataFrame, k: int, sample_per_group: int = SAMPLE_PER_GROUP
     sized to the sample bound, and k-means++ plus a few local Lloyd steps on
     that sample give the seeds that the distributed iterations then refine.
     """
-    import numpy as np
-
     counts = points.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
     share = F.least(F.lit(1.0), F.lit(float(sample_per_group)) / F.col("n"))
     pick = F.pmod(F.xxhash64("grp", "x", "y"), F.lit(1_000_000)) < share * F.lit(1_000_000)
