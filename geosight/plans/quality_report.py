@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosight.functions.quality import is_json_object
-from geosight.sources.schemas import RAW_SCHEMAS
 from geosight.sources.tables import read_table
 
 CHECKS = (
@@ -63,5 +62,4 @@ def quality_checks(raw: DataFrame, spawnpoints: DataFrame, late_after_s: int = 3
 
 def sightings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects of the raw sightings extract."""
-    raw = spark.read.schema(RAW_SCHEMAS["sightings"]).parquet(f"{data_dir.rstrip('/')}/sightings.parquet")
-    return quality_checks(raw, read_table(spark, data_dir, "spawnpoints"))
+    return quality_checks(read_table(spark, data_dir, "sightings"), read_table(spark, data_dir, "spawnpoints"))
