@@ -110,3 +110,13 @@ def test_versioned_state_replay_does_not_double_count(spark, tmp_path):
     state.update(batch([("c", 1)]), 2)
     got = {r.k: r.n for r in state.latest(spark).collect()}
     assert got == {"a": 6, "b": 2, "c": 1}
+
+
+def test_extract_source_handles_file_and_folder_tables(spark, sf001, tmp_path):
+    folder, pattern = jobs.extract_source(spark, sf001, "sightings")
+    assert pattern == "sightings.parquet" and folder == sf001.rstrip("/")
+    as_folder = tmp_path / "sightings.parquet"
+    as_folder.mkdir()
+    shutil.copy(f"{sf001}/sightings.parquet", as_folder / "part-0.parquet")
+    folder, pattern = jobs.extract_source(spark, str(tmp_path), "sightings")
+    assert pattern is None and folder.endswith("sightings.parquet")
