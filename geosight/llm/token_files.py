@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 END_ID = 2
 #: Words whose ids a worker remembers, and the longest word it remembers.
-CACHED_WORDS, CACHED_BYTES = 300_000, 48
+CACHED_WORDS, CACHED_BYTES = 1_000_000, 48
 
 
 class WordEncoder:
@@ -44,15 +45,20 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian ids of every text."""
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set().union(*split))
+        used = set().union(*split)
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS // 2:
+            # Words still in use come back from the older half.
+            self.older, self.known, new = self.known, {}, used
+        self.known.update((w, self.older[w]) for w in new.intersection(self.older))
+        new = list(new.difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, self.dtype).tobytes() for e in found), strict=True))
+        self.known.update(zip(new, (array(self.dtype.char, e.ids).tobytes() for e in found), strict=True))
         known = self.known
         out = [b"".join([known[w] for w in words]) for words in split]
         for w in new:
