@@ -132,4 +132,7 @@ def decontamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFr
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs."""
-    return benchmark_hits(documents, benchmark).where("n_hit = 0").select(*documents.columns)
+    # Own names for the other columns, as they may be called like those that the search adds.
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)]
+    found = benchmark_hits(documents.toDF(*names), benchmark)
+    return found.where("n_hit = 0").select(*names).toDF(*documents.columns)

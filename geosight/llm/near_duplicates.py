@@ -228,8 +228,8 @@ def _shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def keep_first(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each class of near-duplicates: the one with the smallest doc_id, with all its columns.
 
-    Of several rows with that doc_id, the one with the smallest text stays.
+    Repeated rows of that doc_id all stay.
     """
     classes = near_duplicates(documents, similarity)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__id")).distinct()
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")

@@ -274,16 +274,16 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     found = repeated_spans(documents, length)
     gone = (F.col("copies") > 1) & (F.col("n_words") >= length) & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     cuts = found.where(gone | (F.size("owned") > 0)).select(
-        F.col("doc_id").alias("_id"), F.col("node").alias("_node"), gone.alias("_gone"),
-        F.col("owned").alias("_cuts")).dropDuplicates(["_id", "_node"])
+        F.col("doc_id").alias("__id"), F.col("node").alias("__node"), gone.alias("__gone"),
+        F.col("owned").alias("__cuts")).dropDuplicates(["__id", "__node"])
 
     names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             new, keep = [], []
-            own = zip(texts, part.column("text").to_pylist(), part.column("_node").to_pylist(),
-                      part.column("_gone").to_pylist(), part.column("_cuts").to_pylist(), strict=True)
+            own = zip(texts, part.column("text").to_pylist(), part.column("__node").to_pylist(),
+                      part.column("__gone").to_pylist(), part.column("__cuts").to_pylist(), strict=True)
             for raw, text, node, gone, spans in own:
                 hit = node is not None and node == text_node(raw)
                 left = without_spans(raw, spans).decode() if hit and spans else text
@@ -293,4 +293,4 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep))
 
     # Texts under one doc_id are told apart by their hash, so rows of a repeated id may meet several cuts.
-    return documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")), "left").mapInArrow(cut, documents.schema)
+    return documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("__id")), "left").mapInArrow(cut, documents.schema)
