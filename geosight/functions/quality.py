@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 from geosight.sources.schemas import LEAGUES
 
-# Entries are read as text so that 1, 1.0 and "1" all compare numerically.
-_ENTRY = "array<struct<competition_rank: string>>"
+# Entries are read as text, so that an array may mix objects with other values.
+_ENTRY = "array<string>"
 PVP_SCHEMA = "struct<" + ", ".join(f"{league}: {_ENTRY}" for league in LEAGUES) + ">"
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _only_value(text: Column, schema: str) -> Column:
+    """The JSON value that the whole text consists of, NULL when anything follows it.
+
+    The parser stops after the first value, so the text is read as the
+    content of an array that must hold exactly one element.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def iv_score(atk: str = "atk_iv", defense: str = "def_iv", sta: str = "sta_iv") -> Column:
@@ -25,12 +36,12 @@ def iv_score(atk: str = "atk_iv", defense: str = "def_iv", sta: str = "sta_iv")
 def parse_pvp(pvp: Column | str = "pvp") -> Column:
     """Parse the pvp JSON document; anything that is not a JSON object yields NULL leagues."""
     col = F.col(pvp) if isinstance(pvp, str) else pvp
-    return F.from_json(col, PVP_SCHEMA)
+    return _only_value(col, PVP_SCHEMA)
 
 
 def rank_value(entry: Column) -> Column:
     """The ``competition_rank`` of one league entry as a double, NULL when absent or not numeric."""
-    return entry["competition_rank"].try_cast("double")
+    return F.get_json_object(entry, "$.competition_rank").try_cast("double")
 
 
 def rank_one_flag(parsed: Column, league: str) -> Column:
@@ -69,4 +80,5 @@ def _tag_entry(league: str):
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object (NULL text gives NULL)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.isNotNull(), F.json_object_keys(col).isNotNull())
+    return F.when(col.isNotNull(), F.coalesce(_only_value(col, "string").startswith("{"), F.lit(False))
+                  & F.ltrim(col).startswith("{"))

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from geosight.functions.geometry import EARTH_RADIUS_M, haversine_m
 
-MAX_ROUNDS = 64
-
 
 def _cell_deg(max_m: float, radius: float) -> float:
     """Side of a square cell (degrees) whose diagonal stays under ``max_m`` at any latitude."""
@@ -53,10 +51,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list ``(u, v)``; label = smallest node."""
     current = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = nxt.subtract(current).limit(1).count() + current.subtract(nxt).limit(1).count()
         current = nxt

@@ -11,17 +11,17 @@ broadcast when a bound on its size is under a limit and shuffled otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geosight.functions import geometry as G
 
-# Grid resolution: cells of 1/64 degree (about 1.7 km of latitude) unless an area
-# is so large that its box would span more than MAX_CELLS_PER_RING cells; then the
-# grid coarsens by powers of two as far as needed.  Powers of two keep a point's
-# cell number exact in floating point.
+# Grid resolution: cells of 1/64 degree (about 1.7 km of latitude).  An area whose
+# box would span more than MAX_CELLS_PER_RING cells gets a coarser level of its own,
+# by powers of two, which leaves the cells of all other areas as they are.  Powers of
+# two keep a point's cell number exact in floating point.
 DEFAULT_CELLS_PER_DEGREE = 64
-MIN_CELLS_PER_DEGREE = 1.0 / 1024
+LEVELS = tuple(DEFAULT_CELLS_PER_DEGREE / 2**i for i in range(17))
 MAX_CELLS_PER_RING = 4096
 # Broadcast the cell table only while it holds at most this many edges.
 MAX_BROADCAST_EDGES = 2_000_000
@@ -81,15 +81,29 @@ def valid_areas(areas: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def area_cells(valid: DataFrame, cells_per_degree: float = DEFAULT_CELLS_PER_DEGREE) -> DataFrame:
-    """(area_name, cell_x, cell_y, rings) for every grid cell an area's rings can reach.
+def with_level(valid: DataFrame, cells_per_degree: float | None = None,
+               max_cells_per_ring: int = MAX_CELLS_PER_RING) -> DataFrame:
+    """Adds ``_level``, the cells per degree: the finest at which the area's widest ring has few enough cells.
+
+    All rings of one area name share a level, so a point meets the area once.
+    """
+    if cells_per_degree is not None:
+        return valid.withColumn("_level", F.lit(float(cells_per_degree)))
+    width, height = F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon")
+    fitting = [F.when((width * k + 2) * (height * k + 2) <= max_cells_per_ring, F.lit(k)) for k in LEVELS]
+    own = F.coalesce(*fitting, F.lit(LEVELS[-1]))
+    return valid.withColumn("_level", F.min(own).over(Window.partitionBy("area_name")))
+
+
+def area_cells(levelled: DataFrame) -> DataFrame:
+    """(area_name, _level, cell_x, cell_y, rings) for every grid cell an area's rings can reach.
 
     ``rings`` holds the set of per-ring edge lists relevant to the cell (exact
     repeats collapse).  An area name with several valid rings covers their union.
     """
-    k = float(cells_per_degree)
-    with_edges = valid.select(
-        "area_name",
+    k = F.col("_level")
+    with_edges = levelled.select(
+        "area_name", "_level",
         G.ring_edges("ring").alias("edges"),
         F.floor(F.col("min_lat") * k).alias("x0"),
         F.floor(F.col("max_lat") * k).alias("x1"),
@@ -103,46 +117,25 @@ def area_cells(valid: DataFrame, cells_per_degree: float = DEFAULT_CELLS_PER_DEG
     )
     near = G.edges_near_cell(
         F.col("edges"),
-        F.col("cell_x") / F.lit(k),
-        F.col("cell_y") / F.lit(k),
-        (F.col("cell_y") + 1) / F.lit(k),
+        F.col("cell_x") / k,
+        F.col("cell_y") / k,
+        (F.col("cell_y") + 1) / k,
     )
     return (
-        cells.select("area_name", "cell_x", "cell_y", near.alias("edges"))
+        cells.select("area_name", "_level", "cell_x", "cell_y", near.alias("edges"))
         .where(F.size("edges") > 0)
-        .groupBy("area_name", "cell_x", "cell_y")
+        .groupBy("area_name", "_level", "cell_x", "cell_y")
         .agg(F.collect_set("edges").alias("rings"))
     )
 
 
-def grid_plan(areas: DataFrame, cells_per_degree: float | None = None,
-              max_cells_per_ring: int = MAX_CELLS_PER_RING) -> tuple[float, float]:
-    """Choose the grid resolution and bound the size of the cell table, in one pass over the areas.
-
-    Without an explicit ``cells_per_degree`` the finest power of two up to
-    the default is taken at which the widest ring's box spans at most
-    ``max_cells_per_ring`` cells, so a very large area never explodes into
-    millions of cells.  The returned bound on the edges held by the cell
-    table is sum over rings of (box cells) x (edges), expanded as a
-    polynomial in the resolution so one aggregate row serves any choice.
-    """
-    v = valid_areas(areas, distinct=False)
-    dlat = F.col("max_lat") - F.col("min_lat")
-    dlon = F.col("max_lon") - F.col("min_lon")
-    e = (F.size("ring") - 1).cast("double")
-    row = v.agg(
-        F.coalesce(F.max(dlat), F.lit(0.0)).alias("w"),
-        F.coalesce(F.max(dlon), F.lit(0.0)).alias("h"),
-        F.coalesce(F.sum(dlat * dlon * e), F.lit(0.0)).alias("a"),
-        F.coalesce(F.sum((dlat + dlon) * e), F.lit(0.0)).alias("b"),
-        F.coalesce(F.sum(e), F.lit(0.0)).alias("c"),
-    ).first()
-    k = float(cells_per_degree or DEFAULT_CELLS_PER_DEGREE)
-    if cells_per_degree is None:
-        while k > MIN_CELLS_PER_DEGREE and (row.w * k + 2) * (row.h * k + 2) > max_cells_per_ring:
-            k /= 2
-    bound = k * k * row.a + 2 * k * row.b + 4 * row.c
-    return k, bound
+def grid_plan(levelled: DataFrame) -> tuple[list[float], float]:
+    """The levels in use, and a bound on the edges that the cell table holds: cells of each box times its edges."""
+    k = F.col("_level")
+    cells = ((F.col("max_lat") - F.col("min_lat")) * k + 2) * ((F.col("max_lon") - F.col("min_lon")) * k + 2)
+    row = levelled.agg(F.collect_set("_level").alias("levels"),
+                       F.coalesce(F.sum(cells * (F.size("ring") - 1)), F.lit(0.0)).alias("edges")).first()
+    return sorted(row.levels), row.edges
 
 
 def inside_any(rings: str, lat: str, lon: str) -> F.Column:
@@ -158,17 +151,21 @@ def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str
 
     ``areas`` is the raw areas table (AreaName, Coordinates).  A point inside
     two overlapping areas yields two rows; a point in none yields no row.
-    One small job over the areas picks the grid resolution and bounds the
+    One small job over the areas finds the grid levels in use and bounds the
     cell table's size; the table is broadcast when the bound is under the
     limit, otherwise the join shuffles on the cell key and adaptive
-    execution splits hot cells.
+    execution splits hot cells.  A point probes one cell for each level.
     """
-    k, bound = grid_plan(areas, cells_per_degree)
     # Exact repeats of an area row give identical edge lists, which the
     # per-cell set collapses, so no separate distinct pass is needed.
-    cells = area_cells(valid_areas(areas, distinct=False), k)
-    keyed = points.withColumn("cell_x", F.floor(F.col(lat) * k)).withColumn("cell_y", F.floor(F.col(lon) * k))
+    levelled = with_level(valid_areas(areas, distinct=False), cells_per_degree)
+    levels, bound = grid_plan(levelled)
+    cells = area_cells(levelled)
+    # One level, as usual, is a constant and needs no exploding.
+    level = F.lit(levels[0]) if len(levels) == 1 else F.explode(F.array(*map(F.lit, levels)).cast("array<double>"))
+    keyed = points.withColumn("_level", level).withColumns(
+        {"cell_x": F.floor(F.col(lat) * F.col("_level")), "cell_y": F.floor(F.col(lon) * F.col("_level"))})
     if bound <= max_broadcast_edges:
         cells = F.broadcast(cells)
-    joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
-    return joined.where(inside_any("rings", lat, lon)).drop("cell_x", "cell_y", "rings")
+    joined = keyed.join(cells, ["_level", "cell_x", "cell_y"], "inner")
+    return joined.where(inside_any("rings", lat, lon)).drop("_level", "cell_x", "cell_y", "rings")

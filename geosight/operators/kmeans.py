@@ -9,24 +9,20 @@ both, and one partial aggregation per (group, cluster) returns the new
 means, the counts and how many points changed cluster.  A group holding a
 third of all points is therefore still split across tasks.
 
-Initial centres come from k-means++ on a bounded, hash-selected sample of
-each group, refined locally (the k-means|| pattern of Spark ML).  A cluster left empty is re-seeded at the point
-farthest from every centre of its group.  Iteration stops when no point
+Points are first counted by position.  The busiest position of a group is its
+first centre; each further one is the position farthest from those there are,
+and so is the new place of a cluster left empty.  Iteration stops when no point
 changes cluster: every centre is then the mean of its points and every point
 is nearest to its own centre.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_ITER = 100
-# Points per group drawn to seed the centres.
-SAMPLE_PER_GROUP = 2000
-# Refuse models larger than this many centres: they would not be broadcast safely.
-MAX_CENTRES = 2_000_000
+# Up to this many centres are broadcast to the points; more are joined as Spark sees fit.
+BROADCAST_CENTRES = 1_000_000
 
 CENTRES_SCHEMA = "grp long, cluster int, cx double, cy double"
 
@@ -68,61 +64,34 @@ def _table(spark: SparkSession, centres: list[tuple], previous: list[tuple] | No
     return spark.createDataFrame(rows, f"grp long, {cols}")
 
 
-def _local_kmeans(pts, k: int, seed: int, iters: int = 30):
-    """k-means++ seeding and Lloyd steps on a small in-memory sample (numpy)."""
-    rng = np.random.default_rng(seed)
-    centres = [pts[rng.integers(len(pts))]]
-    for _ in range(1, k):
-        d = np.min(((pts[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
-        total = d.sum()
-        centres.append(pts[rng.choice(len(pts), p=d / total)] if total > 0 else pts[rng.integers(len(pts))])
-    c = np.array(centres, dtype=float)
-    for _ in range(iters):
-        nearest = ((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        for j in range(k):
-            members = pts[nearest == j]
-            if len(members):
-                c[j] = members.mean(axis=0)
-    return c
-
-
-def _initial(points: DataFrame, k: int, sample_per_group: int = SAMPLE_PER_GROUP) -> list[tuple]:
-    """Starting centres from a bounded sample of each group (at most ``sample_per_group`` points).
-
-    As in the k-means|| initialisation of Spark ML, only a small candidate set
-    reaches the driver: each group keeps a hash-selected share of its points
-    sized to the sample bound, and k-means++ plus a few local Lloyd steps on
-    that sample give the seeds that the distributed iterations then refine.
-    """
-    counts = points.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-    share = F.least(F.lit(1.0), F.lit(float(sample_per_group)) / F.col("n"))
-    pick = F.pmod(F.xxhash64("grp", "x", "y"), F.lit(1_000_000)) < share * F.lit(1_000_000)
-    sample = points.join(F.broadcast(counts), "grp").where(pick).select("grp", "x", "y").collect()
-    by_group: dict = {}
-    for r in sample:
-        by_group.setdefault(r.grp, []).append((r.x, r.y))
-    centres = []
-    for g, rows in by_group.items():
-        pts = np.array(rows, dtype=float)
-        c = _local_kmeans(pts, min(k, len(pts)), seed=int(g) & 0x7FFFFFFF)
-        centres += [(g, j, float(cx), float(cy)) for j, (cx, cy) in enumerate(c)]
-    return centres
+def _first_centres(points: DataFrame) -> list[tuple]:
+    """The busiest position of each group as its first centre."""
+    busiest = F.max_by(F.struct("x", "y"), F.struct("w", "x", "y"))
+    return [(r.grp, 0, r.p.x, r.p.y) for r in points.groupBy("grp").agg(busiest.alias("p")).collect()]
+
+
+def _with_table(points: DataFrame, table: DataFrame, n_centres: int) -> DataFrame:
+    """Joins the centres to the points; they are broadcast up to a fixed size."""
+    return points.join(F.broadcast(table) if n_centres <= BROADCAST_CENTRES else table, "grp")
 
 
 def _step(points: DataFrame, centres: list[tuple], previous: list[tuple] | None, k: int) -> list:
     table = _table(points.sparkSession, centres, previous, k)
     x, y = F.col("x"), F.col("y")
-    assigned = points.join(F.broadcast(table), "grp").select(
-        "grp", "x", "y", _nearest("c", k, x, y).alias("cluster"), _nearest("p", k, x, y).alias("before"),
+    assigned = _with_table(points, table, len(centres)).select(
+        "grp", "x", "y", "w", _nearest("c", k, x, y).alias("cluster"), _nearest("p", k, x, y).alias("before"),
     )
     return assigned.groupBy("grp", "cluster").agg(
-        F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
+        (F.sum(x * F.col("w")) / F.sum("w")).alias("cx"), (F.sum(y * F.col("w")) / F.sum("w")).alias("cy"),
+        F.sum("w").alias("n"), F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
     ).collect()
 
 
 def _reseed(points: DataFrame, centres: list[tuple], k: int) -> list[tuple]:
-    """Add a centre for the first missing cluster id of each short group, at its farthest point."""
+    """Add a centre for the first missing cluster id of each short group, at its farthest position.
+
+    A group whose positions all are centres already gets none.
+    """
     have: dict = {}
     for g, c, _, _ in centres:
         have.setdefault(g, set()).add(c)
@@ -140,8 +109,9 @@ def _reseed(points: DataFrame, centres: list[tuple], k: int) -> list[tuple]:
         cx, cy = F.col(f"cx{i}"), F.col(f"cy{i}")
         nearest_d = F.least(nearest_d, F.coalesce((x - cx) * (x - cx) + (y - cy) * (y - cy), F.lit(float("inf"))))
     far = (
-        points.join(F.broadcast(table), "grp")
+        _with_table(points, table, len(centres))
         .withColumn("d", nearest_d)
+        .where("d > 0")
         .groupBy("grp", "missing")
         .agg(F.max_by(F.struct("x", "y"), "d").alias("p"))
         .collect()
@@ -149,27 +119,21 @@ def _reseed(points: DataFrame, centres: list[tuple], k: int) -> list[tuple]:
     return centres + [(r.grp, r.missing, r.p.x, r.p.y) for r in far]
 
 
-def grouped_kmeans(points: DataFrame, k: int, max_iter: int = MAX_ITER) -> DataFrame:
-    """(grp, cluster, cx, cy, n) for points ``(grp, x, y)``; clusters numbered 0..k-1 per group."""
-    pts = points.select(F.col("grp").cast("long").alias("grp"), "x", "y").checkpoint()
-    centres = _initial(pts, k)
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"{len(centres)} centres exceed the broadcast limit of {MAX_CENTRES}")
-    previous = None
-    stats: list = []
-    for _ in range(max_iter):
+def grouped_kmeans(points: DataFrame, k: int) -> DataFrame:
+    """(grp, cluster, cx, cy, n) for points ``(grp, x, y)``; clusters numbered from 0 per group.
+
+    A group with fewer than ``k`` distinct positions has one cluster for each.
+    """
+    pts = points.groupBy(F.col("grp").cast("long").alias("grp"), "x", "y").agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    centres, previous = _first_centres(pts), None
+    for _ in range(1, k):
+        centres = _reseed(pts, centres, k)
+    while True:
         stats = _step(pts, centres, previous, k)
-        moved = sum(r.moved for r in stats)
-        per_group: dict = {}
-        for r in stats:
-            per_group[r.grp] = per_group.get(r.grp, 0) + 1
-        short = any(n < k for n in per_group.values())
-        if previous is not None and moved == 0 and not short:
+        found = [(r.grp, r.cluster, r.cx, r.cy) for r in stats]
+        filled = _reseed(pts, found, k)
+        if previous is not None and len(filled) == len(found) and not any(r.moved for r in stats):
             break
-        previous = centres
-        centres = [(r.grp, r.cluster, r.cx, r.cy) for r in stats]
-        if short:
-            centres = _reseed(pts, centres, k)
-            previous = None
+        centres, previous = filled, centres if len(filled) == len(found) else None
     rows = [(r.grp, r.cluster, r.cx, r.cy, r.n) for r in stats]
     return points.sparkSession.createDataFrame(rows, "grp long, cluster int, cx double, cy double, n long")

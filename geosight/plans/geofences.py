@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geosight.config import new_run_dir
 from geosight.functions import geometry as G
 from geosight.functions.time import period_of
 from geosight.operators.geofence import assign_areas, validate_areas, valid_areas
@@ -78,10 +79,9 @@ def write_wide_files(lines: DataFrame, out_dir: str) -> None:
 
 
 def write_geofence_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Wide per-area vertex files; returns (area_name, header, line) and writes them when ``out_dir`` is given."""
+    """Write one wide vertex file per area, to a new folder unless ``out_dir`` is given; returns what they hold."""
     lines = wide_lines(read_areas(spark, data_dir))
-    if out_dir:
-        write_wide_files(lines, out_dir)
+    write_wide_files(lines, out_dir or new_run_dir(spark, "geofences") + "/files")
     return lines
 
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from geosight.config import new_run_dir
 from geosight.functions.time import utc_date
 from geosight.operators.dedup import first_by_key
+from geosight.sources.schemas import RAW_SCHEMAS
+from geosight.sources.storage import path_exists
 from geosight.sources.tables import read_table
 
 GYM_STATE_COLUMNS = (
@@ -28,9 +32,29 @@ def merge_gym_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return first_by_key(rows, "id", order, descending=True).select(*GYM_STATE_COLUMNS)
 
 
-def gym_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every gym after merging all snapshot batches."""
-    return merge_gym_state(None, read_table(spark, data_dir, "gym_snapshots"))
+def read_gym_state(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of the state table at ``table``; empty when nothing is stored."""
+    schema = spark.createDataFrame([], RAW_SCHEMAS["gym_snapshots"]).select(*GYM_STATE_COLUMNS).schema
+    stored = spark.read.schema(StructType([*schema, StructField("version", LongType())])).parquet(table)
+    newest = stored.agg(F.max("version")).first()[0]
+    return stored.where(F.col("version") == F.lit(newest)).select(*GYM_STATE_COLUMNS)
+
+
+def upsert_gym_state(spark: SparkSession, batch: DataFrame, table: str, version: int) -> DataFrame:
+    """Merge a snapshot batch into the state table, as its version ``version``; returns the new state.
+
+    Versions count up with the deliveries.  Readers of the version before are
+    not disturbed, and an older batch that comes late changes no newer row.
+    """
+    state = read_gym_state(spark, table) if path_exists(spark, table) else None
+    merge_gym_state(state, batch).write.mode("errorifexists").parquet(f"{table}/version={version}")
+    return read_gym_state(spark, table)
+
+
+def gym_latest_state(spark: SparkSession, data_dir: str, table: str | None = None, version: int = 1) -> DataFrame:
+    """Current state of every gym after merging the delivered snapshots into the state table."""
+    table = table or new_run_dir(spark, "gyms") + "/state"
+    return upsert_gym_state(spark, read_table(spark, data_dir, "gym_snapshots"), table, version)
 
 
 def raids(snapshots: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def quality_checks(raw: DataFrame, spawnpoints: DataFrame, late_after_s: int = 3
         F.count_if(F.col("pvp").isNotNull() & ~is_json_object("pvp")).alias("bad_pvp"),
         F.count_if(F.col("updated") > F.col("expire_timestamp") + F.lit(late_after_s)).alias("late"),
     )
-    cols = [F.col(c) for c in raw.columns]
+    # The hash skips NULLs, so their places are hashed too.
+    cols = [F.col(c) for c in raw.columns] + [F.col(c).isNull() for c in raw.columns]
     row_key = [F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("geosight"), *cols).alias("h2")]
     distinct_rows = raw.groupBy("id", *row_key).agg(F.count(F.lit(1)).alias("copies"))
     per_id = distinct_rows.groupBy("id").agg(F.count(F.lit(1)).alias("variants"), F.sum("copies").alias("copies"))

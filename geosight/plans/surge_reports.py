@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosight.config import DEFAULT_WINDOW, EVENT, NON_EVENT, EventWindow
+from geosight.config import DEFAULT_WINDOW, EVENT, NON_EVENT, EventWindow, new_run_dir
 from geosight.functions.time import local_hour, period_filter
 from geosight.operators.surge import all_metrics_by_hour, hourly_series
 from geosight.plans.sightings import load_from
+from geosight.sources.reports import read_surge_report, write_surge_reports
 
 SURGE_COLUMNS = ("iv", "little_rank_1", "great_rank_1", "ultra_rank_1", "expire_timestamp")
 
@@ -29,58 +30,64 @@ def surge_all(loaded_with_period: DataFrame) -> DataFrame:
     return all_metrics_by_hour(loaded_with_period.where(F.col("period").isNotNull()))
 
 
-def _series_job(spark: SparkSession, data_dir: str, metric: str, period: str) -> DataFrame:
-    return surge_series(load_from(spark, data_dir, SURGE_COLUMNS), metric, period)
+def _series_job(spark: SparkSession, data_dir: str, metric: str, period: str, reports: str | None) -> DataFrame:
+    """Save one series below ``reports`` (a new folder by default) under its metric and period, and read it back."""
+    series = surge_series(load_from(spark, data_dir, SURGE_COLUMNS), metric, period)
+    path = reports or new_run_dir(spark, "surge")
+    write_surge_reports(series.select(
+        F.lit(metric).alias("metric"), F.lit(period).alias("period"), "hourly_date", F.col(metric).alias("n")),
+        path, keep_others=True)
+    return read_surge_report(spark, path, metric, period)
 
 
-def surge_iv100_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_iv100_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of perfect (iv 100) sightings during the event."""
-    return _series_job(spark, data_dir, "iv100", EVENT)
+    return _series_job(spark, data_dir, "iv100", EVENT, reports)
 
 
-def surge_iv100_non_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_iv100_non_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of perfect (iv 100) sightings outside the event."""
-    return _series_job(spark, data_dir, "iv100", NON_EVENT)
+    return _series_job(spark, data_dir, "iv100", NON_EVENT, reports)
 
 
-def surge_iv0_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_iv0_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of zero-score (iv 0) sightings during the event."""
-    return _series_job(spark, data_dir, "iv0", EVENT)
+    return _series_job(spark, data_dir, "iv0", EVENT, reports)
 
 
-def surge_iv0_non_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_iv0_non_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of zero-score (iv 0) sightings outside the event."""
-    return _series_job(spark, data_dir, "iv0", NON_EVENT)
+    return _series_job(spark, data_dir, "iv0", NON_EVENT, reports)
 
 
-def surge_little_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_little_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of little-league rank-one sightings during the event."""
-    return _series_job(spark, data_dir, "little_top_1", EVENT)
+    return _series_job(spark, data_dir, "little_top_1", EVENT, reports)
 
 
-def surge_little_non_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_little_non_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of little-league rank-one sightings outside the event."""
-    return _series_job(spark, data_dir, "little_top_1", NON_EVENT)
+    return _series_job(spark, data_dir, "little_top_1", NON_EVENT, reports)
 
 
-def surge_great_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_great_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of great-league rank-one sightings during the event."""
-    return _series_job(spark, data_dir, "great_top_1", EVENT)
+    return _series_job(spark, data_dir, "great_top_1", EVENT, reports)
 
 
-def surge_great_non_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_great_non_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of great-league rank-one sightings outside the event."""
-    return _series_job(spark, data_dir, "great_top_1", NON_EVENT)
+    return _series_job(spark, data_dir, "great_top_1", NON_EVENT, reports)
 
 
-def surge_ultra_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_ultra_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of ultra-league rank-one sightings during the event."""
-    return _series_job(spark, data_dir, "ultra_top_1", EVENT)
+    return _series_job(spark, data_dir, "ultra_top_1", EVENT, reports)
 
 
-def surge_ultra_non_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_ultra_non_event(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Hourly profile of ultra-league rank-one sightings outside the event."""
-    return _series_job(spark, data_dir, "ultra_top_1", NON_EVENT)
+    return _series_job(spark, data_dir, "ultra_top_1", NON_EVENT, reports)
 
 
 def surge_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geosight.config import DEFAULT_WINDOW, EVENT, EventWindow, new_run_dir
 from geosight.functions.quality import rank_one_flags
@@ -22,7 +23,7 @@ from geosight.functions.time import period_filter, utc_date
 from geosight.operators.dedup import first_by_key, new_keys_only
 from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings
 from geosight.sources.schemas import FLAG_COLUMNS, RAW_SCHEMAS
-from geosight.sources.storage import has_table, path_exists
+from geosight.sources.storage import path_exists
 from geosight.sources.tables import read_table
 
 SPAWNPOINT_COLUMNS = ("id", "lat", "lon", "updated", "last_seen", "despawn_sec")
@@ -51,8 +52,9 @@ def _insert_if_absent(spark: SparkSession, incoming: DataFrame, table: str, key:
                       partition_by: Sequence[str] = (), layout=None) -> None:
     """Append rows whose key is not yet in the Parquet table at ``table``."""
     fresh = incoming
-    if has_table(spark, table):
-        fresh = new_keys_only(incoming, spark.read.parquet(table), key)
+    if path_exists(spark, table):
+        # An earlier load may have stored no row, so the schema can't be left to the files.
+        fresh = new_keys_only(incoming, spark.read.schema(incoming.schema).parquet(table), key)
     if layout is not None:
         fresh = layout(fresh)
     writer = fresh.write.mode("append")
@@ -61,8 +63,8 @@ def _insert_if_absent(spark: SparkSession, incoming: DataFrame, table: str, key:
     writer.parquet(table)
 
 
-def read_stored(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*columns)
+def read_stored(spark: SparkSession, table: str, columns: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(table).select(*columns)
 
 
 def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str,
@@ -71,7 +73,7 @@ def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str,
     incoming = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
     _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION],
                       lambda df: cluster_by_day(df, files_per_day))
-    return read_stored(spark, table, WAREHOUSE_COLUMNS)
+    return read_stored(spark, table, WAREHOUSE_COLUMNS, incoming.schema)
 
 
 def read_warehouse_period(spark: SparkSession, table: str, period: str,
@@ -101,7 +103,7 @@ def load_spawnpoints_into(spark: SparkSession, spawnpoints: DataFrame, table: st
     incoming = first_by_key(spawnpoints.select(*SPAWNPOINT_COLUMNS), "id",
                             ["updated", "last_seen", "lat", "lon", "despawn_sec"])
     _insert_if_absent(spark, incoming, table, "id")
-    return read_stored(spark, table, SPAWNPOINT_COLUMNS)
+    return read_stored(spark, table, SPAWNPOINT_COLUMNS, incoming.schema)
 
 
 def load_spawnpoints(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -113,7 +115,7 @@ def load_spawnpoints(spark: SparkSession, data_dir: str, table: str | None = Non
 def load_incidents_into(spark: SparkSession, incidents: DataFrame, table: str) -> DataFrame:
     incoming = first_by_key(incidents.select(*INCIDENT_COLUMNS), "id", ["updated", "expiration", "start"])
     _insert_if_absent(spark, incoming, table, "id")
-    return read_stored(spark, table, INCIDENT_COLUMNS)
+    return read_stored(spark, table, INCIDENT_COLUMNS, incoming.schema)
 
 
 def load_incidents(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -123,16 +125,21 @@ def load_incidents(spark: SparkSession, data_dir: str, table: str | None = None)
 
 
 def append_gym_raids_into(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
-    """Append snapshot rows showing a raid to the raid log, replacing the batches they carry.
+    """Bring the raid log up to date with snapshot rows, which may be a whole batch or a part of one.
 
-    Dynamic partition overwrite rewrites only the ``batch_id`` partitions
-    present in ``snapshots``; identical copies within a batch collapse.
+    What a snapshot says about a gym replaces what the log had of that gym
+    and batch, also when the gym no longer shows a raid; other gyms of the
+    batch stay.  Only the ``batch_id`` partitions present in ``snapshots`` are
+    rewritten.  Each holds one row without a gym, so that a batch left
+    without raids still replaces its earlier rows.
     """
-    rows = (
-        snapshots.where(F.col("raid_spawn_timestamp").isNotNull())
-        .select(*GYM_LOG_COLUMNS)
-        .dropDuplicates(["id", "batch_id"])
-    )
+    seen = snapshots.select(*GYM_LOG_COLUMNS).dropDuplicates(["id", "batch_id"])
+    rows = seen.where(F.col("raid_spawn_timestamp").isNotNull())
+    batches = seen.select("batch_id").distinct()
+    if path_exists(spark, table):
+        stored = read_raid_log(spark, table).join(batches, "batch_id", "left_semi")
+        rows = rows.unionByName(stored.join(seen.select("id", "batch_id"), ["id", "batch_id"], "left_anti"))
+    rows = rows.unionByName(batches, allowMissingColumns=True)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -144,7 +151,8 @@ def append_gym_raids_into(spark: SparkSession, snapshots: DataFrame, table: str)
 
 def read_raid_log(spark: SparkSession, table: str) -> DataFrame:
     """The raid log with its declared types (the partition column would otherwise be inferred)."""
-    return spark.read.schema(RAW_SCHEMAS["gym_snapshots"]).parquet(table).select(*GYM_LOG_COLUMNS)
+    stored = spark.read.schema(RAW_SCHEMAS["gym_snapshots"]).parquet(table)
+    return stored.where(F.col("raid_spawn_timestamp").isNotNull()).select(*GYM_LOG_COLUMNS)
 
 
 def append_gym_raids(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -159,8 +167,22 @@ def _done_ranges(spark: SparkSession, progress: str) -> set[str]:
     return {r["range"] for r in spark.read.schema("range string").json(progress).collect()}
 
 
+def _write_ranges(staged: DataFrame, ranges: list[str], table: str) -> None:
+    """Replace the partitions of some expiry days ("null": no expiry) with their staged rows."""
+    dates = [d for d in ranges if d != "null"]
+    pick = F.col(EXPIRE_PARTITION).isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False)
+    if "null" in ranges:
+        pick = pick | F.col(EXPIRE_PARTITION).isNull()
+    (
+        staged.where(pick).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EXPIRE_PARTITION)
+        .parquet(table)
+    )
+
+
 def backfill_sightings_into(spark: SparkSession, raw: DataFrame, table: str, progress: str,
-                            staging: str, stop_after: int | None = None, ranges_per_job: int = 8) -> DataFrame:
+                            staging: str, ranges_per_job: int = 8) -> DataFrame:
     """Resumable load of sightings in ranges of UTC expiry day, plus one range for NULL expiry.
 
     The winning copy of each id is decided once over the whole input and
@@ -168,43 +190,31 @@ def backfill_sightings_into(spark: SparkSession, raw: DataFrame, table: str, pro
     Ranges are written ``ranges_per_job`` at a time, each write overwriting
     only the partitions of its ranges, and are recorded as done only after
     that write commits; a rerun skips done ranges and rewrites interrupted
-    ones.  ``stop_after`` stops after that many ranges (to test resuming).
-    Returns the table.
+    ones.  Returns the table.
     """
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         winners = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
         cluster_by_day(winners).write.mode("overwrite").partitionBy(EXPIRE_PARTITION).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(
+        loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp")).schema).parquet(staging)
     days = staged.select(F.col(EXPIRE_PARTITION).cast("string").alias("d")).distinct().collect()
     done = _done_ranges(spark, progress)
     todo = [r for r in sorted((r["d"] or "null") for r in days) if r not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
     for start in range(0, len(todo), max(1, ranges_per_job)):
         chunk = todo[start:start + ranges_per_job]
-        dates = [d for d in chunk if d != "null"]
-        pick = F.col(EXPIRE_PARTITION).isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False)
-        if "null" in chunk:
-            pick = pick | F.col(EXPIRE_PARTITION).isNull()
-        (
-            staged.where(pick).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EXPIRE_PARTITION)
-            .parquet(table)
-        )
+        _write_ranges(staged, chunk, table)
         spark.createDataFrame([(d,) for d in chunk], "range string").coalesce(1).write.mode("append").json(progress)
-    if not has_table(spark, table):
+    if not path_exists(spark, table):
         return loaded_sightings(raw).limit(0)
-    return read_stored(spark, table, WAREHOUSE_COLUMNS)
+    return read_stored(spark, table, WAREHOUSE_COLUMNS, staged.schema)
 
 
-def backfill_sightings(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                       stop_after: int | None = None) -> DataFrame:
+def backfill_sightings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Backfill the sightings warehouse day by day, resumable after a stop."""
     run_dir = run_dir or new_run_dir(spark, "backfill")
     return backfill_sightings_into(
         spark, read_table(spark, data_dir, "sightings"), f"{run_dir}/sightings", f"{run_dir}/progress",
-        f"{run_dir}/staging", stop_after,
+        f"{run_dir}/staging",
     )
 
 

@@ -27,12 +27,17 @@ GLOBAL_REPORT_SCHEMA = ", ".join(
 SURGE_SCHEMA = "hourly_date int, n bigint"
 
 
-def write_partitioned_csv(df: DataFrame, path: str, keys: Sequence[str], order: Sequence) -> None:
-    """Overwrite ``path`` with one CSV file per key combination, rows sorted by ``order``."""
+def write_partitioned_csv(df: DataFrame, path: str, keys: Sequence[str], order: Sequence,
+                          keep_others: bool = False) -> None:
+    """Overwrite ``path`` with one CSV file per key combination, rows sorted by ``order``.
+
+    With ``keep_others``, reports under other keys stay as they are.
+    """
     (
         df.repartition(*keys)
         .sortWithinPartitions(*keys, *order)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .option("header", True)
         .partitionBy(*keys)
         .csv(path)
@@ -44,9 +49,9 @@ def write_species_reports(df: DataFrame, path: str, keys: Sequence[str]) -> None
     write_partitioned_csv(df, path, keys, [F.col("count_poke").desc(), "pokemon_id", "form"])
 
 
-def write_surge_reports(df: DataFrame, path: str) -> None:
+def write_surge_reports(df: DataFrame, path: str, keep_others: bool = False) -> None:
     """Surge series (metric, period, hourly_date, n), one file per (metric, period), by hour."""
-    write_partitioned_csv(df, path, ["metric", "period"], ["hourly_date"])
+    write_partitioned_csv(df, path, ["metric", "period"], ["hourly_date"], keep_others)
 
 
 def read_species_report(spark: SparkSession, path: str, period: str, area_name: str | None = None) -> DataFrame:

@@ -12,21 +12,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def has_table(spark: SparkSession, path: str) -> bool:
-    """A Parquet table folder that a completed write left behind."""
-    return path_exists(spark, path) and (
-        path_exists(spark, f"{path}/_SUCCESS") or _has_parquet(spark, path)
-    )
-
-
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -26,7 +26,7 @@ from geosight.plans.warehouse import INCIDENT_COLUMNS, append_gym_raids_into, re
 from geosight.sources.schemas import RAW_SCHEMAS
 from geosight.sources.storage import is_directory
 from geosight.sources.tables import read_areas, table_path
-from geosight.streaming.sinks import InsertIfAbsent, VersionedState
+from geosight.streaming.sinks import InsertIfAbsent, VersionedState, read_batches
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None,
@@ -86,7 +86,8 @@ def run_sightings_ingest(spark: SparkSession, source: str, run_dir: str,
     """Ingest sightings insert-if-absent by id; returns the warehouse table."""
     table = f"{run_dir}/sightings"
     drain(raw_stream(spark, source, "sightings", max_files_per_trigger, file_pattern), sightings_sink(table), f"{run_dir}/_checkpoint")
-    return spark.read.parquet(table).select(*WAREHOUSE_COLUMNS)
+    schema = enrich_sightings(spark.createDataFrame([], RAW_SCHEMAS["sightings"])).schema
+    return read_batches(spark, table, schema).select(*WAREHOUSE_COLUMNS)
 
 
 def stream_ingest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def run_incident_ingest(spark: SparkSession, source: str, run_dir: str,
     table = f"{run_dir}/incidents"
     sink = InsertIfAbsent(table, "id", ["updated", "expiration", "start"], lambda b: b)
     drain(raw_stream(spark, source, "incidents", max_files_per_trigger, file_pattern), sink, f"{run_dir}/_checkpoint")
-    return spark.read.parquet(table).select(*INCIDENT_COLUMNS)
+    schema = spark.createDataFrame([], RAW_SCHEMAS["incidents"]).schema
+    return read_batches(spark, table, schema).select(*INCIDENT_COLUMNS)
 
 
 def stream_incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +116,8 @@ def run_gym_raid_log(spark: SparkSession, source: str, run_dir: str,
                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Append raid rows of each arriving snapshot batch to the raid log (one partition per batch_id).
 
-    An extraction batch is expected to arrive whole within one file; a batch
-    arriving again replaces its partition.
+    A batch may arrive in several files, and again later: each gym keeps what
+    the last file said about it.
     """
     table = f"{run_dir}/raid_log"
 
@@ -137,6 +139,9 @@ AREA_STATE_KEYS = ("period", "area_name", "pokemon_id", "form")
 AREA_STATE_SUMS = (
     "count_poke", "level_sum", "level_n", "iv_sum", "iv_n", "lat_sum", "lon_sum", "pos_n",
 ) + tuple(name for name, _, _, _ in COUNTERS)
+_STATE_TYPES = {"period": "string", "area_name": "string", "pokemon_id": "int", "form": "int",
+                "iv_sum": "decimal(38,2)", "lat_sum": "double", "lon_sum": "double"}
+AREA_STATE_SCHEMA = ", ".join(f"{c} {_STATE_TYPES.get(c, 'bigint')}" for c in AREA_STATE_KEYS + AREA_STATE_SUMS)
 
 
 def area_partials(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -179,7 +184,7 @@ def area_report_from_state(state: DataFrame) -> DataFrame:
 def run_area_stats_stream(spark: SparkSession, source: str, areas: DataFrame, run_dir: str,
                           max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Keep area species statistics of both periods current; returns the latest report."""
-    state = VersionedState(f"{run_dir}/state", AREA_STATE_KEYS, AREA_STATE_SUMS)
+    state = VersionedState(f"{run_dir}/state", AREA_STATE_KEYS, AREA_STATE_SUMS, AREA_STATE_SCHEMA)
     report_path = f"{run_dir}/report"
 
     def publish(fresh: DataFrame, batch_id: int) -> None:
@@ -204,7 +209,8 @@ SURGE_STATE_KEYS = ("metric", "period", "hourly_date")
 def run_surge_stream(spark: SparkSession, source: str, run_dir: str,
                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Keep hour-of-day counts of all metrics and periods current; returns the latest counts."""
-    state = VersionedState(f"{run_dir}/state", SURGE_STATE_KEYS, ["n"])
+    state = VersionedState(f"{run_dir}/state", SURGE_STATE_KEYS, ["n"],
+                           "metric string, period string, hourly_date int, n bigint")
 
     def publish(fresh: DataFrame, batch_id: int) -> None:
         state.update(all_metrics_by_hour(fresh.where(F.col("period").isNotNull())), batch_id)

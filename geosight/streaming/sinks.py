@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from geosight.operators.dedup import first_by_key
-from geosight.sources.storage import has_table
+from geosight.sources.storage import path_exists
 
 BATCH_COLUMN = "_micro_batch"
 
@@ -24,11 +25,10 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
     )
 
 
-def stored_except(spark, table: str, batch_id: int) -> DataFrame | None:
-    """Rows stored by micro-batches other than ``batch_id``; None when nothing is stored yet."""
-    if not has_table(spark, table):
-        return None
-    return spark.read.parquet(table).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All stored rows with the number of their micro-batch; a table that holds no row yet is empty."""
+    fields = [f for f in schema if f.name != BATCH_COLUMN]
+    return spark.read.schema(StructType([*fields, StructField(BATCH_COLUMN, LongType())])).parquet(table)
 
 
 class InsertIfAbsent:
@@ -50,15 +50,17 @@ class InsertIfAbsent:
     def fresh_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         candidates = first_by_key(self.prepare(batch), self.key, self.order)
-        stored = stored_except(spark, self.table, batch_id)
-        if stored is not None:
+        if path_exists(spark, self.table):
+            stored = read_batches(spark, self.table, candidates.schema).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
             candidates = candidates.join(stored.select(self.key), self.key, "left_anti")
         return candidates
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(self.fresh_rows(batch, batch_id), self.table, batch_id)
+        fresh = self.fresh_rows(batch, batch_id)
+        write_batch_partition(fresh, self.table, batch_id)
         if self.on_new is not None:
-            stored = batch.sparkSession.read.parquet(self.table).where(F.col(BATCH_COLUMN) == F.lit(batch_id))
+            stored = read_batches(batch.sparkSession, self.table, fresh.schema).where(
+                F.col(BATCH_COLUMN) == F.lit(batch_id))
             self.on_new(stored.drop(BATCH_COLUMN), batch_id)
 
 
@@ -70,15 +72,16 @@ class VersionedState:
     version, so replays never double count.
     """
 
-    def __init__(self, table: str, keys: Sequence[str], sums: Sequence[str]):
+    def __init__(self, table: str, keys: Sequence[str], sums: Sequence[str], schema: str):
         self.table = table
+        self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.sums = list(sums)
 
     def previous(self, spark, batch_id: int) -> DataFrame | None:
-        if not has_table(spark, self.table):
+        if not path_exists(spark, self.table):
             return None
-        stored = spark.read.parquet(self.table)
+        stored = read_batches(spark, self.table, self.schema)
         before = stored.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).agg(F.max(BATCH_COLUMN)).collect()[0][0]
         if before is None:
             return None
@@ -95,6 +98,6 @@ class VersionedState:
         return self.latest(spark)
 
     def latest(self, spark) -> DataFrame:
-        stored = spark.read.parquet(self.table)
+        stored = read_batches(spark, self.table, self.schema)
         last = stored.agg(F.max(BATCH_COLUMN)).collect()[0][0]
         return stored.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)

@@ -200,14 +200,14 @@ def test_first_by_key_matches_brute_force(spark, seed):
 
 
 def test_grid_coarsens_for_very_large_areas(spark):
-    from geosight.operators.geofence import grid_plan
+    from geosight.operators.geofence import grid_plan, valid_areas, with_level
 
     areas = spark.createDataFrame(
         [("World", "-80 -170, 80 -170, 80 170, -80 170, -80 -170"), ("Dot", "1 1, 1.01 1, 1.01 1.01, 1 1")],
         "AreaName string, Coordinates string",
     )
-    k, bound = grid_plan(areas)
-    assert k < 1 and bound < 100_000
+    levels, bound = grid_plan(with_level(valid_areas(areas)))
+    assert levels[0] < 1 and levels[1] == 64 and bound < 100_000
     pts = spark.createDataFrame([("a", 10.0, 20.0), ("b", 1.005, 1.001), ("c", 85.0, 0.0), ("d", None, 1.0)],
                                 "id string, lat double, lon double")
     pairs = sorted((r.id, r.area_name) for r in assign_areas(pts, areas).collect())

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from geosight.plans.sightings import load_from
 from geosight.plans import species_reports, surge_reports, warehouse
 from geosight.plans.species_reports import area_stats, global_stats
 
@@ -39,7 +40,8 @@ def _sightings_scan(df) -> str:
 
 
 def test_scan_prunes_columns_and_pushes_the_encounter_filter(spark, sf001):
-    scan = _sightings_scan(surge_reports.surge_iv100_event(spark, sf001))
+    scan = _sightings_scan(surge_reports.surge_series(
+        load_from(spark, sf001, surge_reports.SURGE_COLUMNS), "iv100", "LF"))
     assert "IsNotNull(atk_iv)" in scan
     read = scan.split("ReadSchema")[1]
     for unused in ("display_pokemon_id", "costume", "weather", "first_seen_timestamp", "is_ditto"):

@@ -99,7 +99,7 @@ def test_incident_and_raid_streams(spark, sf001, tmp_path):
 def test_versioned_state_replay_does_not_double_count(spark, tmp_path):
     from geosight.streaming.sinks import VersionedState
 
-    state = VersionedState(str(tmp_path / "state"), ["k"], ["n"])
+    state = VersionedState(str(tmp_path / "state"), ["k"], ["n"], "k string, n long")
 
     def batch(rows):
         return spark.createDataFrame(rows, "k string, n long")

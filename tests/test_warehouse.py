@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from geosight.plans import warehouse
@@ -20,12 +21,22 @@ def test_replayed_sightings_load_adds_nothing(spark, sf001, tmp_path):
     assert first < n == again == loaded_sightings(raw).count()
 
 
-def test_backfill_resumes_and_equals_full_load(spark, sf001, tmp_path):
+def test_backfill_resumes_and_equals_full_load(spark, sf001, tmp_path, monkeypatch):
     raw = read_table(spark, sf001, "sightings")
     run = str(tmp_path / "b")
     args = (spark, raw, f"{run}/t", f"{run}/progress", f"{run}/staging")
-    partial = warehouse.backfill_sightings_into(*args, stop_after=5)
-    assert 0 < partial.count() < loaded_sightings(raw).count()
+    write, ranges = warehouse._write_ranges, []
+
+    def stopping(staged, days, table):
+        if ranges:
+            raise RuntimeError("stopped")
+        ranges.extend(days)
+        write(staged, days, table)
+
+    monkeypatch.setattr(warehouse, "_write_ranges", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.backfill_sightings_into(*args, ranges_per_job=5)
+    monkeypatch.setattr(warehouse, "_write_ranges", write)
     done = spark.read.json(f"{run}/progress").count()
     assert done == 5
     full = warehouse.backfill_sightings_into(*args)
