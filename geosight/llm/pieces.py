@@ -24,7 +24,11 @@ from geosight.llm.batches import text_slices
 
 DROPOUT, SEED = 0.1, 1
 #: Segmentations in use for each word; successive words of a text take turns.
-VARIANTS = 3
+VARIANTS = 2
+#: Places in a word that the keyed hash tells apart.
+PLACES = 256
+#: Longest word whose agenda is searched from end to end; stands for two symbols that don't merge.
+SHORT_WORD, NO_MERGE = 64, 1 << 30
 #: Segmentations that a worker remembers, and the longest word it remembers.
 CACHED_WORDS, CACHED_CHARS = 800_000, 48
 
@@ -40,6 +44,7 @@ class PieceCodec:
         ids = range(model.vocab_size())
         usable = {model.id_to_piece(i): i for i in ids
                   if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+        # A written U+2581 has no piece here, or decoding would turn it into a space.
         self.single = {" " if piece == SPACE else piece: i for piece, i in usable.items() if len(piece) == 1}
         self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.raw = [b""] * len(ids)
@@ -56,16 +61,42 @@ class PieceCodec:
             for piece, i in usable.items() for cut in range(1, len(piece)) if piece[:cut] in usable and piece[cut:] in usable
         }
         self.skip_below, self.seed = int(dropout * 2**20), seed
+        # The keyed hash of a candidate merge combines two tables: one by its rank, one by its place in the word.
+        tables = np.random.default_rng(seed).integers(0, 2**20, (VARIANTS, len(order) + PLACES))
+        self.by_rank = [t[:len(order)].tolist() for t in tables]
+        self.by_place = [t[len(order):].tolist() for t in tables]
         self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
         self.older: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
     def segment(self, word: str, variant: int = 0) -> list[int]:
-        """Ids of one word with the spaces before it."""
+        """Ids of one word with the spaces before it; the agenda is a plain list of ranks while that is short."""
+        if len(word) > SHORT_WORD:
+            return self.segment_long(word, variant)
+        find, made, skip = self.merges.get, self.made, self.skip_below
+        by_rank, by_place = self.by_rank[variant], self.by_place[variant]
+        # -1: a character without a piece of its own, which goes to the bytes.
+        ids, at = [self.single.get(c, -1) for c in word], list(range(len(word)))
+        agenda = [find(a << 32 | b, NO_MERGE) for a, b in zip(ids, ids[1:])]
+        while agenda and (rank := min(agenda)) != NO_MERGE:
+            i = agenda.index(rank)
+            if by_rank[rank] ^ by_place[at[i]] < skip:
+                agenda[i] = NO_MERGE
+                continue
+            ids[i] = merged = made[rank]
+            del ids[i + 1], at[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = find(merged << 32 | ids[i + 1], NO_MERGE)
+            if i:
+                agenda[i - 1] = find(ids[i - 1] << 32 | merged, NO_MERGE)
+        if -1 in ids:
+            return [j for i, a in zip(ids, at) for j in ((i,) if i >= 0 else map(self.byte.get, word[a].encode()))]
+        return ids
+
+    def segment_long(self, word: str, variant: int = 0) -> list[int]:
+        """The same with a heap and linked symbols, so that time hardly grows faster than the word."""
         merges, made, skip = self.merges, self.made, self.skip_below
-        key = (self.seed * VARIANTS + variant) * 0x9E3779B97F4A7C15
-        # -1: a character without a piece of its own, which goes to the bytes.  A written U+2581 is one of them,
-        # or decoding would turn it into a space.
-        ids = [self.single.get(c, -1) if c != SPACE else -1 for c in word]
+        by_rank, by_place = self.by_rank[variant], self.by_place[variant]
+        ids = [self.single.get(c, -1) for c in word]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         # The rank of the open merge that starts at each symbol, or -1; the agenda orders them by (rank, place).
@@ -78,8 +109,7 @@ class PieceCodec:
             rank, left = top >> 32, top & 0xFFFFFFFF
             if open_[left] != rank:
                 continue
-            if skip and ((rank * 0xC2B2AE3D27D4EB4F ^ left * 0x165667B19E3779F9 ^ key) * 0x9FB21C651E98DF25 >> 40) \
-                    & 0xFFFFF < skip:
+            if by_rank[rank] ^ by_place[left % PLACES] < skip:
                 open_[left] = -1
                 continue
             right = after[left]
