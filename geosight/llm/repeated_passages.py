@@ -217,7 +217,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
         select, f"doc_id {key}, node bigint, n_words bigint, grams array<bigint>"), "places")
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                      F.first("grams").alias("grams"))
-    places = nodes.select("node", "first_id", F.explode("grams").alias("gram"))
+    places = nodes.select("node", "first_id", F.explode(F.array_distinct("grams")).alias("gram"))
     shared = places.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
     wanted = places.join(shared, "gram").groupBy("node", "first_id").agg(F.collect_set("gram").alias("grams"))
 
