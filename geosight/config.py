@@ -42,6 +42,16 @@ class EventWindow:
     def non_event_hours(self) -> float:
         return (self.observed_end - self.observed_start) / 3600.0 - self.event_hours
 
+    def occurrences(self, hour: int) -> tuple[float, float]:
+        """How often the UTC hour of day ``hour`` comes by in the event, and in the rest of the observed span."""
+        def seconds_until(t: int) -> int:
+            day, second = divmod(t, 86400)
+            return day * 3600 + min(max(second - hour * 3600, 0), 3600)
+
+        event = (seconds_until(self.end) - seconds_until(self.start)) / 3600
+        observed = (seconds_until(self.observed_end) - seconds_until(self.observed_start)) / 3600
+        return event, observed - event
+
 
 DEFAULT_WINDOW = EventWindow()
 

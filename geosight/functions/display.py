@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Display labels of report columns, as shown in the table view.
 DISPLAY_LABELS = {
     "name": "Name",
+    "image_path": "Icon",
     "count_poke": "Count Pokes",
     "percentage": "Pokemon %",
     "avg_level": "Avg Level",
@@ -33,7 +34,7 @@ ROUNDED_COLUMNS = (
 )
 
 # Columns the table view hides.
-HIDDEN_COLUMNS = ("pokemon_id", "form", "avg_lat", "avg_lon", "image_path")
+HIDDEN_COLUMNS = ("pokemon_id", "form", "avg_lat", "avg_lon")
 
 
 def _col(c: Column | str) -> Column:

@@ -151,14 +151,23 @@ def assign_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str
 
     ``areas`` is the raw areas table (AreaName, Coordinates).  A point inside
     two overlapping areas yields two rows; a point in none yields no row.
+    """
+    # Exact repeats of an area row give identical edge lists, which the
+    # per-cell set collapses, so no separate distinct pass is needed.
+    return assign_rings(points, valid_areas(areas, distinct=False), lat, lon, cells_per_degree, max_broadcast_edges)
+
+
+def assign_rings(points: DataFrame, rings: DataFrame, lat: str = "lat", lon: str = "lon",
+                 cells_per_degree: float | None = None,
+                 max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
+    """:func:`assign_areas` for usable rings with their boxes, as :func:`valid_areas` gives them.
+
     One small job over the areas finds the grid levels in use and bounds the
     cell table's size; the table is broadcast when the bound is under the
     limit, otherwise the join shuffles on the cell key and adaptive
     execution splits hot cells.  A point probes one cell for each level.
     """
-    # Exact repeats of an area row give identical edge lists, which the
-    # per-cell set collapses, so no separate distinct pass is needed.
-    levelled = with_level(valid_areas(areas, distinct=False), cells_per_degree)
+    levelled = with_level(rings, cells_per_degree)
     levels, bound = grid_plan(levelled)
     cells = area_cells(levelled)
     # One level, as usual, is a constant and needs no exploding.

@@ -494,3 +494,92 @@ SELECT 'global_stats', 'Global', p.period, NULL, coalesce(g.n, 0) FROM periods p
 UNION ALL
 SELECT 'surge', 'Global', p.period, m.metric, coalesce(s.n, 0)
 FROM metrics m CROSS JOIN periods p LEFT JOIN surge_counts s ON s.metric = m.metric AND s.period = p.period"""
+
+AREA_PERIOD_UPLIFT = f"""WITH {LOADED_SIGHTINGS_CTE}, {AREA_CHECK_CTE}, {MEMBERSHIP_CTE},
+g AS (
+  SELECT area_name, pokemon_id, form,
+    count(*) FILTER (WHERE period = 'LF') AS lf_count, count(*) FILTER (WHERE period = 'NE') AS ne_count,
+    count(*) FILTER (WHERE period = 'LF' AND iv = 100) AS lf_iv100,
+    count(*) FILTER (WHERE period = 'NE' AND iv = 100) AS ne_iv100
+  FROM in_area WHERE period IS NOT NULL GROUP BY ALL
+),
+a AS (SELECT area_name, nullif(sum(lf_count), 0) AS lf, nullif(sum(ne_count), 0) AS ne FROM g GROUP BY area_name)
+SELECT area_name, pokemon_id, form, lf_count, ne_count,
+  lf_count / CAST(102 AS DOUBLE) AS lf_per_hour, ne_count / CAST(570 AS DOUBLE) AS ne_per_hour,
+  lf_count * 570 / nullif(ne_count * 102, 0) AS uplift,
+  100 * lf_count / CAST(lf AS DOUBLE) AS lf_share, 100 * ne_count / CAST(ne AS DOUBLE) AS ne_share, lf_iv100, ne_iv100
+FROM g JOIN a USING (area_name)"""
+
+BEST_AREA_HOURS = f"""WITH {LOADED_SIGHTINGS_CTE}, {AREA_CHECK_CTE}, {MEMBERSHIP_CTE},
+c AS (
+  SELECT period, pokemon_id, area_name, CAST(expire_timestamp // 3600 % 24 AS INTEGER) AS hour_of_day, count(*) AS n
+  FROM in_area WHERE period IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, n / CAST(CASE period WHEN 'LF' THEN 4 ELSE 24 END
+    + CASE WHEN hour_of_day NOT BETWEEN 14 AND 19 THEN 0 WHEN period = 'LF' THEN 1 ELSE -1 END AS DOUBLE) AS per_hour
+  FROM c
+)
+SELECT period, pokemon_id, CAST(row_number() OVER w AS INTEGER) AS rank, area_name, hour_of_day, n, per_hour FROM r
+WINDOW w AS (PARTITION BY period, pokemon_id ORDER BY per_hour DESC, area_name, hour_of_day)
+QUALIFY rank <= 3"""
+
+BUSY_HOUR_RUNS = f"""WITH {LOADED_SIGHTINGS_CTE},
+h AS (
+  SELECT t.s, count(l.id) AS n FROM range(1772323200, 1774742400, 3600) t(s)
+  LEFT JOIN loaded l ON l.expire_timestamp // 3600 * 3600 = t.s GROUP BY t.s
+),
+m AS (SELECT s % 86400 AS tod, median(n) AS usual FROM h GROUP BY tod),
+b AS (SELECT s, n, usual FROM h JOIN m ON s % 86400 = tod WHERE n > 2 * usual),
+f AS (SELECT *, s - lag(s, 1, 0) OVER (ORDER BY s) > 3600 AS opens FROM b),
+r AS (SELECT *, count(*) FILTER (WHERE opens) OVER (ORDER BY s) AS run FROM f)
+SELECT min(s) AS start_timestamp, max(s) + 3600 AS end_timestamp, count(*) AS n_hours,
+  CAST(sum(n) AS BIGINT) AS sightings, sum(usual) AS usual_sightings
+FROM r GROUP BY run"""
+
+SIZE_OUTLIERS = f"""WITH {LOADED_SIGHTINGS_CTE},
+s AS (SELECT *, coalesce(display_pokemon_id, pokemon_id) AS shown_pokemon_id FROM loaded),
+z AS (
+  SELECT id, shown_pokemon_id, weight, height,
+    (weight - avg(weight) OVER w) / nullif(stddev_pop(weight) OVER w, 0) AS weight_z,
+    (height - avg(height) OVER w) / nullif(stddev_pop(height) OVER w, 0) AS height_z, is_ditto
+  FROM s WINDOW w AS (PARTITION BY shown_pokemon_id)
+)
+SELECT * FROM z WHERE abs(weight_z) >= 3 OR abs(height_z) >= 3"""
+
+PARK_NEST_SPECIES = f"""WITH {LOADED_SIGHTINGS_CTE},
+ev AS (SELECT id, pokemon_id, lat, lon FROM loaded WHERE period = 'LF'),
+parks AS (
+  SELECT * FROM nest_geofences WHERE len(ring) >= 4 AND ring[1] = ring[-1]
+    AND list_bool_and(list_transform(ring, lambda v: coalesce(isfinite(v.lat) AND isfinite(v.lon), false)))
+),
+sides AS (
+  SELECT park_id, ring[i].lat AS x1, ring[i].lon AS y1, ring[i + 1].lat AS x2, ring[i + 1].lon AS y2
+  FROM (SELECT park_id, ring, unnest(range(1, len(ring))) AS i FROM parks)
+),
+near AS (
+  SELECT * FROM ev JOIN (
+    SELECT park_id, min(x1) AS x_lo, max(x1) AS x_hi, min(y1) AS y_lo, max(y1) AS y_hi FROM sides GROUP BY park_id
+  ) ON lat BETWEEN x_lo AND x_hi AND lon BETWEEN y_lo AND y_hi
+),
+inside AS (
+  SELECT park_id, id, any_value(pokemon_id) AS pokemon_id
+  FROM (SELECT *, (x2 - x1) * (lon - y1) - (y2 - y1) * (lat - x1) AS turn FROM near JOIN sides USING (park_id))
+  GROUP BY park_id, id
+  HAVING count(*) FILTER (WHERE (y1 > lon) <> (y2 > lon) AND (turn > 0) = (y2 > y1)) % 2 = 1
+    AND NOT bool_or(turn = 0 AND lat BETWEEN least(x1, x2) AND greatest(x1, x2)
+                    AND lon BETWEEN least(y1, y2) AND greatest(y1, y2))
+),
+c AS (SELECT park_id, pokemon_id, count(*) AS n_species FROM inside GROUP BY ALL),
+t AS (SELECT park_id, CAST(sum(n_species) AS BIGINT) AS n_total FROM c GROUP BY park_id),
+e AS (SELECT pokemon_id, count(*) AS n_anywhere FROM ev GROUP BY pokemon_id),
+best AS (
+  SELECT park_id, n_total, pokemon_id, n_species,
+    n_total * n_anywhere / CAST((SELECT count(*) FROM ev) AS DOUBLE) AS expected
+  FROM c JOIN t USING (park_id) JOIN e USING (pokemon_id)
+  QUALIFY row_number() OVER (PARTITION BY park_id
+    ORDER BY n_species * (SELECT count(*) FROM ev) - n_total * n_anywhere DESC, pokemon_id) = 1
+)
+SELECT park_id, name, coalesce(n_total, 0) AS n_total, pokemon_id, n_species, expected,
+  n_species / CAST(n_total AS DOUBLE) AS share
+FROM parks LEFT JOIN best USING (park_id)"""

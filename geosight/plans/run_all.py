@@ -1,8 +1,8 @@
 """Compute and save every species and surge report in one run, with a manifest.
 
-The loaded sightings are derived once and written to the run folder, which
-cuts the lineage and keeps the deduplication shuffle out of the three report
-plans that follow.  Each plan covers all areas and both periods at once:
+The reports are made from the stored sightings table, or from the raw extract,
+whose loaded rows are then kept on the executors' disks while the three report
+plans read them.  Each plan covers all areas and both periods at once:
 
 * area reports  -- one spatial join and one aggregation for all areas;
 * global reports -- one aggregation grouped by period;
@@ -15,10 +15,12 @@ report with its row count, including valid areas without sightings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosight.config import PERIODS, new_run_dir
+from geosight.config import DEFAULT_WINDOW, PERIODS, EventWindow, new_run_dir
+from geosight.functions.time import period_of
 from geosight.operators.geofence import valid_areas
 from geosight.operators.surge import METRICS
 from geosight.plans.sightings import REPORT_COLUMNS, load_from
@@ -34,14 +36,17 @@ def _periods() -> F.Column:
     return F.explode(F.array(*[F.lit(p) for p in PERIODS]))
 
 
-def run_reports(spark: SparkSession, loaded_path: str, areas: DataFrame, out_dir: str) -> DataFrame:
-    """Write the three report sets under ``out_dir`` from the loaded table at ``loaded_path``.
+def run_reports(loaded: DataFrame, areas: DataFrame, out_dir: str, window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Write the three report sets under ``out_dir`` from loaded sightings, for the event dates in ``window``.
+
+    Returns the manifest with the sightings (or hourly counts) in each report.
 
     The reports are aggregates (bounded by areas x species, not by
     sightings), so each is kept in memory while it is written and counted
     for the manifest, then released.
     """
-    loaded = spark.read.parquet(loaded_path)
+    spark = loaded.sparkSession
+    loaded = loaded.withColumn("period", period_of("expire_timestamp", window))
     area = area_stats_both(loaded, areas).persist()
     glob = global_stats_both(loaded).persist()
     surge = surge_all(loaded).persist()
@@ -54,13 +59,13 @@ def run_reports(spark: SparkSession, loaded_path: str, areas: DataFrame, out_dir
     finally:
         for df in (area, glob, surge):
             df.unpersist()
-    return spark.read.parquet(f"{out_dir}/manifest").select(*MANIFEST_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/manifest").select(*MANIFEST_COLUMNS, "total")
 
 
 def manifest(spark: SparkSession, area: DataFrame, glob: DataFrame, surge: DataFrame, areas: DataFrame) -> DataFrame:
-    """Row counts of every report, with zero rows for valid areas, periods or metrics left empty."""
-    def counted(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows and summed counts of every report, zero for valid areas, periods or metrics left empty."""
+    def counted(df: DataFrame, keys: list[str], count: str = "count_poke") -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.sum(count).alias("total"))
 
     area_frame = valid_areas(areas).select("area_name").distinct().select("area_name", _periods().alias("period"))
     area_rows = area_frame.join(counted(area, ["period", "area_name"]), ["area_name", "period"], "left")
@@ -69,24 +74,24 @@ def manifest(spark: SparkSession, area: DataFrame, glob: DataFrame, surge: DataF
     surge_frame = spark.range(1).select(
         F.explode(F.array(*[F.lit(m) for m in METRICS])).alias("metric")
     ).select("metric", _periods().alias("period"))
-    surge_rows = surge_frame.join(counted(surge, ["metric", "period"]), ["metric", "period"], "left")
-    n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
+    surge_rows = surge_frame.join(counted(surge, ["metric", "period"], "n"), ["metric", "period"], "left")
+    n = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "total")]
     none = F.lit(None).cast("string")
     return (
-        area_rows.select(F.lit("area_stats").alias("report"), "area_name", "period", none.alias("metric"), n)
+        area_rows.select(F.lit("area_stats").alias("report"), "area_name", "period", none.alias("metric"), *n)
         .unionByName(global_rows.select(F.lit("global_stats").alias("report"), F.lit("Global").alias("area_name"),
-                                        "period", none.alias("metric"), n))
+                                        "period", none.alias("metric"), *n))
         .unionByName(surge_rows.select(F.lit("surge").alias("report"), F.lit("Global").alias("area_name"),
-                                       "period", "metric", n))
+                                       "period", "metric", *n))
     )
 
 
-def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
     """Every species and surge report for all areas and both periods; returns the manifest."""
-    run_dir = new_run_dir(spark, "reports")
-    out_dir = out_dir or f"{run_dir}/reports"
-    loaded_path = f"{run_dir}/loaded"
-    load_from(spark, data_dir, REPORT_COLUMNS + ("period",)).where(F.col("period").isNotNull()).write.parquet(
-        loaded_path
-    )
-    return run_reports(spark, loaded_path, read_areas(spark, data_dir), out_dir)
+    loaded = load_from(spark, data_dir, REPORT_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        listed = run_reports(loaded, read_areas(spark, data_dir), out_dir or new_run_dir(spark, "reports"), window)
+    finally:
+        loaded.unpersist()
+    return listed.select(*MANIFEST_COLUMNS)

@@ -15,6 +15,7 @@ from geosight.functions.stats import wilson_bounds
 from geosight.functions.time import in_event
 from geosight.operators.dedup import first_by_key
 from geosight.plans.sightings import load_from
+from geosight.sources.storage import written_once
 from geosight.sources.tables import read_sightings, read_table
 
 # Search patterns of the name search query: a wildcard match and an anchored prefix.
@@ -32,6 +33,31 @@ def species_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def size_outliers(loaded: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Sightings whose weight or height is at least ``limit`` standard deviations off the mean of the species shown.
+
+    The norms hold one row for each species, so the join moves no sightings
+    while they fit a broadcast, and adaptive execution splits a busy species otherwise.
+    """
+    shown = loaded.withColumn("shown_pokemon_id", F.coalesce("display_pokemon_id", "pokemon_id"))
+    norms = shown.groupBy("shown_pokemon_id").agg(*[
+        stat for c in ("weight", "height") for stat in (
+            F.avg(c).alias(f"{c}_mean"),
+            # Equal values have no spread, whatever the rounding of their mean leaves.
+            F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"{c}_spread"))
+    ])
+    scored = shown.join(norms, "shown_pokemon_id").withColumns({
+        f"{c}_z": F.try_divide(F.col(c) - F.col(f"{c}_mean"), F.col(f"{c}_spread")) for c in ("weight", "height")})
+    return scored.where((F.abs("weight_z") >= limit) | (F.abs("height_z") >= limit)).select(
+        "id", "shown_pokemon_id", "weight", "height", "weight_z", "height_z", "is_ditto")
+
+
+def species_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings unusually light, heavy, small or tall for the species shown, a sign of a disguise."""
+    columns = ("id", "pokemon_id", "display_pokemon_id", "weight", "height", "is_ditto")
+    return size_outliers(written_once(load_from(spark, data_dir, columns), "sizes"))
+
+
 def hotspot_cells(loaded: DataFrame, k: int = 3, cells_per_degree: int = 100) -> DataFrame:
     """The ``k`` busiest grid cells of each species (ties by cell_lat, then cell_lon)."""
     m = float(cells_per_degree)
@@ -130,10 +156,11 @@ def ditto_disguise_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_cp_quantiles(loaded: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of level and cp per species group (mergeable sketches)."""
     qs = F.array(F.lit(0.5), F.lit(0.9))
-    grouped = loaded.where(F.col("level").isNotNull()).groupBy("pokemon_id", "form").agg(
+    # Groups without any level are left out; a row without one still counts for cp.
+    grouped = loaded.groupBy("pokemon_id", "form").agg(
         F.percentile_approx("level", qs, accuracy).alias("lv"),
         F.percentile_approx("cp", qs, accuracy).alias("cp"),
-    )
+    ).where(F.col("lv").isNotNull())
     return grouped.select(
         "pokemon_id", "form",
         F.col("lv")[0].cast("int").alias("level_p50"), F.col("lv")[1].cast("int").alias("level_p90"),

@@ -6,6 +6,8 @@ hours, and hours without a matching sighting are absent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +112,9 @@ def hourly_profile_local(spark: SparkSession, data_dir: str, tz: str = "Europe/B
     return hourly_profile(loaded, tz)
 
 
-def period_comparison(loaded_with_period: DataFrame, window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Each species group's sightings per exposed hour in both periods, and the uplift.
+def period_comparison(loaded_with_period: DataFrame, window: EventWindow = DEFAULT_WINDOW,
+                      scope: Sequence[str] = ()) -> DataFrame:
+    """Each species group's sightings per exposed hour in both periods, and the uplift, within each ``scope``.
 
     The event covers some hours of the day more often than others, so raw
     counts are divided by the hours each period was observed.
@@ -120,7 +123,7 @@ def period_comparison(loaded_with_period: DataFrame, window: EventWindow = DEFAU
     iv100 = F.col("iv") == 100
     grouped = (
         loaded_with_period.where(F.col("period").isNotNull())
-        .groupBy("pokemon_id", "form")
+        .groupBy(*scope, "pokemon_id", "form")
         .agg(
             F.count_if(is_lf).alias("lf_count"),
             F.count_if(is_ne).alias("ne_count"),
@@ -131,7 +134,7 @@ def period_comparison(loaded_with_period: DataFrame, window: EventWindow = DEFAU
     lf_rate = F.col("lf_count") / F.lit(window.event_hours)
     ne_rate = F.col("ne_count") / F.lit(window.non_event_hours)
     return grouped.select(
-        "pokemon_id", "form", "lf_count", "ne_count",
+        *scope, "pokemon_id", "form", "lf_count", "ne_count",
         lf_rate.alias("lf_per_hour"),
         ne_rate.alias("ne_per_hour"),
         F.when(F.col("ne_count") > 0, lf_rate / ne_rate).alias("uplift"),

@@ -41,8 +41,8 @@ def rename_display(df: DataFrame) -> DataFrame:
 
 
 def select_display(df: DataFrame) -> DataFrame:
-    """Name first, hidden columns dropped."""
-    first = [c for c in ("Name", "name") if c in df.columns]
+    """Name and icon first, hidden columns dropped."""
+    first = [c for c in ("Name", "name", "Icon", "image_path") if c in df.columns]
     rest = [c for c in df.columns if c not in first and c not in HIDDEN_COLUMNS]
     return df.select(*first, *rest)
 

@@ -36,16 +36,11 @@ GYM_LOG_COLUMNS = (
 )
 
 EXPIRE_PARTITION = "expire_date"
-# Files written per expiry day by one load: rows are clustered by (day, id bucket)
-# before the write, so each task writes one day and a busy day is still split.
-# Size it to the daily volume (about one file per 256 MB of a day's new rows).
-FILES_PER_DAY = 8
 
 
-def cluster_by_day(df: DataFrame, files_per_day: int = FILES_PER_DAY) -> DataFrame:
-    """Hash-partition rows on (expiry day, id bucket) so a partitioned write makes few files per day."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_day))
-    return df.repartition(EXPIRE_PARTITION, bucket)
+def cluster_by_day(df: DataFrame) -> DataFrame:
+    """Bring the rows of an expiry day together in tasks of even size: quiet days share one, busy days are split."""
+    return df.hint("rebalance", F.col(EXPIRE_PARTITION))
 
 
 def _insert_if_absent(spark: SparkSession, incoming: DataFrame, table: str, key: str,
@@ -67,12 +62,10 @@ def read_stored(spark: SparkSession, table: str, columns: Sequence[str], schema:
     return spark.read.schema(schema).parquet(table).select(*columns)
 
 
-def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str,
-                        files_per_day: int = FILES_PER_DAY) -> DataFrame:
+def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Insert-if-absent load of raw sightings into the warehouse table at ``table``."""
     incoming = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
-    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION],
-                      lambda df: cluster_by_day(df, files_per_day))
+    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION], cluster_by_day)
     return read_stored(spark, table, WAREHOUSE_COLUMNS, incoming.schema)
 
 

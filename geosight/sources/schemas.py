@@ -52,6 +52,8 @@ AREA_CATALOGUE = _schema("section string, area_name string, label string, positi
 
 SPECIES_NAMES = _schema("species_key string, name string")
 
+NEST_GEOFENCES = _schema("park_id bigint, name string, ring array<struct<lat: double, lon: double>>")
+
 RAW_SCHEMAS = {
     "sightings": SIGHTINGS,
     "spawnpoints": SPAWNPOINTS,
@@ -60,6 +62,7 @@ RAW_SCHEMAS = {
     "geofence_areas": GEOFENCE_AREAS,
     "area_catalogue": AREA_CATALOGUE,
     "species_names": SPECIES_NAMES,
+    "nest_geofences": NEST_GEOFENCES,
 }
 
 LEAGUES = ("little", "great", "ultra")

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from geosight.config import new_run_dir
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for plans that use it more than once."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

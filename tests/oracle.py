@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("sightings", "spawnpoints", "gym_snapshots", "incidents", "geofence_areas", "area_catalogue",
-          "species_names")
+          "species_names", "nest_geofences")
 
 
 def duck(data_dir: str, sql: str, overrides: dict[str, str] | None = None) -> pd.DataFrame:

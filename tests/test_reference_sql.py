@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from geosight.plans import (
-    area_views, duckdb_sql as Q, geofences, gyms, quality_report, species_analysis, species_reports, surge_reports,
-    warehouse,
+    area_species, area_views, duckdb_sql as Q, event_windows, geofences, gyms, parks, quality_report,
+    species_analysis, species_reports, surge_reports, warehouse,
 )
 from tests.oracle import assert_matches_sql
 
@@ -51,6 +51,16 @@ CASES = [
     (area_views.species_location_bias, Q.SPECIES_LOCATION_BIAS, ["area_name", "pokemon_id"]),
     (species_analysis.pvp_rank_entries, Q.PVP_LEAGUE_ENTRIES, ["id", "league", "position"]),
     (species_analysis.species_search, Q.SPECIES_NAME_SEARCH, ["pattern", "pokemon_id"]),
+    (area_species.period_uplift_by_area, Q.AREA_PERIOD_UPLIFT, ["area_name"] + SPECIES_KEYS),
+    (area_species.species_where_when, Q.BEST_AREA_HOURS, ["period", "pokemon_id", "rank"]),
+    (event_windows.find_event_windows, Q.BUSY_HOUR_RUNS, ["start_timestamp"]),
+    (species_analysis.species_size_outliers, Q.SIZE_OUTLIERS, ["id"]),
+    (parks.nest_parks, Q.PARK_NEST_SPECIES, ["park_id"]),
+    (surge_reports.surge_iv100_non_event, Q.hourly_metric_counts("iv100", "NE"), ["hourly_date"]),
+    (surge_reports.surge_iv0_event, Q.hourly_metric_counts("iv0", "LF"), ["hourly_date"]),
+    (surge_reports.surge_little_non_event, Q.hourly_metric_counts("little_top_1", "NE"), ["hourly_date"]),
+    (surge_reports.surge_great_event, Q.hourly_metric_counts("great_top_1", "LF"), ["hourly_date"]),
+    (surge_reports.surge_ultra_non_event, Q.hourly_metric_counts("ultra_top_1", "NE"), ["hourly_date"]),
     (geofences.write_geofence_files, Q.WIDE_GEOFENCE_LINES, ["area_name", "line"]),
 ]
 

@@ -34,7 +34,7 @@ def test_pages_split_the_sorted_table(report, names):
 
 def test_table_view_labels_names_and_search(report, names):
     page = views.table_view(report, names, search="r.b")
-    assert page.columns[0] == "Name" and "pokemon_id" not in page.columns and "Pokemon %" in page.columns
+    assert page.columns[:2] == ["Name", "Icon"] and "pokemon_id" not in page.columns and "Pokemon %" in page.columns
     assert {r.Name for r in page.collect()} == {"Robin"}
     unknown = views.table_view(report, names, search="unknown").collect()
     assert unknown and all(r.Name == "Unknown" for r in unknown)
