@@ -13,12 +13,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEVIATIONS = ("weight", "height", "cp_per_level")
-# Species seen fewer times than this in training get no deviation features.
-MIN_SPECIES_ROWS = 10
+# A species' spread counts as if this many more sightings had shown the usual relative spread of all species.
+PRIOR_ROWS = 10
 
 
 def _base(rows: DataFrame) -> DataFrame:
@@ -29,21 +29,28 @@ def _base(rows: DataFrame) -> DataFrame:
 
 def species_norms(train: DataFrame) -> DataFrame:
     """Mean and standard deviation of each deviation feature per shown species."""
-    aggs = [F.count(F.lit(1)).alias("n_norm")]
+    aggs = []
     for c in DEVIATIONS:
-        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_sd")]
-    return _base(train).groupBy("shown").agg(*aggs)
+        aggs += [F.count(c).alias(f"{c}_n"), F.avg(c).alias(f"{c}_mean"), F.var_pop(c).alias(f"{c}_var")]
+    norms = _base(train).groupBy("shown").agg(*aggs)
+    everything = Window.partitionBy()  # one row for each species
+
+    def spread(c: str) -> F.Column:
+        n, mean, var = (F.col(f"{c}_{part}") for part in ("n", "mean", "var"))
+        usual = F.try_divide(F.sum(n * F.try_divide(var, mean * mean)).over(everything), F.sum(n).over(everything))
+        return F.sqrt((n * var + PRIOR_ROWS * usual * mean * mean) / (n + PRIOR_ROWS))
+
+    return norms.withColumns({f"{c}_sd": spread(c) for c in DEVIATIONS})
 
 
 def features(rows: DataFrame, norms: DataFrame) -> DataFrame:
     """Z-scores against the shown species' norms (unknown or NULL become 0)."""
-    df = _base(rows).join(F.broadcast(norms), "shown", "left")
+    df = _base(rows).join(norms, "shown", "left")
     cols = {}
-    known = F.coalesce(F.col("n_norm"), F.lit(0)) >= MIN_SPECIES_ROWS
     for c in DEVIATIONS:
         mean = F.col(f"{c}_mean")
         sd = F.greatest(F.coalesce(F.col(f"{c}_sd"), F.lit(0.0)), F.abs(mean) * F.lit(0.05), F.lit(1e-6))
-        z = F.when(known, (F.col(c) - mean) / sd)
+        z = (F.col(c) - mean) / sd
         cols[f"z_{c}"] = F.coalesce(F.greatest(F.least(z, F.lit(20.0)), F.lit(-20.0)), F.lit(0.0))
     return df.withColumns(cols)
 

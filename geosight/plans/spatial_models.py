@@ -12,6 +12,7 @@ from geosight.operators.components import linked_components
 from geosight.operators.kmeans import grouped_kmeans
 from geosight.plans.sightings import load_from
 from geosight.plans.species_analysis import first_spawnpoints
+from geosight.sources.storage import written_once
 from geosight.sources.tables import read_table
 
 # Spawn points closer than this many metres belong to one cluster.
@@ -19,8 +20,7 @@ LINK_DISTANCE_M = 70.0
 # Disguise classifier: sightings first seen before 2026-03-15 00:00 UTC train the model.
 TRAIN_CUTOFF = 1773532800
 CLASSIFIER_COLUMNS = (
-    "id", "pokemon_id", "display_pokemon_id", "is_ditto", "first_seen_timestamp", "weight", "height", "size",
-    "cp", "level", "weather", "atk_iv", "def_iv", "sta_iv",
+    "id", "pokemon_id", "display_pokemon_id", "is_ditto", "first_seen_timestamp", "weight", "height", "cp", "level",
 )
 
 
@@ -71,4 +71,5 @@ def disguise_scores(loaded: DataFrame, cutoff: int = TRAIN_CUTOFF) -> DataFrame:
 def ditto_disguise_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each later sighting is a disguise, learned from earlier ones."""
     shared_dir(spark)
-    return disguise_scores(load_from(spark, data_dir, CLASSIFIER_COLUMNS))
+    # Norms, scaling, fit and scoring all read these rows.
+    return disguise_scores(written_once(load_from(spark, data_dir, CLASSIFIER_COLUMNS), "disguises"))

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,7 @@ from geosight.config import DEFAULT_WINDOW, EVENT, EventWindow, new_run_dir
 from geosight.functions.quality import rank_one_flags
 from geosight.functions.time import period_filter, utc_date
 from geosight.operators.dedup import first_by_key, new_keys_only
-from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings
+from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings, tie_hash
 from geosight.sources.schemas import FLAG_COLUMNS, RAW_SCHEMAS
 from geosight.sources.storage import path_exists
 from geosight.sources.tables import read_table
@@ -160,46 +161,67 @@ def _done_ranges(spark: SparkSession, progress: str) -> set[str]:
     return {r["range"] for r in spark.read.schema("range string").json(progress).collect()}
 
 
-def _write_ranges(staged: DataFrame, ranges: list[str], table: str) -> None:
-    """Replace the partitions of some expiry days ("null": no expiry) with their staged rows."""
-    dates = [d for d in ranges if d != "null"]
-    pick = F.col(EXPIRE_PARTITION).isin([F.lit(d).cast("date") for d in dates]) if dates else F.lit(False)
-    if "null" in ranges:
-        pick = pick | F.col(EXPIRE_PARTITION).isNull()
+def _in_ranges(ranges: list[str]) -> Column:
+    """Expiry inside one of the UTC days ("null": no expiry), as bounds that reach the scan."""
+    expire = F.col("expire_timestamp")
+    starts = [int(datetime.fromisoformat(d).replace(tzinfo=timezone.utc).timestamp()) for d in ranges if d != "null"]
+    inside = [(expire >= t) & (expire < t + 86400) for t in starts]
+    return reduce(Column.__or__, inside + [expire.isNull()] * ("null" in ranges))
+
+
+def _day() -> Column:
+    return F.coalesce(utc_date("expire_timestamp").cast("string"), F.lit("null"))
+
+
+def _write_ranges(rows: DataFrame, table: str) -> None:
+    """Replace the partitions of the expiry days that ``rows`` fall in."""
     (
-        staged.where(pick).write.mode("overwrite")
+        cluster_by_day(rows).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EXPIRE_PARTITION)
         .parquet(table)
     )
 
 
+def moved_ids(raw: DataFrame) -> DataFrame:
+    """(id, kept_day) of the few ids whose copies expire on different days, with the day of the copy that is kept."""
+    encountered = raw.where(F.col("atk_iv").isNotNull()).withColumn("day", _day())
+    return (
+        encountered.groupBy("id")
+        .agg(F.min_by("day", F.struct("updated", tie_hash())).alias("kept_day"),
+             F.min("day").alias("first"), F.max("day").alias("last"))
+        .where(F.col("first") != F.col("last")).select("id", "kept_day")
+    )
+
+
 def backfill_sightings_into(spark: SparkSession, raw: DataFrame, table: str, progress: str,
                             staging: str, ranges_per_job: int = 8) -> DataFrame:
     """Resumable load of sightings in ranges of UTC expiry day, plus one range for NULL expiry.
 
-    The winning copy of each id is decided once over the whole input and
-    staged, so an id whose copies fall in different days is stored once.
-    Ranges are written ``ranges_per_job`` at a time, each write overwriting
-    only the partitions of its ranges, and are recorded as done only after
-    that write commits; a rerun skips done ranges and rewrites interrupted
-    ones.  Returns the table.
+    Ids whose copies fall in different days are found first, over narrow
+    columns, and staged with the day that keeps them; all other work is done
+    range by range.  Ranges are written ``ranges_per_job`` at a time, each
+    write overwriting only the partitions of its ranges, and are recorded as
+    done only after that write commits; a rerun skips done ranges and redoes
+    interrupted ones.  Returns the table.
     """
     if not path_exists(spark, f"{staging}/_SUCCESS"):
-        winners = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
-        cluster_by_day(winners).write.mode("overwrite").partitionBy(EXPIRE_PARTITION).parquet(staging)
-    staged = spark.read.schema(
-        loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp")).schema).parquet(staging)
-    days = staged.select(F.col(EXPIRE_PARTITION).cast("string").alias("d")).distinct().collect()
+        moved_ids(raw).write.mode("overwrite").parquet(staging)
+    moved = spark.read.schema("id string, kept_day string").parquet(staging)
+    days = raw.where(F.col("atk_iv").isNotNull()).select(_day().alias("day")).distinct().collect()
     done = _done_ranges(spark, progress)
-    todo = [r for r in sorted((r["d"] or "null") for r in days) if r not in done]
+    todo = [d for d in sorted(r.day for r in days) if d not in done]
     for start in range(0, len(todo), max(1, ranges_per_job)):
         chunk = todo[start:start + ranges_per_job]
-        _write_ranges(staged, chunk, table)
+        # The first copy within these days is the first of all, if that one expires in them.
+        rows = loaded_sightings(raw.where(_in_ranges(chunk))).join(moved, "id", "left").where(
+            F.coalesce(F.col("kept_day") == _day(), F.lit(True)))
+        _write_ranges(rows.select(*WAREHOUSE_COLUMNS, utc_date("expire_timestamp").alias(EXPIRE_PARTITION)), table)
         spark.createDataFrame([(d,) for d in chunk], "range string").coalesce(1).write.mode("append").json(progress)
+    stored = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
     if not path_exists(spark, table):
-        return loaded_sightings(raw).limit(0)
-    return read_stored(spark, table, WAREHOUSE_COLUMNS, staged.schema)
+        return stored.select(*WAREHOUSE_COLUMNS).limit(0)
+    return read_stored(spark, table, WAREHOUSE_COLUMNS, stored.schema)
 
 
 def backfill_sightings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -25,13 +25,13 @@ def test_backfill_resumes_and_equals_full_load(spark, sf001, tmp_path, monkeypat
     raw = read_table(spark, sf001, "sightings")
     run = str(tmp_path / "b")
     args = (spark, raw, f"{run}/t", f"{run}/progress", f"{run}/staging")
-    write, ranges = warehouse._write_ranges, []
+    write, written = warehouse._write_ranges, []
 
-    def stopping(staged, days, table):
-        if ranges:
+    def stopping(rows, table):
+        if written:
             raise RuntimeError("stopped")
-        ranges.extend(days)
-        write(staged, days, table)
+        written.append(table)
+        write(rows, table)
 
     monkeypatch.setattr(warehouse, "_write_ranges", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -45,6 +45,16 @@ def test_backfill_resumes_and_equals_full_load(spark, sf001, tmp_path, monkeypat
     assert warehouse.backfill_sightings_into(*args).count() == expected.count()
 
 
+def test_backfill_keeps_the_first_copy_of_ids_that_moved_to_another_day(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "sightings").where(F.col("atk_iv").isNotNull()).limit(300).cache()
+    later = raw.withColumns({"updated": F.col("updated") + 1, "expire_timestamp": F.col("expire_timestamp") + 86400 * 9})
+    unknown = raw.withColumns({"updated": F.col("updated") - 1, "expire_timestamp": F.lit(None).cast("bigint")})
+    both = raw.union(later).union(unknown.where(F.col("pokemon_id") % 2 == 0))
+    run = str(tmp_path)
+    got = warehouse.backfill_sightings_into(spark, both, f"{run}/t", f"{run}/progress", f"{run}/staging", 3)
+    assert_frames_match(got.toPandas(), loaded_sightings(both).toPandas(), ["id"])
+
+
 def test_add_pvp_columns_then_update_flags(spark, sf001, tmp_path):
     path = str(tmp_path / "stored")
     stored = loaded_sightings(read_table(spark, sf001, "sightings"), SIGHTING_COLUMNS + ("iv",))
