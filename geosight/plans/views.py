@@ -17,6 +17,7 @@ from geosight.plans.geofences import outlines_geojson
 from geosight.plans.sightings import REPORT_COLUMNS, load_from
 from geosight.plans.species_analysis import name_lookup
 from geosight.plans.species_reports import global_stats
+from geosight.sources.storage import written_once
 from geosight.sources.tables import read_areas, read_table
 
 PAGE_SIZE = 10
@@ -137,5 +138,6 @@ def global_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All map layers (markers, centres, outlines) for every area and period."""
-    return map_layers(area_reports(spark, data_dir), read_areas(spark, data_dir))
+    # Markers and centres both read the reports, which are small.
+    return map_layers(written_once(area_reports(spark, data_dir), "map-reports"), read_areas(spark, data_dir))
 

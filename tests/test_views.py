@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from geosight.plans import views
+from geosight.plans import area_views, views
 from geosight.sources.files import read_areas_csv, read_name_json
 
 
@@ -81,3 +81,10 @@ def test_flatten_selection_and_section_listing(spark):
                                 "section string, area_name string, label string, position int")
     assert [r.area_name for r in views.areas_in_section(cat, "N").orderBy("position").collect()] == ["B", "A"]
     assert views.areas_in_section(cat, "Nowhere").count() == 0
+
+
+def test_map_layer_table_holds_all_markers_and_centres(spark, sf001):
+    layers = {r.layer: r["count"] for r in views.map_layer_table(spark, sf001).groupBy("layer").count().collect()}
+    assert layers["marker"] == area_views.map_markers(spark, sf001).count()
+    assert layers["centre"] == area_views.map_center(spark, sf001).count()
+    assert layers["outline"] > 0
