@@ -14,6 +14,9 @@ from geosight.operators.components import component_labels, linked_components
 from geosight.operators.kmeans import grouped_kmeans
 from geosight.plans import spatial_models
 from geosight.plans.sightings import load_from
+from geosight.plans.spatial_models import spawn_clusters
+from geosight.plans.species_analysis import first_spawnpoints
+from geosight.sources.tables import read_table
 
 
 def _haversine(a, b):
@@ -61,6 +64,25 @@ def test_components_match_brute_force(spark):
     assert got == _brute_components(pts, 70.0)
 
 
+@pytest.mark.parametrize(("gap", "clusters"), [(0.00061, 1), (0.0007, 2)])
+def test_dense_neighbour_cells_match_brute_force(spark, gap, clusters):
+    """Two dense blobs whose nearest points are just within 70 metres, or just beyond."""
+    rng = random.Random(11)
+    pts = [(k + 1, 46.3 + rng.uniform(0, 0.0002) + (k % 2) * (gap + 0.0002), 14.4 + rng.uniform(0, 0.0002))
+           for k in range(1200)]
+    df = spark.createDataFrame(pts, "id long, lat double, lon double")
+    got = {r.id: (r.component, r.component_size) for r in linked_components(df, 70.0).collect()}
+    assert got == _brute_components(pts, 70.0)
+    assert len({c for c, _ in got.values()}) == clusters
+
+
+def test_spawn_point_clusters_match_brute_force(spark, sf001):
+    raw = read_table(spark, sf001, "spawnpoints")
+    pts = [tuple(r) for r in first_spawnpoints(raw).select("id", "lat", "lon").collect()]
+    got = {r.spawn_id: (r.component, r.component_size) for r in spawn_clusters(raw).collect()}
+    assert got == _brute_components(pts, 70.0)
+
+
 def test_component_labels_on_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 501)], "u long, v long")
     got = {r.node: r.component for r in component_labels(edges).collect()}
