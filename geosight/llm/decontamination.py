@@ -3,8 +3,8 @@
 The patterns are the windows of ten consecutive words of every benchmark
 item.  A table of two-word blocks says how far the search may jump: most
 blocks of a document occur in no pattern, so nine words are skipped at once.
-Where a block ends some pattern, the patterns with that suffix are compared
-word by word.
+Where a block ends some pattern, the patterns with that suffix and the same
+first words are compared word by word.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geosight.llm.batches import text_slices
+from geosight.llm.batches import staged, text_slices
 
 WINDOW = 10
-#: Benchmark text searched for in one pass; a larger benchmark takes several passes.
-PASS_BYTES = 16 << 20
+#: Benchmark text searched for in one pass; a larger benchmark takes several passes.  A worker needs some 100 bytes
+#: of memory for each byte.
+PASS_BYTES = 4 << 20
 
 #: Lower-cases A-Z; turns every other ASCII character but digits and a-z into a space.
 WORD_BYTES = bytes(
@@ -47,7 +48,8 @@ class PatternSearch:
             for end in range(self.block, length + 1):
                 block = pattern[end - self.block:end]
                 self.shift[block] = min(self.shift.get(block, self.jump), length - end)
-            self.ending[pattern[length - self.block:]].append((pattern, items))
+            # Many patterns end alike in a large benchmark, so their first block narrows the bucket.
+            self.ending[pattern[length - self.block:] + pattern[:self.block]].append((pattern, items))
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """(first word, items) of every place where a pattern stands."""
@@ -60,7 +62,7 @@ class PatternSearch:
                 end += step
                 continue
             here = tuple(words[end - length:end])
-            for pattern, items in self.ending[last]:
+            for pattern, items in self.ending.get(last + here[:block], ()):
                 if pattern == here:
                     yield end - length, items
             end += 1
@@ -83,7 +85,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, pass_bytes: int =
     Columns of these three names in ``documents`` are replaced.  A NULL text
     has no words; NULL item ids count as the item named ''.  The benchmark is
     split by a hash into passes of about ``pass_bytes`` of text; each pass
-    broadcasts only its own tables and adds to what earlier ones found.
+    broadcasts only its own tables and adds to what earlier ones found.  The
+    rows are written between passes, so a worker holds the tables of one.
     """
     found = ("n_words", "n_hit", "hit_items", "_hit")
     documents = documents.drop(*found)
@@ -118,6 +121,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, pass_bytes: int =
                 yield pa.RecordBatch.from_arrays([*part.columns[:-len(found)], *new], part.schema.names)
 
         out = out.mapInArrow(search, T.StructType([T.StructField(f.name, f.dataType) for f in out.schema]))
+        if k < passes - 1:
+            out = staged(out, "benchmark-pass")
     return out.drop("_hit")
 
 
