@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from geosight.llm.batches import LOWER, staged, text_slices
 
 #: Most words and most word pairs that are broadcast.
-MAX_WORDS, MAX_PAIRS = 1 << 22, 1 << 19
+MAX_WORDS, MAX_PAIRS = 1 << 22, 1 << 22
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
 #: Ratio of neighbouring count levels; hash probes and bits for each member of the filter.
