@@ -27,7 +27,9 @@ WAREHOUSE_COLUMNS = SIGHTING_COLUMNS + ("iv",) + FLAG_COLUMNS
 # Which copy of an id is kept: the smallest ``updated``.  Copies that tie on it
 # (an inconsistent source) are ordered by a 64-bit hash of these columns, so the
 # choice is the same on every run and in every job, while the shuffle carries
-# one extra long instead of the columns themselves.
+# one extra long instead of the columns themselves.  Copies that agree in all of
+# these are taken as equal; the wide league document is left out, as every
+# narrow report would have to read it.
 TIE_COLUMNS = (
     "pokemon_id", "form", "cp", "atk_iv", "def_iv", "sta_iv", "level", "expire_timestamp",
     "spawn_id", "lat", "lon", "shiny", "weight", "height", "size",
