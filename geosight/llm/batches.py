@@ -1,4 +1,4 @@
-"""Helpers shared by the Arrow stages: bounded slices of text and staged tables."""
+"""Bounded slices of text for the Arrow stages."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from geosight.config import new_run_dir
 
 #: Text handled at once inside a task; a longer single text is a slice of its own.
 SLICE_BYTES = 4 << 20
@@ -31,10 +28,3 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             kind = pa.large_binary() if pa.types.is_large_string(part.type) else pa.binary()
             yield batch.slice(start, end - start), [t or b"" for t in part.cast(kind).to_pylist()]
             start = end
-
-
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """The same rows, written once to the shared folder and read back, so that later steps never recompute them."""
-    path = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geosight.llm.batches import staged, text_slices
+from geosight.llm.batches import text_slices
+from geosight.sources.storage import written_once
 
 WINDOW = 10
 #: Benchmark text searched for in one pass; a larger benchmark takes several passes.  A worker needs some 100 bytes
@@ -122,7 +123,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, pass_bytes: int =
 
         out = out.mapInArrow(search, T.StructType([T.StructField(f.name, f.dataType) for f in out.schema]))
         if k < passes - 1:
-            out = staged(out, "benchmark-pass")
+            out = written_once(out, "benchmark-pass")
     return out.drop("_hit")
 
 

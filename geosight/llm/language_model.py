@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geosight.llm.batches import LOWER, staged, text_slices
+from geosight.llm.batches import LOWER, text_slices
+from geosight.sources.storage import written_once
 
 #: Most words and most word pairs that are broadcast.
 MAX_WORDS, MAX_PAIRS = 1 << 22, 1 << 22
@@ -146,7 +147,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
                 yield hashes, np.bincount(numbers)
         return _summed(parts())
 
-    counts = staged(texts.select("text").mapInArrow(words, "key bigint, n bigint").groupBy("key")
+    counts = written_once(texts.select("text").mapInArrow(words, "key bigint, n bigint").groupBy("key")
                     .agg(F.sum("n").alias("n")), "word-counts")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     frequent = counts.where(F.col("n") * MAX_WORDS >= sums.total).toArrow()
@@ -226,7 +227,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             ], names)
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    scored = staged(rows.mapInArrow(
+    scored = written_once(rows.mapInArrow(
         score, f"doc_id {key}, held_out boolean, n_tokens bigint, n_frequent bigint, base double, score double, "
                "rare array<bigint>").withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (

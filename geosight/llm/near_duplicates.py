@@ -19,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geosight.llm.batches import LOWER, staged, text_slices
+from geosight.llm.batches import LOWER, text_slices
 from geosight.llm.language_model import mixed
 from geosight.operators.components import component_labels
+from geosight.sources.storage import written_once
 
 SHINGLE_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9995
 #: Most MinHash values for each text.
@@ -176,7 +177,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
                  pa.array([hasher(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "node", "bands"])
 
-    signed = staged(documents.mapInArrow(sign, f"doc_id {key}, node bigint, bands array<bigint>"), "signatures")
+    signed = written_once(documents.mapInArrow(sign, f"doc_id {key}, node bigint, bands array<bigint>"), "signatures")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
@@ -192,7 +193,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     tasks = sets.withColumn("other", other).select(
         F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
         (F.col("block") > F.col("other")).cast("int").alias("side"), "node", "copies", "shingles")
-    compared = staged(
+    compared = written_once(
         tasks.repartition("task").sortWithinPartitions("task").mapInArrow(
             lambda batches: _compare(batches, similarity), "node bigint, links bigint, peer bigint"), "links")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))

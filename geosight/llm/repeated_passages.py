@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geosight.llm.batches import LOWER, staged, text_slices
+from geosight.llm.batches import LOWER, text_slices
 from geosight.llm.language_model import mixed
+from geosight.sources.storage import written_once
 
 #: Words of a passage that counts as repeated, and words that are hashed to select places.
 LENGTH, GRAM = 50, 10
@@ -161,7 +162,7 @@ def _sorted_matches(suffixes: DataFrame, length: int) -> DataFrame:
     rows = suffixes.repartitionByRange(*order)
     while True:
         border = 0 if last else BORDER
-        matches = staged(rows.sortWithinPartitions(*order).mapInArrow(
+        matches = written_once(rows.sortWithinPartitions(*order).mapInArrow(
             lambda batches, border=border: _match(batches, length, border), _FIELDS), "matches")
         hits = matches.where("rep_left + rep_right > 0").drop("ahead", "behind")
         found = hits if found is None else found.unionByName(hits)
@@ -213,7 +214,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
                  pa.array([len(w) for w in words], pa.int64()), pa.array(grams, pa.list_(pa.int64()))],
                 ["doc_id", "node", "n_words", "grams"])
 
-    rows = staged(documents.mapInArrow(
+    rows = written_once(documents.mapInArrow(
         select, f"doc_id {key}, node bigint, n_words bigint, grams array<bigint>"), "places")
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                      F.first("grams").alias("grams"))

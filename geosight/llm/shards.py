@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geosight.llm.batches import staged
+from geosight.sources.storage import written_once
+
 
 SHARDS = 16
 
@@ -26,7 +27,7 @@ def balanced_shards(rows: DataFrame, size: str = "size", shards: int = SHARDS) -
     ``shard`` or ``slot`` are replaced.  An empty table stays empty.
     """
     names = [c for c in rows.columns if c not in ("shard", "slot")]
-    placed = staged(rows.select(*names, F.monotonically_increasing_id().alias("_at")), "shards")
+    placed = written_once(rows.select(*names, F.monotonically_increasing_id().alias("_at")), "shards")
     # The upper bits of the id number the partition, the lower ones the row in it.
     placed = placed.withColumn("_part", F.shiftright("_at", 33))
     totals = placed.groupBy("_part").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows"))
