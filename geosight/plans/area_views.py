@@ -12,8 +12,10 @@ from geosight.config import PERIODS
 from geosight.functions.display import icon_key, natural_key
 from geosight.functions.geometry import web_mercator_pixels
 from geosight.operators.geofence import assign_areas, valid_areas
+from geosight.operators.species import GROUP_KEYS
 from geosight.plans.sightings import REPORT_COLUMNS, load_from
-from geosight.plans.species_reports import area_stats_both, global_stats_both
+from geosight.plans.species_reports import area_stats_both
+from geosight.sources.storage import written_once
 from geosight.sources.tables import read_areas, read_table
 
 PAGE_SIZE = 10
@@ -128,9 +130,12 @@ def page_counts(area_rows: DataFrame, global_rows: DataFrame, areas: DataFrame,
 
 def table_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ten-row pages of every species report (areas and Global, both periods)."""
-    loaded = load_from(spark, data_dir, REPORT_COLUMNS + ("period",))
+    # A report has one row per group, so the groups' keys are enough; both kinds of report read them.
+    loaded = written_once(load_from(spark, data_dir, (*GROUP_KEYS, "lat", "lon", "period")).where("period IS NOT NULL"),
+                          "report-keys")
     areas = read_areas(spark, data_dir)
-    return page_counts(area_stats_both(loaded, areas), global_stats_both(loaded), areas)
+    area_rows = assign_areas(loaded, areas).select("area_name", "period", *GROUP_KEYS).distinct()
+    return page_counts(area_rows, loaded.select("period", *GROUP_KEYS).distinct(), areas)
 
 
 def section_totals(pairs: DataFrame, catalogue: DataFrame, areas: DataFrame) -> DataFrame:
