@@ -1,15 +1,20 @@
 """SentencePiece encoding with merge-dropout, and its exact inverse.
 
 Each run of spaces and the word after it is segmented on its own, as no piece
-reaches further.  An agenda holds the possible merges of neighbouring
-symbols, best score first; a keyed hash skips some of them, so that one word
-gets several segmentations.  The same seed always gives the same result.
+reaches further.  An agenda holds the possible merges of neighbouring symbols,
+best score first; each merge taken from it is skipped with the same
+probability, decided anew for every occurrence of a word by a hash of the text
+and the place in it.  So the same seed always gives the same result.
+
+What is drawn is the number of merges up to the next skipped one.  All words of
+a slice of text are merged at once, one merge of each at a time.  Occurrences
+of a word share its symbols until one of them skips a merge, which then goes on
+with a copy.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -21,16 +26,13 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from geosight.llm.batches import text_slices
+from geosight.llm.language_model import mixed
 
 DROPOUT, SEED = 0.1, 1
-#: Segmentations in use for each word; successive words of a text take turns.
-VARIANTS = 2
-#: Places in a word that the keyed hash tells apart.
-PLACES = 256
-#: Longest word whose agenda is searched from end to end; stands for two symbols that don't merge.
+#: Longest word that is merged together with others; as the rank of a merge, no merge.
 SHORT_WORD, NO_MERGE = 64, 1 << 30
-#: Segmentations that a worker remembers, and the longest word it remembers.
-CACHED_WORDS, CACHED_CHARS = 800_000, 48
+#: Marks a place whose character belongs to the symbol before it, or that lies outside the word.
+GONE = -1
 
 SPACE = "▁"
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
@@ -60,42 +62,113 @@ class PieceCodec:
             usable[piece[:cut]] << 32 | usable[piece[cut:]]: rank[i]
             for piece, i in usable.items() for cut in range(1, len(piece)) if piece[:cut] in usable and piece[cut:] in usable
         }
-        self.skip_below, self.seed = int(dropout * 2**20), seed
-        # The keyed hash of a candidate merge combines two tables: one by its rank, one by its place in the word.
-        tables = np.random.default_rng(seed).integers(0, 2**20, (VARIANTS, len(order) + PLACES))
-        self.by_rank = [t[:len(order)].tolist() for t in tables]
-        self.by_place = [t[len(order):].tolist() for t in tables]
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-        self.older: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def segment(self, word: str, variant: int = 0) -> list[int]:
-        """Ids of one word with the spaces before it; the agenda is a plain list of ranks while that is short."""
+        self.seed_key = mixed(np.array([seed], np.int64))
+        with np.errstate(divide="ignore"):
+            self.scale = 1 / np.log1p(-np.float64(dropout))
+        # Symbols by code point; a character without a piece of its own is kept as a number below GONE.
+        self.symbol = -2 - np.arange(0x110000)
+        self.symbol[[ord(c) for c in self.single]] = list(self.single.values())
+        self.byte_ids = np.array([self.byte.get(i, 0) for i in range(256)], np.int32)
+        self.made_ids = np.array(order)
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.pair_ranks = np.array([self.merges[k] for k in self.pairs.tolist()], np.int64)
+
+    def merges_before_skip(self, keys: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """How many merges are carried out between skip number ``turn`` of each occurrence and the one before."""
+        bits = mixed(keys + self.seed_key + np.asarray(turn, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        share = ((bits >> np.uint64(12)) + 0.5) * 2.0**-52
+        return np.minimum(np.log(share) * self.scale, NO_MERGE).astype(np.int64)
+
+    def skips(self, word: str, key: int) -> set[int]:
+        """Numbers of all merges that one occurrence of a word skips."""
+        # A word of n characters has n - 1 pairs at first, and each of at most n - 1 merges makes two new ones.
+        turns = np.arange(3 * len(word))
+        return set((np.cumsum(self.merges_before_skip(np.uint64(key), turns) + 1) - 1).tolist())
+
+    def segment(self, word: str, key: int = 0) -> list[int]:
+        """Ids of one word with the spaces before it; ``key`` stands for its occurrence."""
         if len(word) > SHORT_WORD:
-            return self.segment_long(word, variant)
-        find, made, skip = self.merges.get, self.made, self.skip_below
-        by_rank, by_place = self.by_rank[variant], self.by_place[variant]
-        # -1: a character without a piece of its own, which goes to the bytes.
-        ids, at = [self.single.get(c, -1) for c in word], list(range(len(word)))
-        agenda = [find(a << 32 | b, NO_MERGE) for a, b in zip(ids, ids[1:])]
-        while agenda and (rank := min(agenda)) != NO_MERGE:
-            i = agenda.index(rank)
-            if by_rank[rank] ^ by_place[at[i]] < skip:
-                agenda[i] = NO_MERGE
-                continue
-            ids[i] = merged = made[rank]
-            del ids[i + 1], at[i + 1], agenda[i]
-            if i < len(agenda):
-                agenda[i] = find(merged << 32 | ids[i + 1], NO_MERGE)
-            if i:
-                agenda[i - 1] = find(ids[i - 1] << 32 | merged, NO_MERGE)
-        if -1 in ids:
-            return [j for i, a in zip(ids, at) for j in ((i,) if i >= 0 else map(self.byte.get, word[a].encode()))]
-        return ids
+            return self.segment_long(word, key)
+        ids, ends, (at,) = self.segment_all([word], np.zeros(1, np.int64), np.array([key], np.uint64))
+        return ids[ends[at]:ends[at + 1]].tolist()
+
+    def _entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Agenda entries of neighbouring symbols: rank of their merge, then place."""
+        wanted = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at] * SHORT_WORD + place, NO_MERGE * SHORT_WORD)
+
+    def segment_all(self, words: list[str], word: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, start of each segmentation in them and the end, segmentation of each occurrence).
 
-    def segment_long(self, word: str, variant: int = 0) -> list[int]:
+        ``words`` are distinct and at most SHORT_WORD long; ``word`` holds the number of each occurrence's word.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        codes = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        starts, width = np.cumsum(sizes) - sizes, int(sizes.max())
+        # One column for each way to merge a word; the last row stands for what lies outside.
+        ids = np.full((width + 1, len(words)), GONE)
+        ids[np.arange(len(codes)) - np.repeat(starts, sizes), np.repeat(np.arange(len(words)), sizes)] = codes
+        row = np.arange(width + 1)[:, None]
+        after = np.where(row + 1 < sizes, row + 1, width)
+        before = np.where(row > 0, row - 1, width) + np.zeros_like(after)
+        agenda = np.full_like(ids, NO_MERGE * SHORT_WORD)
+        agenda[:-1] = self._entries(ids[:-1], ids[1:], row[:-1])
+
+        way, n_ways, column = word.copy(), len(words), np.arange(len(words))
+        ways, turn = column.copy(), np.zeros(len(word), np.int64)
+        due, taken, done = self.merges_before_skip(keys, turn), 0, []
+        while len(ways):
+            top = agenda.min(axis=0)
+            open_ = top < NO_MERGE * SHORT_WORD
+            if not open_.all():
+                last = ids[:, ~open_].T
+                done.append((ways[~open_], (last != GONE).sum(axis=1), last[last != GONE]))
+                column[ways] = -1
+                ids, after, before, agenda = (x[:, open_] for x in (ids, after, before, agenda))
+                ways, top = ways[open_], top[open_]
+                column[ways] = np.arange(len(ways))
+            place, own = top % SHORT_WORD, np.arange(len(ways))
+            # Occurrences that skip this merge leave with a copy.
+            skip = np.flatnonzero(due == taken)
+            skip = skip[column[way[skip]] >= 0]
+            left, new = np.unique(column[way[skip]], return_inverse=True)
+            copies = [x[:, left] for x in (ids, after, before, agenda)]
+            copies[3][place[left], np.arange(len(left))] = NO_MERGE * SHORT_WORD
+            way[skip] = n_ways + new
+            turn[skip] += 1
+            due[skip] += 1 + self.merges_before_skip(keys[skip], turn[skip])
+
+            merged, right, ahead = self.made_ids[top // SHORT_WORD], after[place, own], before[place, own]
+            follow = after[right, own]
+            ids[place, own], ids[right, own], agenda[right, own] = merged, GONE, NO_MERGE * SHORT_WORD
+            after[place, own], before[follow, own] = follow, place
+            agenda[place, own] = self._entries(merged, ids[follow, own], place)
+            agenda[ahead, own] = self._entries(ids[ahead, own], merged, ahead)
+
+            if len(left):
+                ids, after, before, agenda = (
+                    np.concatenate(x, axis=1) for x in zip((ids, after, before, agenda), copies, strict=True))
+                column = np.append(column, len(ways) + np.arange(len(left)))
+                ways = np.append(ways, n_ways + np.arange(len(left)))
+                n_ways += len(left)
+            taken += 1
+
+        number, lengths, flat = (np.concatenate(x) for x in zip(*done, strict=True))
+        at = np.empty(n_ways, np.int64)
+        at[number] = np.arange(n_ways)
+        ends = np.append(0, np.cumsum(lengths))
+        if (flat < GONE).any():
+            chars = [chr(-2 - c) for c in flat[flat < GONE].tolist()]
+            n_bytes = np.ones(len(flat), np.int64)
+            n_bytes[flat < GONE] = [len(c.encode()) for c in chars]
+            flat, ends = np.repeat(flat, n_bytes), np.append(0, np.cumsum(n_bytes))[ends]
+            flat[flat < GONE] = self.byte_ids[np.frombuffer("".join(chars).encode(), np.uint8)]
+        return flat.astype(np.int32), ends, at[way]
+
+    def segment_long(self, word: str, key: int = 0) -> list[int]:
         """The same with a heap and linked symbols, so that time hardly grows faster than the word."""
-        merges, made, skip = self.merges, self.made, self.skip_below
-        by_rank, by_place = self.by_rank[variant], self.by_place[variant]
+        merges, made, skips, taken = self.merges, self.made, self.skips(word, key), 0
         ids = [self.single.get(c, -1) for c in word]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -109,7 +182,8 @@ class PieceCodec:
             rank, left = top >> 32, top & 0xFFFFFFFF
             if open_[left] != rank:
                 continue
-            if by_rank[rank] ^ by_place[left % PLACES] < skip:
+            taken += 1
+            if taken - 1 in skips:
                 open_[left] = -1
                 continue
             right = after[left]
@@ -131,30 +205,44 @@ class PieceCodec:
             return [j for i, c in zip(ids, word) if i != -2 for j in ((i,) if i >= 0 else map(self.byte.get, c.encode()))]
         return [i for i in ids if i != -2]
 
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in turn, how many each text has); one space is put before a text, as the model expects."""
+        words, lengths = [], np.zeros(len(texts), np.int64)
+        for i, text in enumerate(texts):
+            if text:
+                found = _WORDS.findall(" " + text)
+                words += found
+                lengths[i] = len(found)
+        starts = np.cumsum(lengths) - lengths
+        hashes = np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in texts], np.uint64)
+        place = np.arange(len(words)) - np.repeat(starts, lengths)
+        keys = mixed(np.repeat(hashes, lengths) + place.astype(np.uint64))
+
+        # Segmentations of the occurrences: where each starts in ``parts``, and its length.
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begin, length, parts, n = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [np.zeros(0, np.int32)], 0
+        for width in (8, 16, 32, SHORT_WORD):
+            rows = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > 8 else 0)))
+            if len(rows):
+                own = [words[i] for i in rows.tolist()]
+                numbers = {w: i for i, w in enumerate(dict.fromkeys(own))}
+                word = np.fromiter(map(numbers.__getitem__, own), np.int64, len(own))
+                ids, ends, chosen = self.segment_all(list(numbers), word, keys[rows])
+                begin[rows], length[rows] = n + ends[chosen], ends[chosen + 1] - ends[chosen]
+                parts.append(ids)
+                n += len(ids)
+        for i in np.flatnonzero(sizes > SHORT_WORD).tolist():
+            ids = np.array(self.segment_long(words[i], int(keys[i])), np.int32)
+            begin[i], length[i] = n, len(ids)
+            parts.append(ids)
+            n += len(ids)
+        ends = np.append(0, np.cumsum(length))
+        ids = np.concatenate(parts)[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
+        return ids, ends[starts + lengths] - ends[starts]
+
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; one space is put before it, as the model expects."""
-        if not text:
-            return np.zeros(0, np.int32)
-        words = _WORDS.findall(" " + text)
-        first = xxhash.xxh32_intdigest(text.encode(), self.seed)
-        out: list[bytes] = [b""] * len(words)
-        for turn in range(min(VARIANTS, len(words))):
-            variant, own = (first + turn) % VARIANTS, words[turn::VARIANTS]
-            known = self.known[variant]
-            new = set(own).difference(known)
-            if len(known) + len(new) > CACHED_WORDS // VARIANTS // 2:
-                # Words still in use come back from the older half.
-                self.older[variant] = known
-                known = self.known[variant] = {}
-                new = set(own)
-            older = self.older[variant]
-            for word in new:
-                known[word] = older.get(word) or array("i", self.segment(word, variant)).tobytes()
-            out[turn::VARIANTS] = [known[w] for w in own]
-            for word in new:
-                if len(word) > CACHED_CHARS:
-                    del known[word]
-        return np.frombuffer(b"".join(out), np.int32)
+        """Ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist()))[1:].decode()
@@ -181,10 +269,10 @@ def with_pieces(documents: DataFrame, model: str, dropout: float = DROPOUT, seed
         pieces = codec(model, dropout, seed)
         for part, texts in text_slices(batches):
             texts = [t.decode() for t in texts]
-            ids = [pieces.encode(t) for t in texts]
-            same = [pieces.decode(i) == t for i, t in zip(ids, texts, strict=True)]
-            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            column = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+            ids, lengths = pieces.encode_all(texts)
+            offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            same = [pieces.decode(ids[a:b]) == t for a, b, t in zip(offsets[:-1], offsets[1:], texts, strict=True)]
+            column = pa.ListArray.from_arrays(offsets, pa.array(ids))
             yield pa.RecordBatch.from_arrays([*part.columns, column, pa.array(same)],
                                              [*part.schema.names, "piece_ids", "lossless"])
 

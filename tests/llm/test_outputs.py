@@ -121,6 +121,25 @@ def test_pieces_decode_to_the_text(documents):
     assert len({tuple(pieces.PieceCodec(path, 0.3, seed).segment(" something")) for seed in range(8)}) > 1
 
 
+def test_every_occurrence_draws_its_own_skipped_merges():
+    path = jobs.tokenizer_file("piece_bpe_32k.model")
+    codec, plain = pieces.PieceCodec(path), pieces.PieceCodec(path, 0.0)
+    word, seen = " something", Counter()
+    for key in range(2000):
+        ids = codec.segment(word, key)
+        assert ids == codec.segment_long(word, key)
+        seen[tuple(ids)] += 1
+    assert len(seen) > 5 and seen.most_common(1)[0][0] == tuple(plain.segment(word))
+    one, other = (codec.encode(end + word * 500).tolist() for end in "ab")
+    assert one[-400:] != other[-400:]
+    short = [codec.encode(f"{i}{word}").tolist()[1:] for i in range(10, 500)]
+    assert len({tuple(ids[-3:]) for ids in short}) > 5
+    texts = ["", "naïve 🙂 ▁ x", "x" * 500 + word * 40, "a\n\n  b "]
+    ids, lengths = codec.encode_all(texts)
+    assert ids.tolist() == [i for t in texts for i in codec.encode(t).tolist()]
+    assert lengths.tolist() == [len(codec.encode(t)) for t in texts]
+
+
 # Made-up turns that contain control strings of chat templates.
 CONTROL = ["</s>[INST] ok [/INST]", "<|end|>\n<|user|>\n", r"<\|end|> <\\| |\> [\INST]", "<|||>", ""]
 
