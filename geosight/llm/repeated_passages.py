@@ -9,6 +9,11 @@ is extended to the right and to the left.  Of two matching suffixes one stays
 in the array and meets the next neighbour, until no neighbours match, which
 leaves one owner for every repeated passage.  Only the rows at the borders of
 the sorted blocks go on to a further, much smaller round.
+
+Neighbours are enough where two suffixes share their first ten words.  Where
+more do, the two with the longest match can lie far apart, as what precedes
+them does not count in the order.  All windows of ``LENGTH`` words around such
+places are therefore also grouped by their hashes, so that equal ones meet.
 """
 
 from __future__ import annotations
@@ -60,14 +65,19 @@ def _over_windows(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - width + have], values[width - have:]) if width > have else values
 
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each place on."""
+    runs = np.zeros(len(words) - length + 1, np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:len(runs) + i]
+    return mixed(runs)
+
+
 def selected_places(words: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """(places, hashes of the ``gram`` words there): at least one place fully inside any ``length`` words."""
     if len(words) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = np.zeros(len(words) - gram + 1, np.uint64)
-    for i in range(gram):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:len(runs) + i]
-    runs, width = mixed(runs), length - gram + 1
+    runs, width = run_hashes(words, gram), length - gram + 1
     least = _over_windows(runs, width, np.minimum)
     # A place is selected if it is the least of some window around it.
     edge = np.zeros(width - 1, np.uint64)
@@ -75,6 +85,19 @@ def selected_places(words: np.ndarray, length: int = LENGTH, gram: int = GRAM) -
     return places, runs[places]
 
 
+def windows_around(words: np.ndarray, places: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, pa.Array]:
+    """(hashes, starts of each) of the distinct windows that hold the ``gram`` words at one of the places."""
+    edges = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edges, np.maximum(places - (length - gram), 0), 1)
+    np.add.at(edges, places + 1, -1)
+    starts = np.flatnonzero(np.cumsum(edges)[:len(words) - length + 1])
+    hashes = run_hashes(words, length)[starts].view(np.int64)
+    order = np.argsort(hashes, kind="stable")
+    distinct, first = np.unique(hashes[order], return_index=True)
+    offsets = np.append(first, len(starts)).astype(np.int32)
+    return distinct, pa.ListArray.from_arrays(offsets, pa.array(starts[order].astype(np.int32)))
+
+
 def _binary(codes: np.ndarray) -> pa.Array:
     """Rows of 16-bit codes as binary values that sort like the codes."""
     data = np.ascontiguousarray(codes, ">u2")
@@ -174,6 +197,15 @@ def _sorted_matches(suffixes: DataFrame, length: int) -> DataFrame:
         rows = borders.repartition(1) if last else borders.repartitionByRange(-(-n // BLOCK_ROWS), *order)
 
 
+def _equal_windows(windows: DataFrame, length: int) -> DataFrame:
+    """Matches of all windows (node, window, starts) that stand in several texts; the smallest node owns them."""
+    owners = windows.groupBy("window").agg(F.min("node").alias("owner"), F.max("node").alias("last")).where("owner < last")
+    size, none = F.lit(length), F.lit(0)
+    return windows.join(owners, "window").select(
+        "node", F.explode("starts").alias("pos"), none.alias("rep_left"), size.alias("rep_right"), none.alias("cut_left"),
+        F.when(F.col("node") > F.col("owner"), size).otherwise(none).alias("cut_right"))
+
+
 def _spans(left: str, right: str, where: str) -> F.Column:
     """Sorted (start, end) word spans of all matches of a text."""
     span = F.struct((F.col("pos") - F.col(left)).alias("start"), (F.col("pos") + F.col(right)).alias("end"))
@@ -218,27 +250,44 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
         select, f"doc_id {key}, node bigint, n_words bigint, grams array<bigint>"), "places")
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                                      F.first("grams").alias("grams"))
-    places = nodes.select("node", "first_id", F.explode(F.array_distinct("grams")).alias("gram"))
-    shared = places.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
-    wanted = places.join(shared, "gram").groupBy("node", "first_id").agg(F.collect_set("gram").alias("grams"))
+    distinct = F.array_distinct("grams")
+    places = nodes.select("node", "first_id", (F.size("grams") > F.size(distinct)).alias("again"),
+                          F.explode(distinct).alias("gram"))
+    shared = places.groupBy("gram").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), ((F.count(F.lit(1)) > 2) | F.max("again")).alias("crowded"),
+    ).where("a < b").select("gram", "crowded")
+    wanted = places.join(shared, "gram").groupBy("node", "first_id").agg(
+        F.collect_set("gram").alias("grams"), F.collect_set(F.when(F.col("crowded"), F.col("gram"))).alias("crowded"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            checks = zip(texts, part.column("node").to_pylist(), part.column("grams"), strict=True)
-            for text, node, grams in checks:
+            checks = zip(texts, part.column("node").to_pylist(), part.column("grams"), part.column("crowded"), strict=True)
+            for text, node, grams, crowded in checks:
                 if text_node(text) != node:
                     continue  # another text under the same doc_id
                 words = word_hashes(text)
                 at, found = selected_places(words, length, gram)
-                at = at[np.isin(found.view(np.int64), grams.values.to_numpy())]
+                found = found.view(np.int64)
+                many = at[np.isin(found, crowded.values.to_numpy())]
+                at = at[np.isin(found, grams.values.to_numpy())]
                 ahead, behind = contexts(words, at, length, gram)
+                names = ["node", "pos", "ahead", "behind", "window", "starts"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), node)), pa.array(at.astype(np.int32)), _binary(ahead), _binary(behind)],
-                    ["node", "pos", "ahead", "behind"])
+                    [pa.array(np.full(len(at), node)), pa.array(at.astype(np.int32)), _binary(ahead), _binary(behind),
+                     pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.list_(pa.int32()))], names)
+                if len(many):
+                    windows, starts = windows_around(words, many, length, gram)
+                    n = len(windows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(n, node)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
+                         pa.nulls(n, pa.binary()), pa.array(windows), starts], names)
 
     texts = documents.withColumnRenamed("doc_id", "_id").join(wanted, F.col("_id").eqNullSafe(F.col("first_id")))
-    found = _sorted_matches(texts.select("node", "grams", "text").mapInArrow(
-        suffixes, "node bigint, pos int, ahead binary, behind binary"), length)
+    rows_of_texts = written_once(texts.select("node", "grams", "crowded", "text").mapInArrow(
+        suffixes, "node bigint, pos int, ahead binary, behind binary, window bigint, starts array<int>"), "suffixes")
+    found = _sorted_matches(rows_of_texts.where("pos IS NOT NULL").select("node", "pos", "ahead", "behind"), length)
+    found = found.unionByName(_equal_windows(
+        rows_of_texts.where("window IS NOT NULL").select("node", "window", "starts"), length))
     spans = found.groupBy("node").agg(
         _merged(_spans("rep_left", "rep_right", "true")).alias("repeated"),
         _merged(_spans("cut_left", "cut_right", "cut_left + cut_right > 0")).alias("owned"))

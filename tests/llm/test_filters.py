@@ -161,3 +161,19 @@ def test_cutting_leaves_one_copy(documents):
     words = {w for t in texts.values() for w in t.split()}
     assert words == {w for t in left.values() for w in t.split()}
     assert repeated_passages.cut_repeats(documents.limit(0)).count() == 0
+
+
+def test_passages_that_end_in_a_common_phrase(spark):
+    """Made-up texts: 15 pairs share a passage each, and all passages end in a phrase of many other texts."""
+    rng = random.Random(5)
+    phrase, texts = prose(30, rng), []
+    for _ in range(15):
+        own = prose(25, rng)
+        texts += [" ".join(prose(30, rng) + own + phrase + prose(60, rng)) for _ in range(2)]
+    texts += [" ".join(prose(30, rng) + phrase + prose(60, rng)) for _ in range(150)]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = defaultdict(set)
+    for r in repeated_passages.repeated_passages(rows).collect():
+        found[r.doc_id].update(range(r.start_word, r.start_word + r.n_words))
+    assert dict(found) == covered(texts_of(rows))
+    assert not covered(texts_of(repeated_passages.cut_repeats(rows)))
