@@ -177,3 +177,10 @@ def test_passages_that_end_in_a_common_phrase(spark):
         found[r.doc_id].update(range(r.start_word, r.start_word + r.n_words))
     assert dict(found) == covered(texts_of(rows))
     assert not covered(texts_of(repeated_passages.cut_repeats(rows)))
+
+
+def test_one_word_repeated_for_more_than_a_block(spark):
+    texts = [" ".join(["same"] * 120_000), " ".join(["other", *["same"] * 60])]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = repeated_passages.repeated_passages(rows).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 120_000), (1, 1, 60)]
