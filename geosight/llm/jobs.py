@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from geosight.config import new_run_dir
 from geosight.llm import (
-    decontamination, language_model, main_text, near_duplicates, pieces, quality_rules, repeated_passages, shards,
-    token_files,
+    decontamination, language_id, language_model, main_text, near_duplicates, pieces, quality_rules, repeated_passages,
+    shards, token_files,
 )
 
 
@@ -74,3 +74,9 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of every document."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model of two thirds of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    return language_id.language_report(table(spark, data_dir, "documents"), fold == 1)
