@@ -1,4 +1,4 @@
-"""Keyed deduplication and insert-if-absent loads."""
+"""Keyed deduplication."""
 
 from __future__ import annotations
 
@@ -21,9 +21,3 @@ def first_by_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[str],
     cols = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in order]
     w = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
-
-def new_keys_only(incoming: DataFrame, stored: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not yet in ``stored`` (the insert-if-absent rule)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return incoming.join(stored.select(*keys).distinct(), keys, "left_anti")

@@ -46,7 +46,7 @@ def species_aggregates(df: DataFrame, scope: Sequence[str], with_position: bool
     ``{league}_rank_1`` flags and, when ``with_position``, lat and lon.
     """
     aggs = [
-        F.count("pokemon_id").alias("count_poke"),
+        F.count(F.lit(1)).alias("count_poke"),
         F.avg("level").alias("avg_level"),
         F.try_divide(F.sum("iv").cast("double"), F.count("iv")).alias("avg_iv"),
     ]
@@ -75,7 +75,7 @@ def add_share(groups: DataFrame, scope: Sequence[str], share: str = SHARE_OF_TOT
     if share == SHARE_OF_TOTAL:
         denom = F.sum("count_poke").over(w)
     elif share == SHARE_OF_GROUPS:
-        denom = F.count("pokemon_id").over(w)
+        denom = F.count(F.lit(1)).over(w)
     else:
         raise ValueError(f"unknown share {share!r}")
     return groups.withColumn("percentage", _rate(F.col("count_poke"), denom))

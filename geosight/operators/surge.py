@@ -45,8 +45,17 @@ def all_metrics_by_hour(df: DataFrame, expire: str = "expire_timestamp") -> Data
     Expects a ``period`` column.  One aggregation computes the five counters
     per (period, hour); the result is unpivoted to long form.
     """
-    wide = df.groupBy("period", utc_hour(expire).alias("hourly_date")).agg(
+    return long_metrics(metrics_by_hour(df, expire))
+
+
+def metrics_by_hour(df: DataFrame, expire: str = "expire_timestamp") -> DataFrame:
+    """(period, hourly_date, one counter per metric); the rows may be a stream."""
+    return df.groupBy("period", utc_hour(expire).alias("hourly_date")).agg(
         *[F.count_if(metric_predicate(name)).alias(name) for name in METRICS]
     )
+
+
+def long_metrics(wide: DataFrame) -> DataFrame:
+    """:func:`metrics_by_hour` with one row per metric, without zero counts."""
     long = wide.unpivot(["period", "hourly_date"], list(METRICS), "metric", "n")
     return long.where(F.col("n") > 0).select("metric", "period", "hourly_date", "n")

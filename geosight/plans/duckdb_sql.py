@@ -469,7 +469,7 @@ UNION ALL
 SELECT '^mr\\. ', pokemon_id, name FROM lookup WHERE regexp_matches(name, '(?i)^mr\\. ')"""
 
 WIDE_GEOFENCE_LINES = f"""WITH {AREA_CHECK_CTE}
-SELECT area_name,
+SELECT DISTINCT area_name,
   'AreaName,' || array_to_string(list_transform(range(1, len(toks) + 1),
       lambda i: 'Lat' || CAST(i AS VARCHAR) || ',Lon' || CAST(i AS VARCHAR)), ',') AS header,
   CASE WHEN regexp_matches(area_name, '[,"\\r\\n]') THEN '"' || replace(area_name, '"', '""') || '"'

@@ -33,7 +33,8 @@ def wide_lines(areas: DataFrame) -> DataFrame:
     """(area_name, header, line): each valid ring as one wide CSV row with its own header.
 
     The header is ``AreaName,Lat1,Lon1,...,LatN,LonN`` with N the vertex count
-    including the closing vertex; numbers keep their original text.
+    including the closing vertex; numbers keep their original text.  Rings that
+    differ only in white space give one row.
     """
     valid = valid_areas(areas)
     header = F.concat_ws(
@@ -46,7 +47,7 @@ def wide_lines(areas: DataFrame) -> DataFrame:
     )
     values = F.array_join(F.transform("ring", lambda v: F.concat_ws(",", v["lat_text"], v["lon_text"])), ",")
     line = F.concat_ws(",", _csv_field(F.col("area_name")), values)
-    return valid.select("area_name", header.alias("header"), line.alias("line"))
+    return valid.select("area_name", header.alias("header"), line.alias("line")).distinct()
 
 
 def ring_id(line: F.Column) -> F.Column:
@@ -130,10 +131,10 @@ def wide_to_rings(wide: DataFrame) -> DataFrame:
 
 
 def outlines_geojson(areas: DataFrame) -> DataFrame:
-    """(area_name, geometry): each valid ring as a GeoJSON Polygon, longitude first."""
+    """(area_name, geometry): each distinct valid ring as a GeoJSON Polygon, longitude first."""
     coords = F.transform("ring", lambda v: F.array(v["lon"], v["lat"]))
     geometry = F.to_json(F.struct(F.lit("Polygon").alias("type"), F.array(coords).alias("coordinates")))
-    return valid_areas(areas).select("area_name", geometry.alias("geometry"))
+    return valid_areas(areas).select("area_name", geometry.alias("geometry")).distinct()
 
 
 def area_outlines_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,7 @@ def catalogue_areas(catalogue: DataFrame, areas: DataFrame) -> DataFrame:
     names = valid_areas(areas).select("area_name").distinct().withColumn("has_polygon", F.lit(True))
     rows = catalogue.dropDuplicates(["section", "area_name"])
     return (
-        rows.join(F.broadcast(names), "area_name", "left")
+        rows.join(names, "area_name", "left")
         .select("section", "area_name", "label", "position",
                 F.coalesce("has_polygon", F.lit(False)).alias("has_polygon"))
     )

@@ -52,15 +52,24 @@ def area_stats_both(loaded_with_period: DataFrame, areas: DataFrame) -> DataFram
     Expects a ``period`` column; rows with NULL period are ignored.  Each
     period keeps its own ``percentage`` denominator.
     """
+    return finished_area_stats(area_groups(loaded_with_period, areas))
+
+
+def area_groups(loaded_with_period: DataFrame, areas: DataFrame) -> DataFrame:
+    """Counts and means of every (period, area_name, pokemon_id, form); the rows may be a stream."""
     pairs = assign_areas(loaded_with_period.where(F.col("period").isNotNull()), areas)
-    groups = add_rates(species_aggregates(pairs, ["period", "area_name"], with_position=True))
+    return species_aggregates(pairs, ["period", "area_name"], with_position=True)
+
+
+def finished_area_stats(groups: DataFrame) -> DataFrame:
+    """:func:`area_groups` with rates and shares, in report order."""
     w = Window.partitionBy("period", "area_name")
     by_total = _rate(F.col("count_poke"), F.sum("count_poke").over(w))
-    by_groups = _rate(F.col("count_poke"), F.count("pokemon_id").over(w))
+    by_groups = _rate(F.col("count_poke"), F.count(F.lit(1)).over(w))
     share = F.lit(None).cast("double")
     for period, kind in AREA_SHARE.items():
         share = F.when(F.col("period") == period, by_total if kind == SHARE_OF_TOTAL else by_groups).otherwise(share)
-    return groups.withColumn("percentage", share).select("period", "area_name", *AREA_REPORT_COLUMNS)
+    return add_rates(groups).withColumn("percentage", share).select("period", "area_name", *AREA_REPORT_COLUMNS)
 
 
 def global_stats_both(loaded_with_period: DataFrame) -> DataFrame:

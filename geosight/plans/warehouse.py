@@ -1,7 +1,7 @@
 """Warehouse loads: insert-if-absent copies of the raw extracts into Parquet tables.
 
 Each load keeps one row per key (the first copy by ``updated``), drops keys
-already stored (an anti join against the table's key column) and appends the
+already stored (an anti join with the table's bucketed keys) and appends the
 rest, so replaying a load, or loading a superset, adds only new keys.  The
 sightings table is partitioned by UTC expiry date so time-window reports
 prune files; the raid log is partitioned by extraction batch so a replayed
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from geosight.config import DEFAULT_WINDOW, EVENT, EventWindow, new_run_dir
 from geosight.functions.quality import rank_one_flags
 from geosight.functions.time import period_filter, utc_date
-from geosight.operators.dedup import first_by_key, new_keys_only
+from geosight.operators.dedup import first_by_key
 from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings, tie_hash
+from geosight.sources.keys import KeyTable
 from geosight.sources.schemas import FLAG_COLUMNS, RAW_SCHEMAS
 from geosight.sources.storage import path_exists
 from geosight.sources.tables import read_table
@@ -44,19 +45,24 @@ def cluster_by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", F.col(EXPIRE_PARTITION))
 
 
-def _insert_if_absent(spark: SparkSession, incoming: DataFrame, table: str, key: str,
+def _insert_if_absent(spark: SparkSession, arrivals: DataFrame, incoming: DataFrame, table: str, key: str,
                       partition_by: Sequence[str] = (), layout=None) -> None:
-    """Append rows whose key is not yet in the Parquet table at ``table``."""
-    fresh = incoming
-    if path_exists(spark, table):
-        # An earlier load may have stored no row, so the schema can't be left to the files.
-        fresh = new_keys_only(incoming, spark.read.schema(incoming.schema).parquet(table), key)
+    """Append rows whose key is not yet in the Parquet table at ``table``.
+
+    ``incoming`` has one row for each key of ``arrivals``.  One load at a time
+    may write a table; one that stopped half-way is noticed by the next.
+    """
+    keys = KeyTable(spark, table, key, incoming.schema[key].dataType.simpleString())
+    fresh, new_keys = keys.absent(incoming), keys.absent(arrivals.select(key).distinct())
+    load = keys.start_load()
     if layout is not None:
         fresh = layout(fresh)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table)
+    keys.add(new_keys, load)
+    keys.end_load(load)
 
 
 def read_stored(spark: SparkSession, table: str, columns: Sequence[str], schema: StructType) -> DataFrame:
@@ -66,7 +72,8 @@ def read_stored(spark: SparkSession, table: str, columns: Sequence[str], schema:
 def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Insert-if-absent load of raw sightings into the warehouse table at ``table``."""
     incoming = loaded_sightings(raw).withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp"))
-    _insert_if_absent(spark, incoming, table, "id", [EXPIRE_PARTITION], cluster_by_day)
+    arrivals = raw.where(F.col("atk_iv").isNotNull())
+    _insert_if_absent(spark, arrivals, incoming, table, "id", [EXPIRE_PARTITION], cluster_by_day)
     return read_stored(spark, table, WAREHOUSE_COLUMNS, incoming.schema)
 
 
@@ -96,7 +103,7 @@ def load_sightings(spark: SparkSession, data_dir: str, table: str | None = None)
 def load_spawnpoints_into(spark: SparkSession, spawnpoints: DataFrame, table: str) -> DataFrame:
     incoming = first_by_key(spawnpoints.select(*SPAWNPOINT_COLUMNS), "id",
                             ["updated", "last_seen", "lat", "lon", "despawn_sec"])
-    _insert_if_absent(spark, incoming, table, "id")
+    _insert_if_absent(spark, spawnpoints, incoming, table, "id")
     return read_stored(spark, table, SPAWNPOINT_COLUMNS, incoming.schema)
 
 
@@ -108,7 +115,7 @@ def load_spawnpoints(spark: SparkSession, data_dir: str, table: str | None = Non
 
 def load_incidents_into(spark: SparkSession, incidents: DataFrame, table: str) -> DataFrame:
     incoming = first_by_key(incidents.select(*INCIDENT_COLUMNS), "id", ["updated", "expiration", "start"])
-    _insert_if_absent(spark, incoming, table, "id")
+    _insert_if_absent(spark, incidents, incoming, table, "id")
     return read_stored(spark, table, INCIDENT_COLUMNS, incoming.schema)
 
 

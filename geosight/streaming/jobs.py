@@ -10,23 +10,24 @@ instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from geosight.config import DEFAULT_WINDOW, EVENT, NON_EVENT, EventWindow, new_run_dir
+from geosight.config import DEFAULT_WINDOW, EventWindow, new_run_dir
 from geosight.functions.quality import iv_score, rank_one_flags
 from geosight.functions.time import period_of
-from geosight.operators.geofence import assign_areas
-from geosight.operators.species import AREA_REPORT_COLUMNS, COUNTERS, SHARE_OF_TOTAL, _rate
-from geosight.operators.surge import all_metrics_by_hour
-from geosight.plans.sightings import COPY_ORDER, WAREHOUSE_COLUMNS, tie_hash
-from geosight.plans.species_reports import AREA_SHARE
+from geosight.operators.surge import long_metrics, metrics_by_hour
+from geosight.plans.sightings import COPY_ORDER, REPORT_COLUMNS, WAREHOUSE_COLUMNS, tie_hash
+from geosight.plans.species_reports import area_groups, finished_area_stats
 from geosight.plans.warehouse import INCIDENT_COLUMNS, append_gym_raids_into, read_raid_log
 from geosight.sources.schemas import RAW_SCHEMAS
-from geosight.sources.storage import is_directory
+from geosight.sources.storage import is_directory, path_exists
 from geosight.sources.tables import read_areas, table_path
-from geosight.streaming.sinks import InsertIfAbsent, VersionedState, read_batches
+from geosight.streaming.sinks import InsertIfAbsent, read_batches, with_batch
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None,
@@ -56,10 +57,11 @@ def extract_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
     return data_dir.rstrip("/"), f"{table}.parquet"
 
 
-def drain(stream: DataFrame, sink, checkpoint: str) -> None:
+def drain(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
     """Process everything available through ``sink`` and stop; progress is kept in ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(sink)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -77,15 +79,36 @@ def enrich_sightings(batch: DataFrame, window: EventWindow = DEFAULT_WINDOW) ->
     )
 
 
-def sightings_sink(table: str, on_new=None) -> InsertIfAbsent:
-    return InsertIfAbsent(table, "id", COPY_ORDER, enrich_sightings, on_new)
+def sightings_sink(table: str, columns: Sequence[str] = (), look_up: bool = True) -> InsertIfAbsent:
+    """Sink for raw sightings that stores ``columns`` (by default all) of the first copy of each id."""
+    def prepare(batch: DataFrame) -> DataFrame:
+        rows = enrich_sightings(batch)
+        return rows.select("id", *COPY_ORDER, *columns) if columns else rows
+
+    return InsertIfAbsent(table, "id", COPY_ORDER, prepare, look_up)
 
 
 def run_sightings_ingest(spark: SparkSession, source: str, run_dir: str,
-                         max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
-    """Ingest sightings insert-if-absent by id; returns the warehouse table."""
+                         max_files_per_trigger: int | None = None, file_pattern: str | None = None,
+                         remember: str | None = None) -> DataFrame:
+    """Ingest sightings insert-if-absent by id; returns the warehouse table.
+
+    By default rows are loaded however late they come, and looked up among
+    all stored ids.  ``remember`` (such as "3 days") bounds that memory for
+    endless streams: an id is forgotten so long after its first copy, by the
+    time of update, and rows that are later than that are left out.  Where
+    copies arrive together, any one of them is kept.  Keep to one choice for
+    the life of a table.
+    """
     table = f"{run_dir}/sightings"
-    drain(raw_stream(spark, source, "sightings", max_files_per_trigger, file_pattern), sightings_sink(table), f"{run_dir}/_checkpoint")
+    stream = raw_stream(spark, source, "sightings", max_files_per_trigger, file_pattern)
+    if remember:
+        stream = (
+            stream.where(F.col("atk_iv").isNotNull())
+            .withColumn("_time", F.timestamp_seconds("updated")).withWatermark("_time", remember)
+            .dropDuplicatesWithinWatermark(["id"]).drop("_time")
+        )
+    drain(stream, sightings_sink(table, look_up=not remember), f"{run_dir}/_checkpoint")
     schema = enrich_sightings(spark.createDataFrame([], RAW_SCHEMAS["sightings"])).schema
     return read_batches(spark, table, schema).select(*WAREHOUSE_COLUMNS)
 
@@ -134,66 +157,38 @@ def stream_gym_raid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_gym_raid_log(spark, folder, new_run_dir(spark, "stream-raids"), file_pattern=pattern)
 
 
-# Additive partial aggregates of the area species report.
-AREA_STATE_KEYS = ("period", "area_name", "pokemon_id", "form")
-AREA_STATE_SUMS = (
-    "count_poke", "level_sum", "level_n", "iv_sum", "iv_n", "lat_sum", "lon_sum", "pos_n",
-) + tuple(name for name, _, _, _ in COUNTERS)
-_STATE_TYPES = {"period": "string", "area_name": "string", "pokemon_id": "int", "form": "int",
-                "iv_sum": "decimal(38,2)", "lat_sum": "double", "lon_sum": "double"}
-AREA_STATE_SCHEMA = ", ".join(f"{c} {_STATE_TYPES.get(c, 'bigint')}" for c in AREA_STATE_KEYS + AREA_STATE_SUMS)
-
-
-def area_partials(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    pairs = assign_areas(rows.where(F.col("period").isNotNull()), areas)
-    return pairs.groupBy(*AREA_STATE_KEYS).agg(
-        F.count("pokemon_id").alias("count_poke"),
-        F.sum("level").cast("bigint").alias("level_sum"),
-        F.count("level").alias("level_n"),
-        F.sum("iv").cast("decimal(38,2)").alias("iv_sum"),
-        F.count("iv").alias("iv_n"),
-        F.sum("lat").alias("lat_sum"),
-        F.sum("lon").alias("lon_sum"),
-        F.count("lat").alias("pos_n"),
-        *[F.count_if(F.col(src) == value).alias(name) for name, _, src, value in COUNTERS],
-    )
+def follow(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Stream the rows that an ingest stream stores in ``table``."""
+    return spark.readStream.schema(with_batch(schema)).parquet(table)
 
 
-def area_report_from_state(state: DataFrame) -> DataFrame:
-    """Area species report of both periods from the merged partial aggregates."""
-    w = Window.partitionBy("period", "area_name")
-    by_total = _rate(F.col("count_poke"), F.sum("count_poke").over(w))
-    by_groups = _rate(F.col("count_poke"), F.count("pokemon_id").over(w))
-    share = F.lit(None).cast("double")
-    for period in (EVENT, NON_EVENT):
-        share = F.when(F.col("period") == period,
-                       by_total if AREA_SHARE[period] == SHARE_OF_TOTAL else by_groups).otherwise(share)
-    out = state.select(
-        *AREA_STATE_KEYS, "count_poke",
-        share.alias("percentage"),
-        F.try_divide(F.col("level_sum").cast("double"), F.col("level_n")).alias("avg_level"),
-        F.try_divide(F.col("iv_sum").cast("double"), F.col("iv_n")).alias("avg_iv"),
-        F.try_divide(F.col("lat_sum"), F.col("pos_n")).alias("avg_lat"),
-        F.try_divide(F.col("lon_sum"), F.col("pos_n")).alias("avg_lon"),
-        *[F.col(name) for name, _, _, _ in COUNTERS],
-        *[_rate(F.col(name), F.col("count_poke")).alias(rate) for name, rate, _, _ in COUNTERS],
-    )
-    return out.select("period", "area_name", *AREA_REPORT_COLUMNS)
+def run_report_stream(spark: SparkSession, source: str, run_dir: str, groups: Callable[[DataFrame], DataFrame],
+                      finish: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None,
+                      file_pattern: str | None = None) -> DataFrame:
+    """Keep a report current over the first copies of all sightings; returns the latest report.
+
+    One stream stores the first copies.  A second one follows them with the
+    aggregation ``groups``, whose state has one row per group, and saves the
+    whole report, completed by ``finish``, after every micro-batch.
+    """
+    seen, report_path = f"{run_dir}/seen", f"{run_dir}/report"
+    sink = sightings_sink(seen, ("period", *REPORT_COLUMNS))
+    drain(raw_stream(spark, source, "sightings", max_files_per_trigger, file_pattern), sink, f"{run_dir}/_checkpoint")
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        finish(totals).write.mode("overwrite").parquet(report_path)
+
+    schema = sink.prepare(spark.createDataFrame([], RAW_SCHEMAS["sightings"])).schema
+    drain(groups(follow(spark, seen, schema)), publish, f"{run_dir}/_report_checkpoint", "complete")
+    stored = finish(groups(spark.createDataFrame([], schema)))
+    return spark.read.schema(stored.schema).parquet(report_path) if path_exists(spark, report_path) else stored
 
 
 def run_area_stats_stream(spark: SparkSession, source: str, areas: DataFrame, run_dir: str,
                           max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Keep area species statistics of both periods current; returns the latest report."""
-    state = VersionedState(f"{run_dir}/state", AREA_STATE_KEYS, AREA_STATE_SUMS, AREA_STATE_SCHEMA)
-    report_path = f"{run_dir}/report"
-
-    def publish(fresh: DataFrame, batch_id: int) -> None:
-        current = state.update(area_partials(fresh, areas), batch_id)
-        area_report_from_state(current).write.mode("overwrite").parquet(report_path)
-
-    sink = sightings_sink(f"{run_dir}/seen", publish)
-    drain(raw_stream(spark, source, "sightings", max_files_per_trigger, file_pattern), sink, f"{run_dir}/_checkpoint")
-    return area_report_from_state(state.latest(spark))
+    return run_report_stream(spark, source, run_dir, lambda rows: area_groups(rows, areas), finished_area_stats,
+                             max_files_per_trigger, file_pattern)
 
 
 def stream_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,25 +198,15 @@ def stream_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                  file_pattern=pattern)
 
 
-SURGE_STATE_KEYS = ("metric", "period", "hourly_date")
-
-
 def run_surge_stream(spark: SparkSession, source: str, run_dir: str,
                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Keep hour-of-day counts of all metrics and periods current; returns the latest counts."""
-    state = VersionedState(f"{run_dir}/state", SURGE_STATE_KEYS, ["n"],
-                           "metric string, period string, hourly_date int, n bigint")
-
-    def publish(fresh: DataFrame, batch_id: int) -> None:
-        state.update(all_metrics_by_hour(fresh.where(F.col("period").isNotNull())), batch_id)
-
-    sink = sightings_sink(f"{run_dir}/seen", publish)
-    drain(raw_stream(spark, source, "sightings", max_files_per_trigger, file_pattern), sink, f"{run_dir}/_checkpoint")
-    return state.latest(spark).where(F.col("n") > 0).select("metric", "period", "hourly_date", "n")
+    return run_report_stream(
+        spark, source, run_dir, lambda rows: metrics_by_hour(rows.where(F.col("period").isNotNull())), long_metrics,
+        max_files_per_trigger, file_pattern)
 
 
 def stream_surge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-of-day surge counts of all metrics and periods over the sightings stream."""
     folder, pattern = extract_source(spark, data_dir, "sightings")
     return run_surge_stream(spark, folder, new_run_dir(spark, "stream-surge"), file_pattern=pattern)
-

@@ -1,4 +1,4 @@
-"""Idempotent foreachBatch sinks and their state tables."""
+"""Idempotent foreachBatch sink for insert-if-absent streams."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from geosight.operators.dedup import first_by_key
+from geosight.sources.keys import KeyTable
 from geosight.sources.storage import path_exists
 
 BATCH_COLUMN = "_micro_batch"
@@ -25,10 +26,14 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
     )
 
 
+def with_batch(schema: StructType) -> StructType:
+    """``schema`` with the number of the micro-batch, which is the partition column, at its end."""
+    return StructType([*(f for f in schema if f.name != BATCH_COLUMN), StructField(BATCH_COLUMN, LongType())])
+
+
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All stored rows with the number of their micro-batch; a table that holds no row yet is empty."""
-    fields = [f for f in schema if f.name != BATCH_COLUMN]
-    return spark.read.schema(StructType([*fields, StructField(BATCH_COLUMN, LongType())])).parquet(table)
+    return spark.read.schema(with_batch(schema)).parquet(table)
 
 
 class InsertIfAbsent:
@@ -36,68 +41,29 @@ class InsertIfAbsent:
 
     ``prepare`` turns the raw micro-batch into candidate rows (filters,
     derived columns).  Keys stored by earlier micro-batches win over any later
-    copy, so the first arriving copy is kept.
+    copy, so the first arriving copy is kept.  With ``look_up`` off, the
+    stream itself must not repeat a key.
+
+    A partition appears in one piece and is never written again, so other
+    streams can follow the table.
     """
 
     def __init__(self, table: str, key: str, order: Sequence[str],
-                 prepare: Callable[[DataFrame], DataFrame], on_new: Callable[[DataFrame, int], None] | None = None):
+                 prepare: Callable[[DataFrame], DataFrame], look_up: bool = True):
         self.table = table
         self.key = key
         self.order = list(order)
         self.prepare = prepare
-        self.on_new = on_new
-
-    def fresh_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        candidates = first_by_key(self.prepare(batch), self.key, self.order)
-        if path_exists(spark, self.table):
-            stored = read_batches(spark, self.table, candidates.schema).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
-            candidates = candidates.join(stored.select(self.key), self.key, "left_anti")
-        return candidates
+        self.look_up = look_up
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.fresh_rows(batch, batch_id)
-        write_batch_partition(fresh, self.table, batch_id)
-        if self.on_new is not None:
-            stored = read_batches(batch.sparkSession, self.table, fresh.schema).where(
-                F.col(BATCH_COLUMN) == F.lit(batch_id))
-            self.on_new(stored.drop(BATCH_COLUMN), batch_id)
-
-
-class VersionedState:
-    """An additive aggregate kept as one version per micro-batch.
-
-    Version ``b`` = version before ``b`` merged with the partial aggregate of
-    micro-batch ``b``.  Replaying ``b`` recomputes it from the same previous
-    version, so replays never double count.
-    """
-
-    def __init__(self, table: str, keys: Sequence[str], sums: Sequence[str], schema: str):
-        self.table = table
-        self.schema = StructType.fromDDL(schema)
-        self.keys = list(keys)
-        self.sums = list(sums)
-
-    def previous(self, spark, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, self.table):
-            return None
-        stored = read_batches(spark, self.table, self.schema)
-        before = stored.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).agg(F.max(BATCH_COLUMN)).collect()[0][0]
-        if before is None:
-            return None
-        return stored.where(F.col(BATCH_COLUMN) == F.lit(before)).drop(BATCH_COLUMN)
-
-    def update(self, partial: DataFrame, batch_id: int) -> DataFrame:
-        spark = partial.sparkSession
-        prev = self.previous(spark, batch_id)
-        rows = partial.select(*self.keys, *self.sums)
-        if prev is not None:
-            rows = prev.select(*self.keys, *self.sums).unionByName(rows)
-        merged = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
-        write_batch_partition(merged, self.table, batch_id)
-        return self.latest(spark)
-
-    def latest(self, spark) -> DataFrame:
-        stored = read_batches(spark, self.table, self.schema)
-        last = stored.agg(F.max(BATCH_COLUMN)).collect()[0][0]
-        return stored.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+        spark = batch.sparkSession
+        rows = first_by_key(self.prepare(batch), self.key, self.order)
+        keys = None
+        if self.look_up:
+            keys = KeyTable(spark, self.table, self.key, rows.schema[self.key].dataType.simpleString(), BATCH_COLUMN)
+        if not path_exists(spark, f"{self.table}/{BATCH_COLUMN}={batch_id}"):
+            write_batch_partition(keys.absent(rows, batch_id) if keys else rows, self.table, batch_id)
+        if keys:
+            stored = read_batches(spark, self.table, rows.schema).where(F.col(BATCH_COLUMN) == batch_id)
+            keys.add(stored, batch_id)

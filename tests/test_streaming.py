@@ -96,20 +96,39 @@ def test_incident_and_raid_streams(spark, sf001, tmp_path):
     assert raids.count() == raids.select("id", "batch_id").distinct().count()
 
 
-def test_versioned_state_replay_does_not_double_count(spark, tmp_path):
-    from geosight.streaming.sinks import VersionedState
-
-    state = VersionedState(str(tmp_path / "state"), ["k"], ["n"], "k string, n long")
-
-    def batch(rows):
-        return spark.createDataFrame(rows, "k string, n long")
-
-    state.update(batch([("a", 1), ("b", 2)]), 0)
-    state.update(batch([("a", 5)]), 1)
-    state.update(batch([("a", 5)]), 1)
-    state.update(batch([("c", 1)]), 2)
-    got = {r.k: r.n for r in state.latest(spark).collect()}
-    assert got == {"a": 6, "b": 2, "c": 1}
+def test_running_report_after_a_restart_and_a_replay(spark, sighting_chunks, tmp_path):
+    raw, files = sighting_chunks
+    src, run = tmp_path / "landing", str(tmp_path / "run")
+    src.mkdir()
+    _feed(files[:2], src)
+    jobs.run_surge_stream(spark, str(src), run, max_files_per_trigger=1)
+    # The stored progress of the last micro-batch of both streams is lost, as if they had stopped before noting it.
+    for checkpoint in ("_checkpoint", "_report_checkpoint"):
+        commits = sorted(glob.glob(f"{run}/{checkpoint}/commits/[0-9]*"), key=lambda f: int(f.split("/")[-1]))
+        shutil.move(commits[-1], tmp_path / checkpoint)
+        crc = f"{run}/{checkpoint}/commits/.{commits[-1].split('/')[-1]}.crc"
+        shutil.move(crc, tmp_path / f"{checkpoint}.crc")
+    shutil.copy(files[2], f"{src}/part-002.parquet")
+    shutil.copy(files[3], f"{src}/part-003.parquet")
+    got = jobs.run_surge_stream(spark, str(src), run, max_files_per_trigger=1)
+    expected = surge_all(loaded_sightings(raw, REPORT_COLUMNS + ("period",)))
+    assert_frames_match(got.toPandas(), expected.toPandas(), ["metric", "period", "hourly_date"])
+
+
+def test_ingest_with_bounded_memory(spark, sf001, tmp_path):
+    """Made-up order of arrival: copies within a day of the first are dropped, rows a month late are left out."""
+    raw = read_table(spark, sf001, "sightings").where("atk_iv IS NOT NULL").orderBy("id", "updated").limit(40)
+    first = raw.dropDuplicates(["id"]).withColumn("updated", F.lit(1_774_000_000).cast("long"))
+    again = first.where(F.col("pokemon_id") % 2 == 0).withColumn("updated", F.lit(1_774_040_000).cast("long"))
+    late = first.limit(1).withColumns({"id": F.lit("late"), "updated": F.lit(1_771_000_000).cast("long")})
+    source = tmp_path / "landing"
+    for part in (first, again, late):
+        part.coalesce(1).write.mode("append").parquet(str(source))
+    ids = sorted(r.id for r in first.collect())
+    bounded = jobs.run_sightings_ingest(spark, str(source), str(tmp_path / "a"), 1, remember="1 day")
+    assert sorted(r.id for r in bounded.collect()) == ids
+    unbounded = jobs.run_sightings_ingest(spark, str(source), str(tmp_path / "b"), 1)
+    assert sorted(r.id for r in unbounded.collect()) == sorted([*ids, "late"])
 
 
 def test_extract_source_handles_file_and_folder_tables(spark, sf001, tmp_path):
