@@ -53,3 +53,33 @@ def period_uplift_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_where_when(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each species is most likely to be met: its three best pairs of area and hour, by period."""
     return best_places(_pairs(spark, data_dir, "expire_timestamp"))
+
+
+def visit_plan(species_by_area: dict[str, list[int]]) -> list[tuple[int, str, int, list[int], int]]:
+    """Steps (number, area, new species, which, species met so far) that meet most new species first.
+
+    Ties go to the first name; the plan ends when no area adds a species.
+    """
+    met: set[int] = set()
+    steps = []
+    while species_by_area:
+        area = min(species_by_area, key=lambda a: (-len(set(species_by_area[a]) - met), a))
+        new = sorted(set(species_by_area[area]) - met)
+        if not new:
+            break
+        met.update(new)
+        steps.append((len(steps) + 1, area, len(new), new, len(met)))
+    return steps
+
+
+def area_visit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order in which to visit areas during the event to meet as many species as early as possible.
+
+    The plan is made from the species of each area, whose number is bounded
+    by the areas file and the species dictionary.
+    """
+    pairs = _pairs(spark, data_dir).where(F.col("period") == EVENT)
+    areas = pairs.groupBy("area_name").agg(F.collect_set("pokemon_id").alias("species")).collect()
+    return spark.createDataFrame(
+        visit_plan({r.area_name: r.species for r in areas}),
+        "step int, area_name string, new_species bigint, new_pokemon_ids array<int>, met_species bigint")

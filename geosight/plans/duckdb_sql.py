@@ -583,3 +583,53 @@ best AS (
 SELECT park_id, name, coalesce(n_total, 0) AS n_total, pokemon_id, n_species, expected,
   n_species / CAST(n_total AS DOUBLE) AS share
 FROM parks LEFT JOIN best USING (park_id)"""
+
+GYM_TEAM_RUNS = """WITH s AS (SELECT DISTINCT id, batch_id, team_id, name, lat, lon FROM gym_snapshots),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id)
+    - row_number() OVER (PARTITION BY id, team_id ORDER BY batch_id) AS run
+  FROM s
+),
+runs AS (
+  SELECT id AS gym_id, min(batch_id) AS first_batch, max(batch_id) AS last_batch, team_id, count(*) AS n_snapshots
+  FROM marked GROUP BY id, team_id, run
+)
+SELECT r.gym_id, r.first_batch, r.last_batch, r.team_id, r.n_snapshots,
+  r.last_batch = max(r.last_batch) OVER (PARTITION BY r.gym_id) AS is_current, s.name, s.lat, s.lon
+FROM runs r JOIN s ON s.id = r.gym_id AND s.batch_id = r.last_batch"""
+
+HOUR_SIGNIFICANCE = f"""WITH {LOADED_SIGHTINGS_CTE},
+rows AS (SELECT *, CAST(floor((expire_timestamp % 86400) / 3600) AS INT) AS hourly_date FROM loaded WHERE period IS NOT NULL),
+m AS (
+  SELECT 'iv100' AS metric, period, hourly_date, count(*) AS n_sightings, count(*) FILTER (WHERE iv = 100) AS n FROM rows GROUP BY ALL
+  UNION ALL SELECT 'iv0', period, hourly_date, count(*), count(*) FILTER (WHERE iv = 0) FROM rows GROUP BY ALL
+  UNION ALL SELECT 'little_top_1', period, hourly_date, count(*), count(*) FILTER (WHERE little_rank_1 = 1) FROM rows GROUP BY ALL
+  UNION ALL SELECT 'great_top_1', period, hourly_date, count(*), count(*) FILTER (WHERE great_rank_1 = 1) FROM rows GROUP BY ALL
+  UNION ALL SELECT 'ultra_top_1', period, hourly_date, count(*), count(*) FILTER (WHERE ultra_rank_1 = 1) FROM rows GROUP BY ALL
+),
+t AS (SELECT metric, period, CAST(sum(n_sightings) AS DOUBLE) AS big_n, CAST(sum(n) AS DOUBLE) AS big_m FROM m GROUP BY ALL),
+e AS (SELECT m.*, big_n, big_m, n_sightings * big_m / big_n AS expected FROM m JOIN t USING (metric, period))
+SELECT metric, period, hourly_date, n_sightings, n, expected,
+  (n - expected) / nullif(sqrt(expected * (1 - big_m / big_n) * (1 - n_sightings / big_n)), 0) AS z
+FROM e"""
+
+DAILY_AREA_TOTALS = f"""WITH {LOADED_SIGHTINGS_CTE}, {AREA_CHECK_CTE}, {MEMBERSHIP_CTE},
+placed AS (SELECT * FROM in_area UNION ALL SELECT 'Global', * FROM loaded)
+SELECT area_name, CAST(make_timestamp(expire_timestamp * 1000000) AS DATE) AS day, pokemon_id, form, count(*) AS count_poke,
+  count(level) AS level_n, CAST(sum(level) AS BIGINT) AS level_sum, count(iv) AS iv_n, CAST(sum(iv) AS DECIMAL(15,2)) AS iv_sum,
+  sum(lat) AS lat_sum, sum(lon) AS lon_sum, count(*) FILTER (WHERE iv = 100) AS iv_100, count(*) FILTER (WHERE iv = 0) AS iv_0,
+  count(*) FILTER (WHERE shiny = 1) AS shinies, count(*) FILTER (WHERE little_rank_1 = 1) AS little_top_1,
+  count(*) FILTER (WHERE great_rank_1 = 1) AS great_top_1, count(*) FILTER (WHERE ultra_rank_1 = 1) AS ultra_top_1
+FROM placed WHERE expire_timestamp IS NOT NULL GROUP BY ALL"""
+
+# A row counts as soon as its values do, so every copy of an id stands for itself here.
+CLOSED_AREA_HOURS = f"""WITH raw_rows AS (
+  SELECT *, expire_timestamp - expire_timestamp % 3600 AS hour_start, row_number() OVER () AS row_id FROM sightings
+  WHERE atk_iv IS NOT NULL AND expire_timestamp IS NOT NULL
+),
+loaded AS (
+  SELECT row_id AS id, id AS sighting, lat, lon, hour_start, round((atk_iv + def_iv + sta_iv) * 100 / 45, 2) = 100 AS perfect
+  FROM raw_rows WHERE updated < hour_start + 7200 AND hour_start + 7200 <= (SELECT max(updated) FROM sightings)
+), {AREA_CHECK_CTE}, {MEMBERSHIP_CTE}
+SELECT area_name, hour_start, count(DISTINCT sighting) AS n_sightings, count(DISTINCT sighting) FILTER (WHERE perfect) AS n_iv100
+FROM in_area GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -100,6 +100,31 @@ def raid_boss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return raid_bosses(raids(read_table(spark, data_dir, "gym_snapshots")))
 
 
+def team_runs(snapshots: DataFrame) -> DataFrame:
+    """One row per gym and unbroken run of snapshots under the same team (NULL is a team of its own).
+
+    Runs follow ``batch_id``; copies of a snapshot count once.  Name and
+    position are those of the run's last snapshot.
+    """
+    gym = Window.partitionBy("id").orderBy("batch_id")
+    before = F.lag(F.struct("batch_id", "team_id")).over(gym)
+    rows = snapshots.select("id", "batch_id", "team_id", "name", "lat", "lon", before.alias("before")).withColumns({
+        "is_new": F.coalesce(F.col("before.batch_id") != F.col("batch_id"), F.lit(True)),
+        "turned": F.col("before").isNull() | ~F.col("before.team_id").eqNullSafe(F.col("team_id")),
+    })
+    runs = rows.withColumn("run", F.count_if("turned").over(gym)).groupBy("id", "run").agg(
+        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"), F.first("team_id").alias("team_id"),
+        F.count_if("is_new").alias("n_snapshots"), F.max_by(F.struct("name", "lat", "lon"), "batch_id").alias("last"))
+    current = F.col("run") == F.max("run").over(Window.partitionBy("id"))
+    return runs.select(F.col("id").alias("gym_id"), "first_batch", "last_batch", "team_id", "n_snapshots",
+                       current.alias("is_current"), "last.name", "last.lat", "last.lon")
+
+
+def gym_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which team held each gym from when to when."""
+    return team_runs(read_table(spark, data_dir, "gym_snapshots"))
+
+
 def first_incidents(incidents: DataFrame) -> DataFrame:
     """One row per incident id: the copy with the smallest ``updated``."""
     return first_by_key(incidents, "id", ["updated", "expiration", "start"])

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geosight.config import DEFAULT_WINDOW, EVENT, NON_EVENT, EventWindow, new_run_dir
-from geosight.functions.time import local_hour, period_filter
-from geosight.operators.surge import all_metrics_by_hour, hourly_series
+from geosight.functions.time import local_hour, period_filter, utc_hour
+from geosight.operators.surge import METRICS, all_metrics_by_hour, hourly_series, metric_predicate
 from geosight.plans.sightings import load_from
 from geosight.sources.reports import read_surge_report, write_surge_reports
 
@@ -146,3 +146,27 @@ def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event against non-event sightings per exposed hour for every species group."""
     loaded = load_from(spark, data_dir, ("pokemon_id", "form", "iv", "expire_timestamp", "period"))
     return period_comparison(loaded)
+
+
+def hour_significance(loaded_with_period: DataFrame) -> DataFrame:
+    """How far each hour's count of a metric is from its share of all sightings, in standard deviations (``z``).
+
+    If a metric's M sightings were drawn from the N of its period at random,
+    an hour with n_sightings would get n_sightings * M / N of them.
+    """
+    hours = loaded_with_period.where(F.col("period").isNotNull()).groupBy("period", utc_hour().alias("hourly_date")).agg(
+        F.count(F.lit(1)).alias("n_sightings"), *[F.count_if(metric_predicate(m)).alias(m) for m in METRICS])
+    series = hours.unpivot(["period", "hourly_date", "n_sightings"], list(METRICS), "metric", "n")
+    whole = Window.partitionBy("metric", "period")
+    share = F.sum("n").over(whole) / F.sum("n_sightings").over(whole)
+    part = F.col("n_sightings") / F.sum("n_sightings").over(whole)
+    expected = F.col("n_sightings") * F.sum("n").over(whole) / F.sum("n_sightings").over(whole)
+    deviation = F.sqrt(F.col("expected") * (1 - F.col("share")) * (1 - F.col("part")))
+    return series.withColumns({"expected": expected, "share": share, "part": part}).select(
+        "metric", "period", "hourly_date", "n_sightings", "n", "expected",
+        F.try_divide(F.col("n") - F.col("expected"), deviation).alias("z"))
+
+
+def surge_hour_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the day at which top sightings are really more or less frequent than chance explains."""
+    return hour_significance(load_from(spark, data_dir, (*SURGE_COLUMNS, "period")))

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geosight.config import EVENT
 from geosight.functions.display import (
     DISPLAY_LABELS, HIDDEN_COLUMNS, ROUNDED_COLUMNS, icon_url, regex_search, round_display,
 )
+from geosight.operators.positions import with_position
 from geosight.plans.area_views import area_reports, centers, markers
 from geosight.plans.geofences import outlines_geojson
 from geosight.plans.sightings import REPORT_COLUMNS, load_from
@@ -60,10 +61,26 @@ def sort_order(column: str, ascending: bool = False) -> list[Column]:
 
 
 def paginate(df: DataFrame, order: Sequence[Column], page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """Rows of 1-based ``page`` in ``order``; past the end is empty.  Planned as a top-k."""
+    """Rows of 1-based ``page`` in ``order`` with their ``position``; past the end is empty.  Planned as a top-k.
+
+    For many or deep pages of one table, store it with :func:`write_sorted`.
+    """
+    if page < 1:
+        raise ValueError("pages count from 1")
+    rows = df.orderBy(*order).offset((page - 1) * size).limit(size)
+    return rows.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint") + (page - 1) * size)
+
+
+def write_sorted(df: DataFrame, order: Sequence[Column], path: str) -> None:
+    """Store ``df`` in ``order``, each row with its ``position`` from 1."""
+    with_position(df, order).write.mode("overwrite").parquet(path)
+
+
+def read_page(spark: SparkSession, path: str, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """One page of a table that :func:`write_sorted` stored; only files that can hold its positions are read."""
     if page < 1:
         raise ValueError("pages count from 1")
-    return df.orderBy(*order).offset((page - 1) * size).limit(size)
+    return spark.read.parquet(path).where(F.col("position").between((page - 1) * size + 1, page * size)).orderBy("position")
 
 
 def page_count(df: DataFrame, size: int = PAGE_SIZE) -> DataFrame:

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geosight.config import DEFAULT_WINDOW, EVENT, EventWindow, new_run_dir
 from geosight.functions.quality import rank_one_flags
@@ -25,7 +24,7 @@ from geosight.operators.dedup import first_by_key
 from geosight.plans.sightings import WAREHOUSE_COLUMNS, loaded_sightings, tie_hash
 from geosight.sources.keys import KeyTable
 from geosight.sources.schemas import FLAG_COLUMNS, RAW_SCHEMAS
-from geosight.sources.storage import path_exists
+from geosight.sources.storage import list_names, path_exists
 from geosight.sources.tables import read_table
 
 SPAWNPOINT_COLUMNS = ("id", "lat", "lon", "updated", "last_seen", "despawn_sec")
@@ -77,6 +76,13 @@ def load_sightings_into(spark: SparkSession, raw: DataFrame, table: str) -> Data
     return read_stored(spark, table, WAREHOUSE_COLUMNS, incoming.schema)
 
 
+def read_stored_sightings(spark: SparkSession, table: str) -> DataFrame:
+    """The whole sightings table with the UTC date of expiry, by which it is partitioned."""
+    rows = loaded_sightings(spark.createDataFrame([], RAW_SCHEMAS["sightings"]))
+    schema = rows.withColumn(EXPIRE_PARTITION, utc_date("expire_timestamp")).schema
+    return spark.read.schema(schema).parquet(table)
+
+
 def read_warehouse_period(spark: SparkSession, table: str, period: str,
                           window: EventWindow = DEFAULT_WINDOW) -> DataFrame:
     """Stored sightings of one period, pruned to the expiry-date partitions that can hold them.
@@ -168,14 +174,6 @@ def _done_ranges(spark: SparkSession, progress: str) -> set[str]:
     return {r["range"] for r in spark.read.schema("range string").json(progress).collect()}
 
 
-def _in_ranges(ranges: list[str]) -> Column:
-    """Expiry inside one of the UTC days ("null": no expiry), as bounds that reach the scan."""
-    expire = F.col("expire_timestamp")
-    starts = [int(datetime.fromisoformat(d).replace(tzinfo=timezone.utc).timestamp()) for d in ranges if d != "null"]
-    inside = [(expire >= t) & (expire < t + 86400) for t in starts]
-    return reduce(Column.__or__, inside + [expire.isNull()] * ("null" in ranges))
-
-
 def _day() -> Column:
     return F.coalesce(utc_date("expire_timestamp").cast("string"), F.lit("null"))
 
@@ -190,38 +188,48 @@ def _write_ranges(rows: DataFrame, table: str) -> None:
     )
 
 
-def moved_ids(raw: DataFrame) -> DataFrame:
+def moved_ids(staged: DataFrame) -> DataFrame:
     """(id, kept_day) of the few ids whose copies expire on different days, with the day of the copy that is kept."""
-    encountered = raw.where(F.col("atk_iv").isNotNull()).withColumn("day", _day())
     return (
-        encountered.groupBy("id")
+        staged.groupBy("id")
         .agg(F.min_by("day", F.struct("updated", tie_hash())).alias("kept_day"),
              F.min("day").alias("first"), F.max("day").alias("last"))
         .where(F.col("first") != F.col("last")).select("id", "kept_day")
     )
 
 
+def stage_by_day(raw: DataFrame, staging: str) -> DataFrame:
+    """The encountered rows of the extract, laid out by expiry day ("null": no expiry) in one pass."""
+    spark, columns = raw.sparkSession, raw.columns
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        rows = raw.where(F.col("atk_iv").isNotNull()).withColumn("day", _day())
+        rows.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(staging)
+    return spark.read.schema(StructType([*raw.schema, StructField("day", StringType())])).parquet(staging).select(*columns, "day")
+
+
 def backfill_sightings_into(spark: SparkSession, raw: DataFrame, table: str, progress: str,
                             staging: str, ranges_per_job: int = 8) -> DataFrame:
     """Resumable load of sightings in ranges of UTC expiry day, plus one range for NULL expiry.
 
-    Ids whose copies fall in different days are found first, over narrow
-    columns, and staged with the day that keeps them; all other work is done
-    range by range.  Ranges are written ``ranges_per_job`` at a time, each
-    write overwriting only the partitions of its ranges, and are recorded as
-    done only after that write commits; a rerun skips done ranges and redoes
+    The extract is read once and laid out by day below ``staging``; each
+    range then reads only its own files.  Ids whose copies fall in different
+    days are looked up beforehand, over narrow columns, with the day that
+    keeps them.  Ranges are written ``ranges_per_job`` at a time, each write
+    overwriting only the partitions of its ranges, and are recorded as done
+    only after that write commits; a rerun skips done ranges and redoes
     interrupted ones.  Returns the table.
     """
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        moved_ids(raw).write.mode("overwrite").parquet(staging)
-    moved = spark.read.schema("id string, kept_day string").parquet(staging)
-    days = raw.where(F.col("atk_iv").isNotNull()).select(_day().alias("day")).distinct().collect()
+    staged = stage_by_day(raw, f"{staging}/extract")
+    if not path_exists(spark, f"{staging}/moved/_SUCCESS"):
+        moved_ids(staged).write.mode("overwrite").parquet(f"{staging}/moved")
+    moved = spark.read.schema("id string, kept_day string").parquet(f"{staging}/moved")
     done = _done_ranges(spark, progress)
-    todo = [d for d in sorted(r.day for r in days) if d not in done]
+    days = [n.split("=")[1] for n in list_names(spark, f"{staging}/extract") if n.startswith("day=")]
+    todo = [d for d in sorted(days) if d not in done]
     for start in range(0, len(todo), max(1, ranges_per_job)):
         chunk = todo[start:start + ranges_per_job]
         # The first copy within these days is the first of all, if that one expires in them.
-        rows = loaded_sightings(raw.where(_in_ranges(chunk))).join(moved, "id", "left").where(
+        rows = loaded_sightings(staged.where(F.col("day").isin(chunk))).join(moved, "id", "left").where(
             F.coalesce(F.col("kept_day") == _day(), F.lit(True)))
         _write_ranges(rows.select(*WAREHOUSE_COLUMNS, utc_date("expire_timestamp").alias(EXPIRE_PARTITION)), table)
         spark.createDataFrame([(d,) for d in chunk], "range string").coalesce(1).write.mode("append").json(progress)

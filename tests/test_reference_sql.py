@@ -8,6 +8,7 @@ from geosight.plans import (
     area_species, area_views, duckdb_sql as Q, event_windows, geofences, gyms, parks, quality_report,
     species_analysis, species_reports, surge_reports, warehouse,
 )
+from geosight.streaming import closed_hours
 from tests.oracle import assert_matches_sql
 
 SPECIES_KEYS = ["pokemon_id", "form"]
@@ -62,6 +63,9 @@ CASES = [
     (surge_reports.surge_great_event, Q.hourly_metric_counts("great_top_1", "LF"), ["hourly_date"]),
     (surge_reports.surge_ultra_non_event, Q.hourly_metric_counts("ultra_top_1", "NE"), ["hourly_date"]),
     (geofences.write_geofence_files, Q.WIDE_GEOFENCE_LINES, ["area_name", "line"]),
+    (gyms.gym_team_history, Q.GYM_TEAM_RUNS, ["gym_id", "first_batch"]),
+    (surge_reports.surge_hour_significance, Q.HOUR_SIGNIFICANCE, ["metric", "period", "hourly_date"]),
+    (closed_hours.stream_closed_hours, Q.CLOSED_AREA_HOURS, ["area_name", "hour_start"]),
 ]
 
 
@@ -85,7 +89,8 @@ def odd_winners(spark, odd, tmp_path_factory):
 @pytest.mark.parametrize("query,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql(spark, request, folder, query, sql, keys):
     data_dir = request.getfixturevalue(folder)
-    reads_all_rows = query in (species_analysis.spawnpoint_despawn_second, quality_report.sightings_quality_report)
+    reads_all_rows = query in (species_analysis.spawnpoint_despawn_second, quality_report.sightings_quality_report,
+                               closed_hours.stream_closed_hours)
     overrides = request.getfixturevalue("odd_winners") if folder == "odd" and not reads_all_rows else None
     assert_matches_sql(query(spark, data_dir), data_dir, sql, keys, overrides=overrides)
 

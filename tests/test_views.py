@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from geosight.operators.positions import with_position
 from geosight.plans import area_views, views
 from geosight.sources.files import read_areas_csv, read_name_json
 
@@ -32,6 +33,25 @@ def test_pages_split_the_sorted_table(report, names):
     assert views.page_count(report).first()[0] == 3
 
 
+def test_stored_pages_equal_sorted_pages(spark, report, names, tmp_path):
+    order, path = views.sort_order("percentage", ascending=True), str(tmp_path / "sorted")
+    views.write_sorted(report.repartition(5), order, path)
+    for page in (1, 2, 3, 4):
+        stored = [tuple(r) for r in views.read_page(spark, path, page).collect()]
+        assert stored == [tuple(r) for r in views.paginate(report, order, page).orderBy("position").collect()]
+    positions = [r.position for p in (1, 2, 3) for r in views.table_view(report, names, page=p).orderBy("position").collect()]
+    assert positions == list(range(1, 24))
+    assert spark.read.parquet(path).inputFiles().__len__() > 1
+
+
+def test_positions_of_equal_rows_and_none(spark):
+    equal = spark.createDataFrame([(1,)] * 50 + [(None,)] * 3, "k int")
+    placed = with_position(equal, [F.col("k").asc_nulls_last()], 4).collect()
+    assert sorted(r.position for r in placed) == list(range(1, 54))
+    assert {r.position for r in placed if r.k is None} == {51, 52, 53}
+    assert with_position(equal.limit(0), [F.col("k")]).count() == 0
+
+
 def test_table_view_labels_names_and_search(report, names):
     page = views.table_view(report, names, search="r.b")
     assert page.columns[:2] == ["Name", "Icon"] and "pokemon_id" not in page.columns and "Pokemon %" in page.columns
