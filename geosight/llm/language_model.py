@@ -1,14 +1,20 @@
 """Language-model scores of documents from a log-frequency Bloom filter.
 
-Word counts of all training texts give the unigram model.  Counts of word
-pairs are quantised on a log scale and held in a Bloom filter: a pair of
+Word counts of all training texts give the unigram model.  The counts of all
+word pairs are quantised on a log scale and held in a Bloom filter: a pair of
 level 3 is stored as three members (pair, 1), (pair, 2), (pair, 3), and a
-count is read by probing level after level until one is missing.  A false
-hit can only raise a count by a step, and each further step is less likely.
-
-What is broadcast has a proven bound: of N tokens, at most K words (or pairs)
-can make up N / K tokens or more each.  Only these are broadcast.  Rarer words
-get their exact counts through a join, rarer pairs back off to the unigrams.
+count is read by probing level after level until one is missing.  The filter
+grows with the corpus, so it is cut into parts of bounded size by the pairs'
+hashes; workers build them, and each is broadcast and probed in turn.
+
+The vocabulary that is broadcast has a proven bound: of N tokens, at most K
+words can make up N / K tokens or more each.  Rarer words share classes by
+their hashes: the pair model gives the probability of the class, and exact
+counts, which come through a join, that of the word within it.
+
+A pair's stored count, less a discount, is its share of the word before; what
+remains goes to all words by their unigram probabilities.  So the
+probabilities after each word add up to 1, but for false hits of the filter.
 """
 
 from __future__ import annotations
@@ -25,18 +31,33 @@ from pyspark.sql import functions as F
 from geosight.llm.batches import LOWER, text_slices
 from geosight.sources.storage import written_once
 
-#: Most words and most word pairs that are broadcast.
-MAX_WORDS, MAX_PAIRS = 1 << 22, 1 << 22
+#: Most words that are broadcast, and classes that the other ones share.
+MAX_WORDS, CLASSES = 1 << 22, 1 << 16
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
-#: Ratio of neighbouring count levels; hash probes and bits for each member of the filter.
-STEP, PROBES, MEMBER_BITS = 1.25, 6, 10
+#: Size of a filter part, and the pairs it takes so that about half its bits are set.
+PART_BITS, PART_PAIRS = 1 << 28, 7_000_000
+#: Words that a member probes on the first level, where a false hit makes up a pair, and on the others; bits in each.
+FIRST_PROBES, OTHER_PROBES, PROBE_BITS = 4, 1, 6
+#: Pairs that are probed together, few enough for the processor's cache.
+CHUNK = 1 << 14
 #: Taken off every stored pair count, for pairs that were never seen.
 DISCOUNT = 0.75
 #: Counts summed in a task before they are passed on.
 PENDING = 2_000_000
 
 
+def count_levels(most: int = 1 << 50) -> np.ndarray:
+    """The counts that are told apart: each is an eighth above the one before, and at least 1."""
+    levels = [1]
+    while levels[-1] < most:
+        levels.append(max(levels[-1] + 1, levels[-1] * 9 // 8))
+    return np.array(levels, np.int64)
+
+
+LEVELS = count_levels()
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit hashes of 64-bit keys."""
     x = keys.astype(np.uint64)
@@ -45,35 +66,48 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The filter part that holds each pair."""
+    return ((mixed(keys) >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+
+
 class CountFilter:
-    """Bloom filter of quantised counts; counts below ``least`` are not stored."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: float):
-        self.least = max(least, 1.0)
-        levels = (np.log(np.maximum(counts / self.least, 1)) / np.log(STEP)).astype(np.int64) + 1
-        n_bits = 1 << max(10, int(np.ceil(np.log2(max(1, levels.sum()) * MEMBER_BITS))))
-        self.bits, self.mask = np.zeros(n_bits // 8, np.uint8), np.uint64(n_bits - 1)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in self._places(keys[levels >= level], level):
-                np.bitwise_or.at(self.bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
-
-    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        first = mixed(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-        second = mixed(first) | np.uint64(1)
-        for i in range(PROBES):
-            yield ((first + np.uint64(i) * second) & self.mask).astype(np.int64)
+    """Bloom filter of quantised counts, in words of 64 bits: a member sets a few bits in each word that it probes."""
+
+    def __init__(self, bits: np.ndarray | int = PART_BITS):
+        """An empty filter of so many bits (a power of two), or one with the given words."""
+        self.bits = np.zeros(bits // 64, np.uint64) if isinstance(bits, int) else bits
+
+    def _probes(self, keys: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(word, bits in it) of each probe."""
+        spread = mixed(keys.astype(np.uint64) + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        for _ in range(OTHER_PROBES if level else FIRST_PROBES):
+            mask = np.zeros(len(keys), np.uint64)
+            for i in range(PROBE_BITS):
+                mask |= np.uint64(1) << (spread >> np.uint64(6 * i) & np.uint64(63))
+            yield (spread >> np.uint64(36) & np.uint64(len(self.bits) - 1)).astype(np.int64), mask
+            spread = mixed(spread + np.uint64(1))
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        levels = np.searchsorted(LEVELS, counts, side="right")
+        for level in range(int(levels.max(initial=0))):
+            for word, mask in self._probes(keys[levels > level], level):
+                np.bitwise_or.at(self.bits, word, mask)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts less the discount; 0 where the first level is missing."""
-        levels, left, level = np.zeros(len(keys)), np.arange(len(keys)), 0
-        while len(left):
-            level += 1
-            hit = np.ones(len(left), bool)
-            for at in self._places(keys[left], level):
-                hit &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            left = left[hit]
-            levels[left] = level
-        return np.where(levels > 0, self.least * STEP ** (levels - 0.5) - DISCOUNT, 0.0)
+        """The quantised counts; 0 where the first level is missing."""
+        found = np.zeros(len(keys), np.int64)
+        for start in range(0, len(keys), CHUNK):
+            left = np.arange(start, min(start + CHUNK, len(keys)))
+            for level, count in enumerate(LEVELS):
+                hit = np.ones(len(left), bool)
+                for word, mask in self._probes(keys[left], level):
+                    hit &= self.bits[word] & mask == mask
+                left = left[hit]
+                if not len(left):
+                    break
+                found[left] = count
+        return found
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,35 +145,44 @@ def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Recor
 
 @dataclass
 class Model:
-    """What the workers need: exact counts of frequent words, and the pairs' filter with its back-off weights."""
+    """What the workers need besides the filter.
+
+    Frequent words have the places 0, 1, ... in the order of their hashes; the
+    classes of the other words follow.
+    """
 
-    words: np.ndarray  # sorted hashes
-    counts: np.ndarray
-    pairs: CountFilter | None
-    backoff: np.ndarray  # by word: weight of the unigram model for pairs that are not stored
+    words: np.ndarray  # sorted hashes of the frequent words
+    chance: np.ndarray  # unigram probability of each place
     total: int
     distinct: int
+    followed: np.ndarray | None = None  # how often a place is followed by another token
+    rest: np.ndarray | None = None  # share of its followers that goes to all words
 
     @property
     def log_norm(self) -> float:
         return float(np.log10(self.total + 0.5 * (self.distinct + 1)))
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of each word among the frequent ones, or -1."""
+        classes = len(self.words) + (hashes & (CLASSES - 1))
         if not len(self.words):
-            return np.full(len(hashes), -1)
+            return classes
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        return np.where(self.words[at] == hashes, at, classes)
 
+    def pairs(self, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """(place before, place) of every token as one key; texts follow each other after their ends."""
+        places = self.places(hashes)[numbers]
+        return np.concatenate([self.places(tokens_of([b""])[0]), places[:-1]]) << 32 | places
 
-def _pair_keys(places: np.ndarray, end: int) -> np.ndarray:
-    """(word before, word) as one key for every token; -1 where one of them is rare."""
-    before = np.concatenate([[end], places[:-1]])
-    return np.where((before >= 0) & (places >= 0), before << 32 | places, -1)
+    def probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Probability of the second place after the first, given the pairs' stored counts."""
+        before, place = pairs >> 32, pairs & 0xFFFFFFFF
+        seen = np.where(counts > 0, (counts - DISCOUNT) / np.maximum(self.followed[before], 1), 0.0)
+        return seen + self.rest[before] * self.chance[place]
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model, and the exact counts (key, n) of all words, from all rows of ``texts`` (text)."""
+def count_words(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """The unigram model, and the exact counts (key, n) of all words, from all rows of ``texts`` (text)."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
             for _, part in text_slices(batches):
@@ -150,97 +193,149 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     counts = written_once(texts.select("text").mapInArrow(words, "key bigint, n bigint").groupBy("key")
                     .agg(F.sum("n").alias("n")), "word-counts")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    frequent = counts.where(F.col("n") * MAX_WORDS >= sums.total).toArrow()
+    is_frequent = F.col("n") * MAX_WORDS >= sums.total
+    frequent = counts.where(is_frequent).toArrow()
     keys, n = frequent["key"].to_numpy(), frequent["n"].to_numpy()
     order = np.argsort(keys)
-    model = Model(keys[order], n[order], None, np.ones(len(keys)), sums.total, sums.distinct)
+    shared = counts.where(~is_frequent).groupBy(F.col("key").bitwiseAND(F.lit(CLASSES - 1)).alias("class")).agg(
+        F.sum(F.col("n") + 0.5).alias("n")).toArrow()
+    # Words that were never seen have half a count between them.
+    classes = np.full(CLASSES, 0.5 / CLASSES)
+    classes[shared["class"].to_numpy()] += shared["n"].to_numpy()
+    chance = np.concatenate([n[order] + 0.5, classes]) / (sums.total + 0.5 * (sums.distinct + 1))
+    return Model(keys[order], chance, sums.total, sums.distinct), counts
 
-    least = sums.total / MAX_PAIRS
-    # A pair is at most as frequent as its rarer word, so pairs with a rare word need not be counted.
-    paired = Model(model.words[model.counts >= least], None, None, None, 0, 0)
-    shared = texts.sparkSession.sparkContext.broadcast(paired)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts():
-            end = int(shared.value.places(tokens_of([b""])[0])[0])
-            for _, part in text_slices(batches):
-                hashes, numbers, _ = tokens_of(part)
-                found = _pair_keys(shared.value.places(hashes)[numbers], end)
-                yield np.unique(found[found >= 0], return_counts=True)
-        return _summed(parts())
-
-    kept = (texts.select("text").mapInArrow(pairs, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).toArrow())
-    # From places among the paired words to places among all frequent ones.
-    place = model.places(paired.words)
-    key, n = kept["key"].to_numpy(), kept["n"].to_numpy()
-    before, word = (place[key >> 32], place[key & 0xFFFFFFFF]) if len(key) else (key, key)
-    stored = before << 32 | word
-    model.pairs = CountFilter(stored, n, least)
-    # The share of a word's followers that is not stored goes to the other words, by their unigram probabilities.
-    share = np.bincount(before, model.pairs.counts(stored), len(model.words)) / np.maximum(model.counts, 1)
-    unigram = (model.counts + 0.5) / 10 ** model.log_norm
-    covered = np.bincount(before, unigram[word], len(model.words))
-    model.backoff = np.where(covered > 0, np.maximum(1 - share, 1e-3) / np.maximum(1 - covered, 1e-9), 1.0)
-    return model, counts
-
-
-def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
-    """Scores of all ``documents`` (doc_id, text) under a model of those that are not held out.
 
-    ``base_score`` is the log10 probability under the smoothed unigram model,
-    ``score`` the one under the pair model.  A NULL text has only its end; a
-    NULL ``held_out`` means false.  Words are told apart by 64-bit hashes.
-    """
-    rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, counts = train(rows.where(~F.col("held_out")))
+def numbered(documents: DataFrame, model: Model) -> DataFrame:
+    """Every row of ``documents`` (doc_id, text, held_out) with its pairs of places, and sums over its words."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "score", "rare"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        end = int(m.places(tokens_of([b""])[0])[0])
-        norm = m.log_norm
         for part, texts in text_slices(batches):
             hashes, numbers, lengths = tokens_of(texts)
-            places = m.places(hashes)[numbers]
-            frequent = places >= 0
-            count = np.where(frequent, m.counts[places] if len(m.counts) else 0, 0)
-            base = np.where(frequent, np.log10(count + 0.5), 0.0)
-            before = np.concatenate([[end], places[:-1]])
-            weight = np.where(before >= 0, m.backoff[before] if len(m.backoff) else 1.0, 1.0)
-            # A rare word adds its unigram probability later, from the join.
-            value = np.log10(weight) + np.where(frequent, base - norm, 0.0)
-            keys = _pair_keys(places, end)
-            both = np.flatnonzero(keys >= 0)
-            distinct, at = np.unique(keys[both], return_inverse=True)
-            pair = m.pairs.counts(distinct)[at]
-            seen = both[pair > 0]
-            value[seen] = np.log10(np.minimum(pair[pair > 0] / m.counts[before[seen]], 1.0))
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+            pairs = m.pairs(hashes, numbers)
+            places = pairs & 0xFFFFFFFF
+            frequent = places < len(m.words)
+            known = np.log10(m.chance[places])
+            starts, ends = np.cumsum(lengths) - lengths, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             rare = np.add.reduceat((~frequent).astype(np.int64), starts)
             offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("held_out"), pa.array(lengths), pa.array(lengths - rare),
-                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(value, starts)),
+                pa.array(np.add.reduceat(np.where(frequent, known, 0.0), starts)),
+                pa.array(np.add.reduceat(np.where(frequent, 0.0, known), starts)),
                 pa.ListArray.from_arrays(offsets, pa.array(hashes[numbers[~frequent]])),
-            ], names)
+                pa.ListArray.from_arrays(ends, pa.array(pairs)),
+            ], ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "classes", "rare", "pairs"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    scored = written_once(rows.mapInArrow(
-        score, f"doc_id {key}, held_out boolean, n_tokens bigint, n_frequent bigint, base double, score double, "
-               "rare array<bigint>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    return written_once(documents.select("doc_id", "text", "held_out").mapInArrow(
+        number, f"doc_id {key}, held_out boolean, n_tokens bigint, n_frequent bigint, base double, classes double, "
+                "rare array<bigint>, pairs array<bigint>").withColumn("row", F.monotonically_increasing_id()), "tokens")
+
+
+def count_pairs(tokens: DataFrame, model: Model) -> DataFrame:
+    """(key, n) of all ``pairs`` in ``tokens``; completes ``model``."""
+    places = len(model.chance)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(np.unique(b.column("pairs").flatten().to_numpy(), return_counts=True) for b in batches)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        followed, given = np.zeros(places), np.zeros(places)
+        for batch in batches:
+            before, n = batch.column("key").to_numpy() >> 32, batch.column("n").to_numpy()
+            np.add.at(followed, before, n)
+            np.add.at(given, before, LEVELS[np.searchsorted(LEVELS, n, side="right") - 1] - DISCOUNT)
+        at = np.flatnonzero(followed)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(followed[at]), pa.array(given[at])],
+                                         ["place", "followed", "given"])
+
+    counted = written_once(tokens.select("pairs").mapInArrow(pairs, "key bigint, n bigint").groupBy("key")
+                           .agg(F.sum("n").alias("n")), "pair-counts")
+    # One row for each place, whose number is bounded.
+    sums = counted.mapInArrow(contexts, "place bigint, followed double, given double").groupBy("place").agg(
+        F.sum("followed").alias("followed"), F.sum("given").alias("given")).toArrow()
+    place, followed = sums["place"].to_numpy(), sums["followed"].to_numpy()
+    model.followed, model.rest = np.zeros(places), np.ones(places)
+    model.followed[place] = followed
+    model.rest[place] = 1 - sums["given"].to_numpy() / followed
+    return counted
+
+
+def filter_parts(pairs: DataFrame, bits: int = PART_BITS, part_pairs: int = PART_PAIRS) -> tuple[DataFrame, int]:
+    """(part, bits) of the filter of ``pairs`` (key, n), and the number of parts."""
+    parts = max(1, -(-pairs.count() // part_pairs))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = part_of(batch.column("key").to_numpy(), parts)
+            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", "key", "n"])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        built: dict[int, CountFilter] = {}
+        for batch in batches:
+            part, key, n = (c.to_numpy() for c in batch.columns)
+            for k in np.unique(part):
+                built.setdefault(int(k), CountFilter(bits)).add(key[part == k], n[part == k])
+        for k, found in built.items():
+            yield pa.RecordBatch.from_pydict({"part": [k], "bits": [found.bits.tobytes()]})
+
+    dealt = pairs.mapInArrow(numbered, "part bigint, key bigint, n bigint").repartition(parts, "part")
+    return written_once(dealt.mapInArrow(build, "part bigint, bits binary"), "pair-filter"), parts
+
+
+def pair_scores(tokens: DataFrame, model: Model, filters: DataFrame, parts: int) -> DataFrame:
+    """(row, score): summed log10 probabilities of the ``pairs`` of each row of ``tokens``."""
+    context, scores = tokens.sparkSession.sparkContext, None
+    shared = context.broadcast(model)
+    for k in range(parts):
+        found = filters.where(F.col("part") == k).toArrow()["bits"]
+        bits = np.frombuffer(found[0].as_buffer(), np.uint64) if len(found) else np.zeros(1, np.uint64)
+        part_filter = context.broadcast(CountFilter(bits))
+
+        def probe(batches: Iterator[pa.RecordBatch], k=k, part_filter=part_filter) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lists = batch.column("pairs")
+                pairs, of = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                if parts > 1:
+                    here = part_of(pairs, parts) == k
+                    pairs, of = pairs[here], of[here]
+                # A frequent pair takes many probes, so each is looked up once.
+                pairs, at = np.unique(pairs, return_inverse=True)
+                value = np.log10(shared.value.probabilities(pairs, part_filter.value.counts(pairs)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row"), pa.array(np.bincount(of, value[at], len(lists)))], ["row", "score"])
+
+        part = written_once(tokens.select("row", "pairs").mapInArrow(probe, "row bigint, score double"), "pair-scores")
+        part_filter.unpersist()
+        scores = part if scores is None else scores.unionByName(part)
+    return scores if parts == 1 else scores.groupBy("row").agg(F.sum("score").alias("score"))
+
+
+def score_documents(documents: DataFrame, held_out: Column, bits: int = PART_BITS,
+                    part_pairs: int = PART_PAIRS) -> DataFrame:
+    """Scores of all ``documents`` (doc_id, text) under a model of those that are not held out.
+
+    ``base_score`` is the log10 probability under the smoothed unigram model,
+    ``score`` the one under the pair model.  A NULL text has only its end; a
+    NULL ``held_out`` means false.  Words are told apart by 64-bit hashes.
+    """
+    rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    model, counts = count_words(rows.where(~F.col("held_out")))
+    tokens = numbered(rows, model)
+    filters, parts = filter_parts(count_pairs(tokens.where(~F.col("held_out")), model), bits, part_pairs)
     rare = (
-        scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
+        tokens.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
         .groupBy("row").agg(F.count("n").alias("n_rare"),
-                            F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rare_base"),
-                            F.count(F.lit(1)).alias("rare_tokens"))
+                            F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5)) - model.log_norm).alias("rare_base"))
     )
-    zero, norm = F.lit(0), F.lit(model.log_norm)
     rare_base = F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", zero)).alias("n_known"),
+    return tokens.join(rare, "row", "left").join(pair_scores(tokens, model, filters, parts), "row").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") + rare_base - F.col("n_tokens") * norm).alias("base_score"),
-        (F.col("score") + rare_base - F.coalesce("rare_tokens", zero) * norm).alias("score"),
+        (F.col("base") + rare_base).alias("base_score"),
+        # The pair model went as far as the classes of rare words.
+        (F.col("score") + rare_base - F.col("classes")).alias("score"),
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -70,12 +72,56 @@ def test_language_model_of_odd_rows(documents):
 
 
 def test_count_filter():
-    import numpy as np
     keys, counts = np.arange(5000), np.arange(5000) % 900 + 1
-    found = language_model.CountFilter(keys, counts, 1)
-    estimate = found.counts(keys) + language_model.DISCOUNT
-    assert (np.abs(np.log(estimate / counts)) < 2.1 * math.log(language_model.STEP)).mean() > 0.98
-    assert (found.counts(np.arange(10**6, 10**6 + 5000)) == 0).mean() > 0.97
+    found = language_model.CountFilter(1 << 21)
+    found.add(keys, counts)
+    stored = found.counts(keys)
+    # A false hit raises a count by a step or two.
+    assert (stored <= counts).mean() > 0.9 and (stored > 0.88 * counts).all()
+    assert (found.counts(np.arange(10**6, 10**6 + 50_000)) == 0).all()
+
+
+@pytest.mark.parametrize("part_pairs,max_words", [(10**7, 1 << 22), (500, 1 << 22), (500, 300)])
+def test_next_word_probabilities_add_up(spark, monkeypatch, part_pairs, max_words):
+    """Made-up texts; with one and many filter parts, and with most words in shared classes."""
+    monkeypatch.setattr(language_model, "MAX_WORDS", max_words)
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(800)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(800)], k=60)) for _ in range(60)]
+    held = texts[:5] + ["w1 w2 never w3", "", "w0 " * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(1000 + i, t) for i, t in enumerate(held)], "doc_id long, text string")
+    training = docs.where("doc_id < 1000").withColumn("held_out", F.lit(False))
+    model, _ = language_model.count_words(training)
+    pairs = language_model.count_pairs(language_model.numbered(training, model), model)
+    filters, parts = language_model.filter_parts(pairs, 1 << 18, part_pairs)
+    assert (parts > 1) == (part_pairs == 500)
+    built = {r.part: language_model.CountFilter(np.frombuffer(r.bits, np.uint64)) for r in filters.collect()}
+    places = np.arange(len(model.chance))
+    for before in [*np.flatnonzero(model.followed)[:40], *np.argsort(-model.followed)[:5]]:
+        pairs = before << 32 | places
+        part = language_model.part_of(pairs, parts)
+        counts = np.zeros(len(pairs), np.int64)
+        for k, found in built.items():
+            counts[part == k] = found.counts(pairs[part == k])
+        assert model.probabilities(pairs, counts).sum() == pytest.approx(1, abs=0.05)
+
+    # The exact model: counts in place of the filter's levels, without shared classes.
+    if max_words > 1000:
+        single, double = Counter(), Counter()
+        for text in texts:
+            tokens = ["", *text.split(), ""]
+            single.update(tokens[1:])
+            double.update(zip(tokens, tokens[1:], strict=False))
+        followers = Counter(v for v, _ in double)
+        norm = sum(single.values()) + 0.5 * (len(single) + 1)
+        report = language_model.score_documents(docs, F.col("doc_id") >= 1000, 1 << 18, part_pairs)
+        for r in report.where("doc_id >= 1000").collect():
+            tokens, exact = ["", *held[r.doc_id - 1000].split(), ""], 0.0
+            for v, w in zip(tokens, tokens[1:], strict=False):
+                rest = 0.75 * followers[v] / single[v] if single[v] else 1.0
+                exact += math.log10(max(double[v, w] - 0.75, 0) / max(single[v], 1) + rest * (single[w] + 0.5) / norm)
+            # Levels of counts are an eighth apart.
+            assert r.score == pytest.approx(exact, abs=math.log10(9 / 8) * r.n_tokens + 0.01)
 
 
 def test_token_files_round_trip(spark, documents):
@@ -90,7 +136,6 @@ def test_token_files_round_trip(spark, documents):
             assert (found[i].start, found[i].n_tokens) == (start, len(ids))
             start += len(ids)
     own = token_files.encoder(path).encode([(t or "").encode() for t in TEXTS])
-    import numpy as np
     assert [np.frombuffer(o, "<u2").tolist() for o in own] == [plain.encode(t or "", add_special_tokens=False).ids
                                                                for t in TEXTS]
     empty = token_files.write_token_files(documents.limit(0), path, new_run_dir(spark, "tokens"))
