@@ -41,6 +41,8 @@ PART_BITS, PART_PAIRS = 1 << 28, 7_000_000
 FIRST_PROBES, OTHER_PROBES, PROBE_BITS = 4, 1, 6
 #: Pairs that are probed together, few enough for the processor's cache.
 CHUNK = 1 << 14
+#: Pairs that a task holds at once, unless a single text has more.
+SLICE_PAIRS = 1 << 19
 #: Taken off every stored pair count, for pairs that were never seen.
 DISCOUNT = 0.75
 #: Counts summed in a task before they are passed on.
@@ -110,6 +112,17 @@ class CountFilter:
         return found
 
 
+def pair_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows of a batch, their ``pairs`` in a row, number of pairs of each), about ``SLICE_PAIRS`` at once."""
+    for batch in batches:
+        lists = batch.column("pairs")
+        lengths = lists.value_lengths().to_numpy()
+        for at in np.split(np.arange(len(lists)), np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_PAIRS)) + 1):
+            if len(at):
+                part = slice(at[0], at[-1] + 1)
+                yield batch.slice(at[0], len(at)), lists.slice(at[0], len(at)).flatten().to_numpy(), lengths[part]
+
+
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes of the distinct tokens, number of every token in turn, tokens per text); END closes each text."""
     tokens, lengths = [], []
@@ -240,7 +253,7 @@ def count_pairs(tokens: DataFrame, model: Model) -> DataFrame:
     places = len(model.chance)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(np.unique(b.column("pairs").flatten().to_numpy(), return_counts=True) for b in batches)
+        return _summed(np.unique(found, return_counts=True) for _, found, _ in pair_slices(batches))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         followed, given = np.zeros(places), np.zeros(places)
@@ -296,9 +309,8 @@ def pair_scores(tokens: DataFrame, model: Model, filters: DataFrame, parts: int)
         part_filter = context.broadcast(CountFilter(bits))
 
         def probe(batches: Iterator[pa.RecordBatch], k=k, part_filter=part_filter) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lists = batch.column("pairs")
-                pairs, of = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            for rows, pairs, lengths in pair_slices(batches):
+                of = np.repeat(np.arange(len(lengths)), lengths)
                 if parts > 1:
                     here = part_of(pairs, parts) == k
                     pairs, of = pairs[here], of[here]
@@ -306,10 +318,11 @@ def pair_scores(tokens: DataFrame, model: Model, filters: DataFrame, parts: int)
                 pairs, at = np.unique(pairs, return_inverse=True)
                 value = np.log10(shared.value.probabilities(pairs, part_filter.value.counts(pairs)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), pa.array(np.bincount(of, value[at], len(lists)))], ["row", "score"])
+                    [rows.column("row"), pa.array(np.bincount(of, value[at], len(lengths)))], ["row", "score"])
 
         part = written_once(tokens.select("row", "pairs").mapInArrow(probe, "row bigint, score double"), "pair-scores")
-        part_filter.unpersist()
+        # Its results are stored, so nothing will ask for this part again.
+        part_filter.destroy()
         scores = part if scores is None else scores.unionByName(part)
     return scores if parts == 1 else scores.groupBy("row").agg(F.sum("score").alias("score"))
 

@@ -232,5 +232,5 @@ def keep_first(documents: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Repeated rows of that doc_id all stay.
     """
     classes = near_duplicates(documents, similarity)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -327,7 +327,9 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         F.col("doc_id").alias("__id"), F.col("node").alias("__node"), gone.alias("__gone"),
         F.col("owned").alias("__cuts")).dropDuplicates(["__id", "__node"])
 
-    names = documents.columns
+    # Own names for the other columns, as they may be called like those that the join adds.
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(documents.columns)]
+    renamed = documents.toDF(*names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
@@ -343,4 +345,5 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep))
 
     # Texts under one doc_id are told apart by their hash, so rows of a repeated id may meet several cuts.
-    return documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("__id")), "left").mapInArrow(cut, documents.schema)
+    whole = renamed.join(cuts, F.col("doc_id").eqNullSafe(F.col("__id")), "left").mapInArrow(cut, renamed.schema)
+    return whole.toDF(*documents.columns)
