@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -53,6 +54,12 @@ LABELLED_BLOCKS = """
 -1   1 100   0   0   1 100  0
 -1  14   0   1 100   8   0  0
  0   7   0   3 100  85   0  1
+ 0   3   0   0   0  14   0  1
+ 0   4   0   1   0  11   0  1
+ 0   6   0   2 100  25   0  1
+ 0  13   0   3   0   0   0  1
+ 0  11   0   2   0   2   0  1
+ 0  12   0   5   0   2 100  1
  0  90   0   7   0  60   3  1
  0  40   5  90   0  12   0  1
  0  18   0  50   0  70   0  1
@@ -82,45 +89,88 @@ LABELLED_BLOCKS = """
 """
 
 #: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object", "select", "textarea",
-          "button", "canvas", "audio", "video", "datalist"}
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
-ARTICLE = {"article", "main"}
+HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "select",
+          "textarea", "button", "canvas", "audio", "video", "datalist"}
+#: What may stand in a page's head; anything else ends it, as its end tag may be left out.
+HEAD = {"head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
+#: Elements that never stand in a button or a list of options, so that one left open ends before them.
+NOT_IN_BUTTONS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "article", "main", "section", "header", "footer", "nav",
+                  "aside", "form", "table", "ul", "ol", "blockquote", "pre"}
+FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div",
           "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
           "header", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary",
           "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 #: Elements that the parser keeps track of: those above that may hold others.
-CONTAINERS = HIDDEN | FURNITURE | ARTICLE | {"header", "section", "div", "ul", "ol", "table", "blockquote", "details"}
-#: Words in a class, id or role that mark furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|"
-    r"cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|"
-    r"replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+CONTAINERS = HIDDEN | FURNITURE | {"article", "main", "form", "header", "section", "div", "ul", "ol", "table",
+                                   "blockquote", "details"}
+#: Names of furniture in a class, id or role, and words that may follow them ("comment-list", but not "comments-open").
+NAMES = (r"ads?|adsbygoogle|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+         r"cookies?|disqus|footer|menu|modal|nav|navigation|newsletter|notices?|popup|promo|promoted|related|replies|"
+         r"reply|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget")
+PARTS = (r"area|articles|bar|block|body|bottom|box|buttons?|container|content|form|icons|inner|items?|left|links?|list|"
+         r"main|media|message|panel|posts|right|section|slot|text|thread|title|top|unit|wrap|wrapper|[0-9]")
+FURNITURE_NAME = re.compile(
+    rf"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)-)(?:{NAMES})(?:-?(?:{PARTS}))*$")
+HEADER_NAME = re.compile(r"(?:(?:global|page|site|top)-?)?header|masthead")
+
+
+@lru_cache(1 << 14)
+def named_as(names: str) -> str:
+    """What the names of an element say it is: ``furniture``, ``header`` or nothing."""
+    words = [re.sub(r"(?<=[a-z0-9])(?=[A-Z])|_", "-", name).lower() for name in names.split()]
+    if any(map(FURNITURE_NAME.search, words)):
+        return "furniture"
+    return "header" if any(map(HEADER_NAME.fullmatch, words)) else ""
+
+
+class Element:
+    """An element that may hold others, with what is known of its content once the page is read."""
+
+    __slots__ = ("parent", "tag", "named", "hides", "hidden", "words", "has_main", "has_title", "place")
+
+    def __init__(self, parent: Element | None, tag: str, named: str = "", hides: bool = False):
+        self.parent, self.tag, self.named, self.hides = parent, tag, named, hides
+        self.hidden = hides or parent is not None and parent.hidden
+        self.words, self.has_main, self.has_title, self.place = 0, tag == "main", False, 0
 
 
 class BlockParser(HTMLParser):
-    """Collects blocks as (place, words, link density, text)."""
+    """Collects blocks as (element, words, link density, text)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, int, float, str]] = []
-        self._open: list[tuple[str, int]] = []  # containers with their place; 9 hides the content
+        self.blocks: list[tuple[Element, int, float, str]] = []
+        self.elements: list[Element] = []
+        self._open = [Element(None, "")]
         self._text: list[str] = []
         self._linked = 0
         self._in_link = False
 
-    @property
-    def _place(self) -> int:
-        return self._open[-1][1] if self._open else 0
-
     def _end_block(self) -> None:
         words = "".join(self._text).split()
         if words:
-            self.blocks.append((self._place, len(words), min(1.0, self._linked / len(words)), " ".join(words)))
+            linked = min(self._linked, len(words))
+            self._open[-1].words += len(words) - linked
+            self.blocks.append((self._open[-1], len(words), linked / len(words), " ".join(words)))
         self._text, self._linked = [], 0
 
+    def _leave(self, tag: str) -> None:
+        """Ends an element whose end tag is missing; what was opened inside it stays open."""
+        for i, left in enumerate(self._open):
+            if left.tag == tag:
+                del self._open[i]
+                for parent, element in zip(self._open[i - 1:], self._open[i:], strict=False):
+                    element.parent, element.hidden = parent, element.hides or parent.hidden
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._open[-1].hidden:
+            if tag not in HEAD:
+                self._leave("head")
+            if tag in NOT_IN_BUTTONS:
+                self._leave("button")
+                self._leave("select")
         if tag in BLOCKS:
             self._end_block()
             self._in_link = False
@@ -128,21 +178,15 @@ class BlockParser(HTMLParser):
             self._text.append(" ")
         elif tag == "a":
             self._in_link = True
+        if tag == "h1":
+            self._open[-1].has_title = True
         if tag in CONTAINERS:
-            self._open.append((tag, self._place_of(tag, attrs)))
-
-    def _place_of(self, tag: str, attrs: list) -> int:
-        place = self._place
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if place == 9 or tag in HIDDEN or any(
+            hides = tag in HIDDEN or any(
                 k == "hidden" or k == "aria-hidden" and v == "true"
-                or k == "style" and v and re.search(r"display\s*:\s*none", v) for k, v in attrs):
-            return 9
-        if place == -1 or tag in FURNITURE or tag == "header" and place != 1:
-            return -1
-        if named and tag not in ARTICLE and FURNITURE_NAMES.search(named):
-            return -1
-        return 1 if tag in ARTICLE else place
+                or k == "style" and v and re.search(r"display\s*:\s*none", v) for k, v in attrs)
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            self._open.append(Element(self._open[-1], tag, named_as(names) if names else "", hides))
+            self.elements.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -150,24 +194,55 @@ class BlockParser(HTMLParser):
         elif tag == "a":
             self._in_link = False
         if tag in CONTAINERS:
-            for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] == tag:
+            for i in range(len(self._open) - 1, 0, -1):
+                if self._open[i].tag == tag:
                     del self._open[i:]
                     break
 
     def handle_data(self, data: str) -> None:
-        if self._place != 9:
+        if self._open[-1].tag == "head" and data.strip():
+            self._leave("head")
+        if not self._open[-1].hidden:
             self._text.append(data)
             if self._in_link:
                 self._linked += len(data.split())
 
+    def close(self) -> None:
+        """Ends the page and finds the place of every element: 1 article, -1 furniture, 0 neither."""
+        super().close()
+        self._end_block()
+        titled = any(e.has_title for e in self.elements) or self._open[0].has_title
+        for article in [e for e in self.elements if e.tag == "article"][:0 if titled else 1]:
+            article.has_title = titled = True
+        for e in reversed(self.elements):
+            e.parent.words += e.words
+            e.parent.has_main |= e.has_main
+            e.parent.has_title |= e.has_title
+        for e in self.elements:
+            e.place = self._place(e, titled)
+
+    def _place(self, e: Element, titled: bool) -> int:
+        above = e.parent.place
+        if e.tag == "main":
+            return 1
+        if above == -1 or e.tag in FURNITURE:
+            return -1
+        if e.tag == "form" or e.named == "furniture":
+            # One that holds the page's title and most of its words lies around the whole page.
+            around = e.has_title or e.tag == "form" and not titled
+            if not (e.has_main or around and 2 * e.words > self._open[0].words):
+                return -1
+        if above != 1 and (e.tag == "header" or e.named == "header") and not e.has_main:
+            return -1
+        return 1 if e.tag == "article" else above
+
 
 def blocks_of(html: str) -> list[tuple[int, int, float, str]]:
+    """(place, words, link density, text) of every block."""
     parser = BlockParser()
     parser.feed(html)
     parser.close()
-    parser._end_block()
-    return parser.blocks
+    return [(element.place, *rest) for element, *rest in parser.blocks]
 
 
 def block_features(blocks: list[tuple[int, int, float, str]]) -> np.ndarray:
@@ -217,7 +292,10 @@ def main_text(html: str, tree: tuple | bool) -> str:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) of every page; a NULL page or one without main text gives an empty text."""
+    """(page_id, url, text, n_chars) of every page; a NULL page or one without main text gives an empty text.
+
+    Pages are read whole, however long; repeated rows each give a row.
+    """
     tree = trained_tree()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

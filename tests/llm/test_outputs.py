@@ -41,6 +41,40 @@ def test_main_text(spark):
     assert found[2].text == found[3].text == found[4].text == ""
 
 
+# Made-up layouts around one article: left-out or missing end tags, wrappers of the whole page, and named furniture.
+ARTICLE = "<h1>Rivers in spring</h1><p>The rivers rise early this year, and the lower meadows stand under water.</p>"
+READERS = "<p>I saw this too, down by the old mill, and my neighbours saw it on the same day as I did last week.</p>"
+LAYOUTS = [
+    f"<html><head><title>Site</title><meta charset=utf-8><body>{ARTICLE}",
+    f"<head><title>Site</title>{ARTICLE}",
+    f"<title>Site</title><div>{ARTICLE}</div>",
+    *(f'<body><div class="{name}"><nav><a href=/>Home</a></nav>{ARTICLE}</div>'
+      for name in ("has-sidebar", "no-sidebar", "social-science", "comments-open", "sidebar-wrapper", "page with_sidebar")),
+    f"<body><form action=/><header><p>Site</p></header><div>{ARTICLE}</div><footer>Imprint</footer></form>",
+    f"<body><div><button>Menu<div>{ARTICLE}</div></div>",
+    f"<body><button>Menu{ARTICLE}",
+    f'<body><div class="widget"><main>{ARTICLE}</main></div>',
+    *(f'<body><div>{ARTICLE}</div><div class="{name}">{READERS * 3}</div>'
+      for name in ("commentlist", "userComments", "comment-list", "comments", "post_comments")),
+    f'<body>{ARTICLE}<div id="comments"><article class="comment">{READERS}</article></div>',
+    f'<body><div class="header"><p>The daily news of all the towns along the river and its valley</p></div>{ARTICLE}',
+    f"<body>{ARTICLE}<form><p>Leave your address here and we will write to you</p><input></form>",
+]
+
+
+@pytest.mark.parametrize("page", LAYOUTS)
+def test_layouts_keep_the_article_alone(page):
+    want = "Rivers in spring\n\nThe rivers rise early this year, and the lower meadows stand under water."
+    assert main_text.main_text(page, main_text.trained_tree()) == want
+
+
+def test_main_text_of_long_pages_and_no_pages(spark):
+    long = "<article>" + "<p>one more line of text</p>" * 50_000 + "</article>"
+    pages = spark.createDataFrame([(1, "u", long), (1, "u", long)], "page_id long, url string, html string")
+    assert [r.n_chars for r in main_text.page_texts(pages).collect()] == [50_000 * 23 - 2] * 2
+    assert main_text.page_texts(pages.limit(0)).count() == 0
+
+
 def test_tree_fits_its_table():
     tree = main_text.trained_tree()
     for line in main_text.LABELLED_BLOCKS.strip().splitlines():
