@@ -4,8 +4,8 @@ Word counts of all training texts give the unigram model.  The counts of all
 word pairs are quantised on a log scale and held in a Bloom filter: a pair of
 level 3 is stored as three members (pair, 1), (pair, 2), (pair, 3), and a
 count is read by probing level after level until one is missing.  The filter
-grows with the corpus, so it is cut into parts of bounded size by the pairs'
-hashes; workers build them, and each is broadcast and probed in turn.
+grows with the corpus, so it is cut into small parts, which workers build; a
+bounded number of them is broadcast and probed at a time.
 
 The vocabulary that is broadcast has a proven bound: of N tokens, at most K
 words can make up N / K tokens or more each.  Rarer words share classes by
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,17 +37,23 @@ MAX_WORDS, CLASSES = 1 << 22, 1 << 16
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
 #: Size of a filter part, and the pairs it takes so that about half its bits are set.
-PART_BITS, PART_PAIRS = 1 << 28, 7_000_000
+PART_BITS, PART_PAIRS = 1 << 23, 220_000
+#: Parts that are broadcast together: 64 MB.
+PASS_PARTS = 64
 #: Words that a member probes on the first level, where a false hit makes up a pair, and on the others; bits in each.
 FIRST_PROBES, OTHER_PROBES, PROBE_BITS = 4, 1, 6
-#: Pairs that are probed together, few enough for the processor's cache.
-CHUNK = 1 << 14
+#: Pairs that are probed together: many, as the last levels hold few of them, but few enough for the processor's cache.
+CHUNK = 1 << 16
 #: Pairs that a task holds at once, unless a single text has more.
 SLICE_PAIRS = 1 << 19
 #: Taken off every stored pair count, for pairs that were never seen.
 DISCOUNT = 0.75
-#: Counts summed in a task before they are passed on.
-PENDING = 2_000_000
+#: Prime that deals the pairs of a word over the filter parts.
+SPREAD = 1_000_003
+#: How the place of a token is stored.
+PLACE = np.dtype("<i4")
+#: Counts summed in a task before they are passed on, and rows that are passed on at once.
+PENDING, PASSED_ROWS = 2_000_000, 1 << 16
 
 
 def count_levels(most: int = 1 << 50) -> np.ndarray:
@@ -58,6 +65,8 @@ def count_levels(most: int = 1 << 50) -> np.ndarray:
 
 
 LEVELS = count_levels()
+#: The two bits of a word that each number of 12 bits stands for.
+BIT_PAIRS = np.uint64(1) << np.arange(4096, dtype=np.uint64) % 64 | np.uint64(1) << np.arange(4096, dtype=np.uint64) // 64
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
@@ -69,42 +78,50 @@ def mixed(keys: np.ndarray) -> np.ndarray:
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    """The filter part that holds each pair."""
-    return ((mixed(keys) >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+    """The filter part that holds each pair; ``part_column`` is the same in SQL."""
+    return ((keys >> 32) * SPREAD + (keys & 0xFFFFFFFF)) % parts
+
+
+def part_column(key: str, parts: int) -> Column:
+    return (F.shiftright(key, 32) * F.lit(SPREAD) + F.col(key).bitwiseAND(F.lit(0xFFFFFFFF))) % F.lit(parts)
 
 
 class CountFilter:
     """Bloom filter of quantised counts, in words of 64 bits: a member sets a few bits in each word that it probes."""
 
-    def __init__(self, bits: np.ndarray | int = PART_BITS):
-        """An empty filter of so many bits (a power of two), or one with the given words."""
+    def __init__(self, bits: np.ndarray | int = PART_BITS, parts: int = 1):
+        """An empty filter of so many bits (a power of two), or the words of equally large parts in a row."""
         self.bits = np.zeros(bits // 64, np.uint64) if isinstance(bits, int) else bits
+        self.part_words = len(self.bits) // parts
 
     def _probes(self, keys: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(word, bits in it) of each probe."""
+        """(word of a part, bits in it) of each probe."""
         spread = mixed(keys.astype(np.uint64) + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64))
         for _ in range(OTHER_PROBES if level else FIRST_PROBES):
             mask = np.zeros(len(keys), np.uint64)
-            for i in range(PROBE_BITS):
-                mask |= np.uint64(1) << (spread >> np.uint64(6 * i) & np.uint64(63))
-            yield (spread >> np.uint64(36) & np.uint64(len(self.bits) - 1)).astype(np.int64), mask
+            for i in range(0, PROBE_BITS, 2):
+                mask |= BIT_PAIRS[(spread >> np.uint64(6 * i) & np.uint64(4095)).astype(np.int64)]
+            yield (spread >> np.uint64(36) & np.uint64(self.part_words - 1)).astype(np.int64), mask
             spread = mixed(spread + np.uint64(1))
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         levels = np.searchsorted(LEVELS, counts, side="right")
         for level in range(int(levels.max(initial=0))):
-            for word, mask in self._probes(keys[levels > level], level):
+            left = levels > level
+            keys, levels = keys[left], levels[left]
+            for word, mask in self._probes(keys, level):
                 np.bitwise_or.at(self.bits, word, mask)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised counts; 0 where the first level is missing."""
+    def counts(self, keys: np.ndarray, part: np.ndarray | None = None) -> np.ndarray:
+        """The quantised counts of keys in their parts (the first by default); 0 where the first level is missing."""
         found = np.zeros(len(keys), np.int64)
+        first = np.zeros(len(keys), np.int64) if part is None else part * self.part_words
         for start in range(0, len(keys), CHUNK):
             left = np.arange(start, min(start + CHUNK, len(keys)))
             for level, count in enumerate(LEVELS):
                 hit = np.ones(len(left), bool)
                 for word, mask in self._probes(keys[left], level):
-                    hit &= self.bits[word] & mask == mask
+                    hit &= self.bits[first[left] + word] & mask == mask
                 left = left[hit]
                 if not len(left):
                     break
@@ -113,14 +130,19 @@ class CountFilter:
 
 
 def pair_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(rows of a batch, their ``pairs`` in a row, number of pairs of each), about ``SLICE_PAIRS`` at once."""
+    """(rows of a batch, the pairs of their ``places``, number of pairs of each), about ``SLICE_PAIRS`` at once.
+
+    A pair is (place before, place) as one key.
+    """
     for batch in batches:
-        lists = batch.column("pairs")
-        lengths = lists.value_lengths().to_numpy()
-        for at in np.split(np.arange(len(lists)), np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_PAIRS)) + 1):
+        stored = batch.column("places")
+        lengths = pc.binary_length(stored).to_numpy() // PLACE.itemsize
+        for at in np.split(np.arange(len(stored)), np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_PAIRS)) + 1):
             if len(at):
-                part = slice(at[0], at[-1] + 1)
-                yield batch.slice(at[0], len(at)), lists.slice(at[0], len(at)).flatten().to_numpy(), lengths[part]
+                rows = batch.slice(at[0], len(at))
+                places = np.frombuffer(b"".join(rows.column("places").to_pylist()), PLACE).astype(np.int64)
+                # Every text closes with the same end, so the last place also stands before the first one.
+                yield rows, np.roll(places, 1) << 32 | places, lengths[at[0]:at[-1] + 1]
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,20 +162,28 @@ def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Recor
     """Sums counts by key over many slices before passing them on."""
     keys, counts, pending = [], [], 0
 
-    def total() -> pa.RecordBatch:
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], ["key", "n"])
+    def total() -> Iterator[pa.RecordBatch]:
+        key, n = np.concatenate(keys), np.concatenate(counts)
+        keys.clear()
+        counts.clear()
+        # Slices that are sorted already are only merged.
+        order = np.argsort(key, kind="stable")
+        key, n = key[order], n[order]
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        key, n = key[starts], np.add.reduceat(n, starts)
+        for at in range(0, len(key), PASSED_ROWS):
+            rows = slice(at, at + PASSED_ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(key[rows]), pa.array(n[rows])], ["key", "n"])
 
     for key, n in parts:
         keys.append(key)
         counts.append(n)
         pending += len(key)
         if pending >= PENDING:
-            yield total()
-            keys, counts, pending = [], [], 0
+            yield from total()
+            pending = 0
     if pending:
-        yield total()
+        yield from total()
 
 
 @dataclass
@@ -182,11 +212,6 @@ class Model:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, classes)
 
-    def pairs(self, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """(place before, place) of every token as one key; texts follow each other after their ends."""
-        places = self.places(hashes)[numbers]
-        return np.concatenate([self.places(tokens_of([b""])[0]), places[:-1]]) << 32 | places
-
     def probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Probability of the second place after the first, given the pairs' stored counts."""
         before, place = pairs >> 32, pairs & 0xFFFFFFFF
@@ -220,18 +245,17 @@ def count_words(texts: DataFrame) -> tuple[Model, DataFrame]:
 
 
 def numbered(documents: DataFrame, model: Model) -> DataFrame:
-    """Every row of ``documents`` (doc_id, text, held_out) with its pairs of places, and sums over its words."""
+    """Every row of ``documents`` (doc_id, text, held_out) with the places of its tokens, and sums over them."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for part, texts in text_slices(batches):
             hashes, numbers, lengths = tokens_of(texts)
-            pairs = m.pairs(hashes, numbers)
-            places = pairs & 0xFFFFFFFF
+            places = m.places(hashes)[numbers]
             frequent = places < len(m.words)
             known = np.log10(m.chance[places])
-            starts, ends = np.cumsum(lengths) - lengths, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            starts, ends = np.cumsum(lengths) - lengths, np.concatenate([[0], np.cumsum(lengths)]) * PLACE.itemsize
             rare = np.add.reduceat((~frequent).astype(np.int64), starts)
             offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -239,17 +263,18 @@ def numbered(documents: DataFrame, model: Model) -> DataFrame:
                 pa.array(np.add.reduceat(np.where(frequent, known, 0.0), starts)),
                 pa.array(np.add.reduceat(np.where(frequent, 0.0, known), starts)),
                 pa.ListArray.from_arrays(offsets, pa.array(hashes[numbers[~frequent]])),
-                pa.ListArray.from_arrays(ends, pa.array(pairs)),
-            ], ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "classes", "rare", "pairs"])
+                pa.Array.from_buffers(pa.binary(), len(lengths), [
+                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(places.astype(PLACE))]),
+            ], ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "classes", "rare", "places"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
     return written_once(documents.select("doc_id", "text", "held_out").mapInArrow(
         number, f"doc_id {key}, held_out boolean, n_tokens bigint, n_frequent bigint, base double, classes double, "
-                "rare array<bigint>, pairs array<bigint>").withColumn("row", F.monotonically_increasing_id()), "tokens")
+                "rare array<bigint>, places binary").withColumn("row", F.monotonically_increasing_id()), "tokens")
 
 
 def count_pairs(tokens: DataFrame, model: Model) -> DataFrame:
-    """(key, n) of all ``pairs`` in ``tokens``; completes ``model``."""
+    """(key, n) of all pairs of ``places`` in ``tokens``; completes ``model``."""
     places = len(model.chance)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +290,7 @@ def count_pairs(tokens: DataFrame, model: Model) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(followed[at]), pa.array(given[at])],
                                          ["place", "followed", "given"])
 
-    counted = written_once(tokens.select("pairs").mapInArrow(pairs, "key bigint, n bigint").groupBy("key")
+    counted = written_once(tokens.select("places").mapInArrow(pairs, "key bigint, n bigint").groupBy("key")
                            .agg(F.sum("n").alias("n")), "pair-counts")
     # One row for each place, whose number is bounded.
     sums = counted.mapInArrow(contexts, "place bigint, followed double, given double").groupBy("place").agg(
@@ -277,54 +302,67 @@ def count_pairs(tokens: DataFrame, model: Model) -> DataFrame:
     return counted
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together until they have ``PENDING`` rows."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= PENDING:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def filter_parts(pairs: DataFrame, bits: int = PART_BITS, part_pairs: int = PART_PAIRS) -> tuple[DataFrame, int]:
-    """(part, bits) of the filter of ``pairs`` (key, n), and the number of parts."""
+    """(part, bits) of the filter of ``pairs`` (key, n), and the number of parts; a part without pairs has no row."""
     parts = max(1, -(-pairs.count() // part_pairs))
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = part_of(batch.column("key").to_numpy(), parts)
-            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", "key", "n"])
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built: dict[int, CountFilter] = {}
-        for batch in batches:
-            part, key, n = (c.to_numpy() for c in batch.columns)
+        for rows in gathered(batches):
+            part, key, n = (c.to_numpy() for c in rows.columns)
             for k in np.unique(part):
                 built.setdefault(int(k), CountFilter(bits)).add(key[part == k], n[part == k])
         for k, found in built.items():
             yield pa.RecordBatch.from_pydict({"part": [k], "bits": [found.bits.tobytes()]})
 
-    dealt = pairs.mapInArrow(numbered, "part bigint, key bigint, n bigint").repartition(parts, "part")
+    dealt = pairs.select(part_column("key", parts).alias("part"), "key", "n").repartition("part")
     return written_once(dealt.mapInArrow(build, "part bigint, bits binary"), "pair-filter"), parts
 
 
 def pair_scores(tokens: DataFrame, model: Model, filters: DataFrame, parts: int) -> DataFrame:
-    """(row, score): summed log10 probabilities of the ``pairs`` of each row of ``tokens``."""
+    """(row, score): summed log10 probabilities of the pairs of each row of ``tokens``."""
     context, scores = tokens.sparkSession.sparkContext, None
     shared = context.broadcast(model)
-    for k in range(parts):
-        found = filters.where(F.col("part") == k).toArrow()["bits"]
-        bits = np.frombuffer(found[0].as_buffer(), np.uint64) if len(found) else np.zeros(1, np.uint64)
-        part_filter = context.broadcast(CountFilter(bits))
-
-        def probe(batches: Iterator[pa.RecordBatch], k=k, part_filter=part_filter) -> Iterator[pa.RecordBatch]:
+    for first in range(0, parts, PASS_PARTS):
+        found = filters.where(F.col("part").between(first, first + PASS_PARTS - 1)).toArrow()
+        words = len(found["bits"][0].as_buffer()) // 8 if len(found) else 1
+        bits = np.zeros((min(PASS_PARTS, parts - first), words), np.uint64)
+        for k, stored in zip(found["part"].to_pylist(), found["bits"], strict=True):
+            bits[k - first] = np.frombuffer(stored.as_buffer(), np.uint64)
+        part_filter = context.broadcast(CountFilter(bits.reshape(-1), len(bits)))
+        del found, bits
+
+        def probe(batches: Iterator[pa.RecordBatch], first=first, part_filter=part_filter) -> Iterator[pa.RecordBatch]:
             for rows, pairs, lengths in pair_slices(batches):
                 of = np.repeat(np.arange(len(lengths)), lengths)
-                if parts > 1:
-                    here = part_of(pairs, parts) == k
+                if parts > PASS_PARTS:
+                    here = part_of(pairs, parts) // PASS_PARTS == first // PASS_PARTS
                     pairs, of = pairs[here], of[here]
                 # A frequent pair takes many probes, so each is looked up once.
                 pairs, at = np.unique(pairs, return_inverse=True)
-                value = np.log10(shared.value.probabilities(pairs, part_filter.value.counts(pairs)))
+                counts = part_filter.value.counts(pairs, part_of(pairs, parts) - first)
+                value = np.log10(shared.value.probabilities(pairs, counts))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("row"), pa.array(np.bincount(of, value[at], len(lengths)))], ["row", "score"])
 
-        part = written_once(tokens.select("row", "pairs").mapInArrow(probe, "row bigint, score double"), "pair-scores")
-        # Its results are stored, so nothing will ask for this part again.
+        part = written_once(tokens.select("row", "places").mapInArrow(probe, "row bigint, score double"), "pair-scores")
+        # Its results are stored, so nothing will ask for these parts again.
         part_filter.destroy()
         scores = part if scores is None else scores.unionByName(part)
-    return scores if parts == 1 else scores.groupBy("row").agg(F.sum("score").alias("score"))
+    return scores if parts <= PASS_PARTS else scores.groupBy("row").agg(F.sum("score").alias("score"))
 
 
 def score_documents(documents: DataFrame, held_out: Column, bits: int = PART_BITS,

@@ -119,6 +119,7 @@ def test_count_filter():
 def test_next_word_probabilities_add_up(spark, monkeypatch, part_pairs, max_words):
     """Made-up texts; with one and many filter parts, and with most words in shared classes."""
     monkeypatch.setattr(language_model, "MAX_WORDS", max_words)
+    monkeypatch.setattr(language_model, "PASS_PARTS", 3)
     rng = random.Random(2)
     words = [f"w{i}" for i in range(800)]
     texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(800)], k=60)) for _ in range(60)]
