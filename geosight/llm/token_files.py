@@ -36,13 +36,12 @@ class WordEncoder:
     """Encodes texts word by word, remembering the words seen.
 
     Only for tokenizers that split at white space and drop it: there, the ids
-    of a text are those of its words in order.  The names
-    of special tokens in a text are encoded like any other text.
+    of a text are those of its words in order.  The name of a special token in
+    a text gets that token's id, as the tokenizer does by default.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}

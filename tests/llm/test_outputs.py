@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -164,11 +165,11 @@ def test_token_files_round_trip(spark, documents):
     for length in (7, 2048):
         files = token_files.write_token_files(documents, path, new_run_dir(spark, "tokens"), length)
         plain = Tokenizer.from_file(path)
-        plain.encode_special_tokens = True
         found, start = {r.doc_id: r for r in token_files.token_file_report(files).collect()}, 0
         for i, text in enumerate(TEXTS):
             ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
             assert (found[i].start, found[i].n_tokens) == (start, len(ids))
+            assert found[i].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
             start += len(ids)
     own = token_files.encoder(path).encode([(t or "").encode() for t in TEXTS])
     assert [np.frombuffer(o, "<u2").tolist() for o in own] == [plain.encode(t or "", add_special_tokens=False).ids
