@@ -11,12 +11,14 @@ sequence.  Documents lie in ascending order of their id, over all files.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,6 +32,8 @@ BATCH_SEQUENCES = 256
 END_ID = 2
 #: Words whose ids a worker remembers, and the longest word it remembers.
 CACHED_WORDS, CACHED_BYTES = 1_000_000, 48
+#: Stands between words that are encoded together, and how many those are.
+MARK, MARKED_WORDS = "\0", 128
 
 
 class WordEncoder:
@@ -43,28 +47,61 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.cut = self._closing_marks()
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _closing_marks(self) -> str | None:
+        """Pattern of the punctuation after a word that this tokenizer always splits from it."""
+        def split(text: str) -> list[str]:
+            return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        marks = "" if self.tokenizer.pre_tokenizer is None else "".join(
+            m for m in string.punctuation if m not in special
+            and all(split(c + m) == [*split(c), *split(m)] for c in string.ascii_letters + string.digits))
+        return rf"([0-9A-Za-z])([{re.escape(marks)}]+)(\s|$)" if marks else None
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian ids of every text."""
-        split = [t.split() for t in texts]
-        used = set().union(*split)
-        new = used.difference(self.known)
+        whole = pa.array(texts, pa.large_binary())
+        if self.cut:  # "word," and "word" then share what is remembered
+            whole = pc.replace_substring_regex(whole, self.cut, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(whole.view(pa.large_string()))
+        places = split.flatten().dictionary_encode()
+        used = places.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in used if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS // 2:
             # Words still in use come back from the older half.
             self.older, self.known, new = self.known, {}, used
-        self.known.update((w, self.older[w]) for w in new.intersection(self.older))
-        new = list(new.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (array(self.dtype.char, e.ids).tobytes() for e in found), strict=True))
-        known = self.known
-        out = [b"".join([known[w] for w in words]) for words in split]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.known]
+        self.known.update(zip(new, self._encode_words(new), strict=True))
+        ids = pa.array([self.known[w] for w in used], pa.large_binary()).take(places.indices)
         for w in new:
             if len(w) > CACHED_BYTES:
-                del known[w]
+                del self.known[w]
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of every word, from texts of many words with a mark between them."""
+        groups = [words[i:i + MARKED_WORDS] for i in range(0, len(words), MARKED_WORDS)]
+        out = []
+        for group, ids in zip(groups, self._ids([f" {MARK} ".encode().join(g) for g in groups]), strict=True):
+            at = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else []
+            if len(at) == len(group) - 1:
+                size, flat = ids.itemsize, ids.tobytes()
+                ends = [*(np.asarray(at, np.int64) * size).tolist(), len(flat)]
+                out += [flat[i:j] for i, j in zip([0, *(e + size for e in ends[:-1])], ends, strict=True)]
+            else:  # a word holds the mark itself
+                out += [i.tobytes() for i in self._ids(group)]
         return out
 
+    def _ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return (np.array(e.ids, self.dtype) for e in found)
+
 
 _encoders: dict[str, WordEncoder] = {}
 

@@ -178,6 +178,20 @@ def test_token_files_round_trip(spark, documents):
     assert token_files.token_file_report(empty).count() == 0
 
 
+def test_words_are_remembered_without_closing_marks():
+    path, rng = jobs.tokenizer_file("word_bpe_49k.json"), random.Random(5)
+    words, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    names = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(500)]
+    # Made-up texts: words with closing marks, then any mix of marks, spaces, accents and names of special tokens.
+    parts = ["a", "B", "7", ".", ",", "'", "s", " ", " ", "\n", "é", "\u0301", "<|endoftext|>", "|", ">", "\0", "\u00a0", "中"]
+    for texts in ([f"{n}, {n}. {n}" for n in names], ["".join(rng.choices(parts, k=40)) for _ in range(2000)]):
+        found = words.encode([t.encode() for t in texts])
+        assert [np.frombuffer(f, "<u2").tolist() for f in found] == [
+            e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+        if texts[0].startswith(names[0]):
+            assert len(words.known) == len({*names, ",", "."})
+
+
 def test_shards_are_even_and_gapless(spark, documents):
     rows = spark.range(0, 5000, 1, 7).select("id", (F.col("id") % 97 + 1).alias("size"), F.lit("x").alias("slot"))
     found = shards.balanced_shards(rows, "size", 16).toPandas()
