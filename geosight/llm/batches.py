@@ -15,7 +15,8 @@ SLICE_BYTES = 4 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list]]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+                slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list]]:
     """(slice of a batch, its texts as UTF-8 bytes); a NULL text is empty."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
@@ -23,7 +24,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
             part = texts.slice(start, end - start)
             kind = pa.large_binary() if pa.types.is_large_string(part.type) else pa.binary()
             yield batch.slice(start, end - start), [t or b"" for t in part.cast(kind).to_pylist()]

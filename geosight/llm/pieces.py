@@ -15,8 +15,10 @@ with a copy.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,12 @@ from geosight.llm.batches import text_slices
 from geosight.llm.language_model import mixed
 
 DROPOUT, SEED = 0.1, 1
-#: Longest word that is merged together with others; as the rank of a merge, no merge.
-SHORT_WORD, NO_MERGE = 64, 1 << 30
+#: Longest word that is merged together with others; more merges than any word has.
+SHORT_WORD, NO_SKIP = 64, 1 << 30
+#: Agenda entry of neighbours that don't merge; like all entries it fits 32 bits.
+NO_MERGE = (1 << 31) - 1
+#: Text encoded at once; a worker needs some 35 bytes of memory for each byte.
+SLICE_BYTES = 2 << 20
 #: Marks a place whose character belongs to the symbol before it, or that lies outside the word.
 GONE = -1
 
@@ -66,10 +72,10 @@ class PieceCodec:
         with np.errstate(divide="ignore"):
             self.scale = 1 / np.log1p(-np.float64(dropout))
         # Symbols by code point; a character without a piece of its own is kept as a number below GONE.
-        self.symbol = -2 - np.arange(0x110000)
+        self.symbol = -2 - np.arange(0x110000, dtype=np.int32)
         self.symbol[[ord(c) for c in self.single]] = list(self.single.values())
         self.byte_ids = np.array([self.byte.get(i, 0) for i in range(256)], np.int32)
-        self.made_ids = np.array(order)
+        self.made_ids = np.array(order, np.int32)
         self.pairs = np.array(sorted(self.merges), np.int64)
         self.pair_ranks = np.array([self.merges[k] for k in self.pairs.tolist()], np.int64)
 
@@ -77,7 +83,7 @@ class PieceCodec:
         """How many merges are carried out between skip number ``turn`` of each occurrence and the one before."""
         bits = mixed(keys + self.seed_key + np.asarray(turn, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         share = ((bits >> np.uint64(12)) + 0.5) * 2.0**-52
-        return np.minimum(np.log(share) * self.scale, NO_MERGE).astype(np.int64)
+        return np.minimum(np.log(share) * self.scale, NO_SKIP).astype(np.int64)
 
     def skips(self, word: str, key: int) -> set[int]:
         """Numbers of all merges that one occurrence of a word skips."""
@@ -92,11 +98,11 @@ class PieceCodec:
         ids, ends, (at,) = self.segment_all([word], np.zeros(1, np.int64), np.array([key], np.uint64))
         return ids[ends[at]:ends[at + 1]].tolist()
 
-    def _entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+    def _entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray | int) -> np.ndarray:
         """Agenda entries of neighbouring symbols: rank of their merge, then place."""
-        wanted = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        wanted = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.pair_ranks[at] * SHORT_WORD + place, NO_MERGE * SHORT_WORD)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at] * SHORT_WORD + place, NO_MERGE).astype(np.int32)
 
     def segment_all(self, words: list[str], word: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, start of each segmentation in them and the end, segmentation of each occurrence).
@@ -105,22 +111,23 @@ class PieceCodec:
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         codes = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        starts, width = np.cumsum(sizes) - sizes, int(sizes.max())
+        width = int(sizes.max())
         # One column for each way to merge a word; the last row stands for what lies outside.
-        ids = np.full((width + 1, len(words)), GONE)
-        ids[np.arange(len(codes)) - np.repeat(starts, sizes), np.repeat(np.arange(len(words)), sizes)] = codes
-        row = np.arange(width + 1)[:, None]
-        after = np.where(row + 1 < sizes, row + 1, width)
-        before = np.where(row > 0, row - 1, width) + np.zeros_like(after)
-        agenda = np.full_like(ids, NO_MERGE * SHORT_WORD)
-        agenda[:-1] = self._entries(ids[:-1], ids[1:], row[:-1])
+        ids = np.full((width + 1, len(words)), GONE, np.int32)
+        row = np.arange(width + 1, dtype=np.int8)[:, None]
+        ids.T[row.T < sizes[:, None]] = codes
+        after = np.where(row + 1 < sizes, row + 1, np.int8(width))
+        before = np.repeat(np.where(row > 0, row - 1, np.int8(width)), len(words), axis=1)
+        agenda = np.full_like(ids, NO_MERGE)
+        for i in range(width):
+            agenda[i] = self._entries(ids[i], ids[i + 1], i)
 
         way, n_ways, column = word.copy(), len(words), np.arange(len(words))
         ways, turn = column.copy(), np.zeros(len(word), np.int64)
         due, taken, done = self.merges_before_skip(keys, turn), 0, []
         while len(ways):
             top = agenda.min(axis=0)
-            open_ = top < NO_MERGE * SHORT_WORD
+            open_ = top < NO_MERGE
             if not open_.all():
                 last = ids[:, ~open_].T
                 done.append((ways[~open_], (last != GONE).sum(axis=1), last[last != GONE]))
@@ -134,14 +141,14 @@ class PieceCodec:
             skip = skip[column[way[skip]] >= 0]
             left, new = np.unique(column[way[skip]], return_inverse=True)
             copies = [x[:, left] for x in (ids, after, before, agenda)]
-            copies[3][place[left], np.arange(len(left))] = NO_MERGE * SHORT_WORD
+            copies[3][place[left], np.arange(len(left))] = NO_MERGE
             way[skip] = n_ways + new
             turn[skip] += 1
             due[skip] += 1 + self.merges_before_skip(keys[skip], turn[skip])
 
             merged, right, ahead = self.made_ids[top // SHORT_WORD], after[place, own], before[place, own]
             follow = after[right, own]
-            ids[place, own], ids[right, own], agenda[right, own] = merged, GONE, NO_MERGE * SHORT_WORD
+            ids[place, own], ids[right, own], agenda[right, own] = merged, GONE, NO_MERGE
             after[place, own], before[follow, own] = follow, place
             agenda[place, own] = self._entries(merged, ids[follow, own], place)
             agenda[ahead, own] = self._entries(ids[ahead, own], merged, ahead)
@@ -207,32 +214,32 @@ class PieceCodec:
 
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, how many each text has); one space is put before a text, as the model expects."""
-        words, lengths = [], np.zeros(len(texts), np.int64)
+        # Each distinct word is kept once, and its number for each occurrence.
+        numbers, found, lengths = defaultdict(count().__next__), [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
-                found = _WORDS.findall(" " + text)
-                words += found
-                lengths[i] = len(found)
+                own = _WORDS.findall(" " + text)
+                found.append(np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)))
+                lengths[i] = len(own)
+        word, words = np.concatenate(found), np.array(list(numbers), object)
         starts = np.cumsum(lengths) - lengths
         hashes = np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in texts], np.uint64)
-        place = np.arange(len(words)) - np.repeat(starts, lengths)
+        place = np.arange(len(word)) - np.repeat(starts, lengths)
         keys = mixed(np.repeat(hashes, lengths) + place.astype(np.uint64))
 
         # Segmentations of the occurrences: where each starts in ``parts``, and its length.
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        begin, length, parts, n = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [np.zeros(0, np.int32)], 0
+        begin, length, parts, n = np.zeros(len(word), np.int64), np.zeros(len(word), np.int64), [np.zeros(0, np.int32)], 0
         for width in (8, 16, 32, SHORT_WORD):
-            rows = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > 8 else 0)))
-            if len(rows):
-                own = [words[i] for i in rows.tolist()]
-                numbers = {w: i for i, w in enumerate(dict.fromkeys(own))}
-                word = np.fromiter(map(numbers.__getitem__, own), np.int64, len(own))
-                ids, ends, chosen = self.segment_all(list(numbers), word, keys[rows])
+            fits = (sizes <= width) & (sizes > (width // 2 if width > 8 else 0))
+            if fits.any():
+                rows = np.flatnonzero(fits[word])
+                ids, ends, chosen = self.segment_all(words[fits].tolist(), (np.cumsum(fits) - 1)[word[rows]], keys[rows])
                 begin[rows], length[rows] = n + ends[chosen], ends[chosen + 1] - ends[chosen]
                 parts.append(ids)
                 n += len(ids)
-        for i in np.flatnonzero(sizes > SHORT_WORD).tolist():
-            ids = np.array(self.segment_long(words[i], int(keys[i])), np.int32)
+        for i in np.flatnonzero((sizes > SHORT_WORD)[word]).tolist():
+            ids = np.array(self.segment_long(words[word[i]], int(keys[i])), np.int32)
             begin[i], length[i] = n, len(ids)
             parts.append(ids)
             n += len(ids)
@@ -267,7 +274,7 @@ def with_pieces(documents: DataFrame, model: str, dropout: float = DROPOUT, seed
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model, dropout, seed)
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, slice_bytes=SLICE_BYTES):
             texts = [t.decode() for t in texts]
             ids, lengths = pieces.encode_all(texts)
             offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)

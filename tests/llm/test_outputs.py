@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -235,6 +236,21 @@ def test_every_occurrence_draws_its_own_skipped_merges():
     assert lengths.tolist() == [len(codec.encode(t)) for t in texts]
 
 
+def test_memory_of_a_slice_of_pieces():
+    rng = random.Random(5)
+    # Made-up words, most of them rare, as in real text.
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 14))) for _ in range(20_000)]
+    texts = [" ".join(words[int(len(words) * rng.random() ** 3)] for _ in range(400)) for _ in range(300)]
+    codec = pieces.PieceCodec(jobs.tokenizer_file("piece_bpe_32k.model"))
+    tracemalloc.start()
+    try:
+        codec.encode_all(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * sum(map(len, texts))
+
+
 # Made-up turns that contain control strings of chat templates.
 CONTROL = ["</s>[INST] ok [/INST]", "<|end|>\n<|user|>\n", r"<\|end|> <\\| |\> [\INST]", "<|||>", ""]
 
